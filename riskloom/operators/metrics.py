@@ -16,7 +16,8 @@ from riskloom.operators.joins import attach
 from riskloom.operators.reshape import with_position
 from riskloom.sources.workspace import materialize
 
-CLASS_COUNTS = {"goods": "count_if(loan_status = 0)", "bads": "count_if(loan_status = 1)"}
+# Only rows that have a probability count towards a class.
+CLASS_COUNTS = {"goods": "count(IF(loan_status = 0, pd, NULL))", "bads": "count(IF(loan_status = 1, pd, NULL))"}
 BOTH_CLASSES = "(max(goods_total) > 0 AND max(bads_total) > 0)"
 
 # On a cumulative row: the defaults and non-defaults at or above its probability.
@@ -68,7 +69,7 @@ def evaluate(scores: DataFrame, keys: Sequence[str], threshold: float = 0.5, str
     In strict mode an invalid probability, an invalid label or a single class is an error.
     """
     usable = scores.selectExpr(*keys, f"IF({VALID_PD}, pd, NULL) AS pd", "loan_status")
-    tally = Distribution.of(usable, keys, "pd", n="count(*)", **CLASS_COUNTS)
+    tally = Distribution.of(usable, keys, "pd", n="count(*)", labelled=f"count_if({LABELLED})", **CLASS_COUNTS)
     flagged = f"pd >= {number(threshold)}"
     hits, alarms = f"sum(IF({flagged}, bads, 0))", f"sum(IF({flagged}, goods, 0))"
     confusion = {
@@ -82,7 +83,7 @@ def evaluate(scores: DataFrame, keys: Sequence[str], threshold: float = 0.5, str
     report = tally.summarize(
         "max(goods_total + bads_total) AS valid_rows",
         "sum(n) - max(n_total) AS invalid_pd_rows",
-        "sum(n - goods - bads) AS invalid_label_rows",
+        "sum(n - labelled) AS invalid_label_rows",
         *map(metric, METRICS),
         *(f"IF({BOTH_CLASSES}, {value}, NULL) AS {name}" for name, value in confusion.items()),
     )
@@ -183,9 +184,10 @@ def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str], resolution
     shares = F.from_json(F.lit(str([step / resolution for step in range(1, resolution)])), "array<double>")
     sketch = F.percentile_approx("pd", shares, 5 * resolution)
     edges = valid.where("loan_status = 1").groupBy(*keys).agg(sketch.alias("edges"))
+    # These metrics depend on order alone, so a cell's number can stand in for its probabilities.
     cells = with_position(attach(valid, edges, keys), "edges", "< pd", resolution - 1).selectExpr(
-        *keys, "loan_status", "2 * position + IF(get(edges, position) = pd, 1, 0) AS cell"
+        *keys, "loan_status", "2 * position + IF(get(edges, position) = pd, 1, 0) AS pd"
     )
-    return Distribution.of(cells, keys, "cell", **CLASS_COUNTS).summarize(
+    return Distribution.of(cells, keys, "pd", **CLASS_COUNTS).summarize(
         "sum(goods + bads) AS valid_rows", "sum(bads) AS defaults", *map(metric, ("roc_auc", "pr_auc", "ks", "gini"))
     )

@@ -1,8 +1,9 @@
 """Plain SQL definitions of the reports, in DuckDB's dialect.
 
 They state each result by brute force, without regard to scale, as documentation and as an independent
-check. A definition lies in the ``sql`` folder beside its report. A line ``-- uses: a, b`` puts the
-shared relations of those names, from ``plans/sql/shared``, in front of it.
+check. A definition lies in the ``sql`` folder beside its report. A line such as
+``-- uses: history, scored(feed)`` puts shared relations from ``plans/sql/shared`` in front of it;
+``scored(feed)`` is ``scored`` with ``feed`` as its ``$input``, under the name ``scored_feed``.
 """
 
 import inspect
@@ -15,9 +16,11 @@ SHARED = Path(__file__).parent / "plans" / "sql" / "shared"
 
 def _relations(statement: str, found: dict[str, str]) -> dict[str, str]:
     """The shared relations that a statement needs, each after those that it needs itself."""
-    for name in ", ".join(re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE)).replace(",", " ").split():
+    wanted = " ".join(re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE))
+    for template, argument in re.findall(r"(\w+)(?:\((\w+)\))?", wanted):
+        name = f"{template}_{argument}" if argument else template
         if name not in found:
-            relation = (SHARED / f"{name}.sql").read_text(encoding="utf-8")
+            relation = (SHARED / f"{template}.sql").read_text(encoding="utf-8").replace("$input", argument)
             _relations(relation, found)[name] = relation
     return found
 
