@@ -158,13 +158,14 @@ def holdout_gaps(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gaps.selectExpr("*", "abs(development_value - holdout_value) AS absolute_gap")
 
 
-def leaderboard(scores: DataFrame, segments: Sequence[str] = (), min_rows: int = 0) -> DataFrame:
-    """Each segment's models, by ``model_key``, ranked by the mean of their ranks on four metrics."""
+def leaderboard(scores: Distribution, min_rows: int = 0) -> DataFrame:
+    """Models ranked by the mean of their ranks on four metrics, within any keys besides ``model_key``."""
+    segments = [key for key in scores.keys if key != "model_key"]
     within = f"PARTITION BY {', '.join(segments)}" if segments else ""
     ranks = {f"{name}_rank": f"rank() OVER ({within} ORDER BY {best_first(name)})" for name in COMPARED_METRICS}
     overall = "mean_rank, roc_auc_rank, pr_auc_rank, brier_rank, model_key"
     return (
-        ranking_metrics(score_distribution(scores, [*segments, "model_key"]))
+        ranking_metrics(scores)
         .where(f"roc_auc IS NOT NULL AND row_count >= {min_rows}")
         .withColumns(named(**ranks))
         .withColumns(named(mean_rank=f"({' + '.join(ranks)}) / {len(ranks)}"))

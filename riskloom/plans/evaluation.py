@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.columns import TARGET, require_columns
 from riskloom.functions.values import or_missing_label
 from riskloom.operators import calibration, metrics
 from riskloom.operators.distribution import Distribution
 from riskloom.operators.fairness import with_client_columns
-from riskloom.sources.tables import read_backtest, read_history, store
+from riskloom.sources.tables import read_backtest, read_history, store, store_all
 from riskloom.sources.workspace import materialize, run_folder
 
 MODEL = ["model_key"]
@@ -27,6 +28,19 @@ def with_holdout_flag(scores: DataFrame, start: date = HOLDOUT_START) -> DataFra
     return scores.withColumn("is_holdout", F.col("applied_on") >= F.lit(start))
 
 
+def run_evaluation(scores: DataFrame, folder: str, strict: bool = False) -> dict[str, DataFrame]:
+    """Write the metrics, curves, calibration bins and leaderboard of the models in a table of scores."""
+    require_columns(scores.columns, [*MODEL, "pd", TARGET])
+    report, counts = metrics.evaluate(scores, MODEL, strict=strict), metrics.score_distribution(scores, MODEL)
+    tables = {
+        "metrics": report,
+        "curves": metrics.curve_points(counts),
+        "calibration_bins": metrics.reliability_bins(counts),
+        "leaderboard": metrics.leaderboard(counts),
+    }
+    return store_all(tables, folder)
+
+
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ranking metrics, Brier score and confusion matrix per model."""
     report = metrics.evaluate(read_backtest(spark, data_dir), MODEL, threshold=0.5)
@@ -55,13 +69,14 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by the mean of their ranks on four metrics."""
-    return metrics.leaderboard(read_backtest(spark, data_dir))
+    return metrics.leaderboard(model_distributions(spark, data_dir))
 
 
 def segment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked within each state, to see where the overall winner is not the best."""
     located = with_client_columns(read_backtest(spark, data_dir), read_history(spark, data_dir), ["state"])
-    return metrics.leaderboard(located.withColumn("state", F.expr(or_missing_label("state"))), ["state"], MIN_SEGMENT_ROWS)
+    located = located.withColumn("state", F.expr(or_missing_label("state")))
+    return metrics.leaderboard(metrics.score_distribution(located, ["state", *MODEL]), MIN_SEGMENT_ROWS)
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Comparing results, and building small inputs."""
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -72,6 +75,18 @@ def column(frame, name, order="row_id"):
     return [row[name] for row in sorted(frame.collect(), key=lambda row: row[order])]
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
+
+
+def json_lines(folder):
+    """The records of a JSON table."""
+    return [json.loads(line) for part in Path(folder).glob("*.json") for line in part.read_bytes().splitlines()]
+
+
 def brute_force_metrics(pd, label):
     """The metrics straight from their definitions."""
     pd, label = np.asarray(pd, float), np.asarray(label)
@@ -84,6 +99,17 @@ def brute_force_metrics(pd, label):
     }
 
 
+def logistic_optimum(inputs, labels, weights):
+    """Intercept and coefficients with the least weighted log-loss plus half the squared coefficients."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty, found = np.diag([0.0] + [1.0] * inputs.shape[1]), np.zeros(design.shape[1])
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-design @ found))
+        curvature = (design.T * (weights * fitted * (1 - fitted))) @ design + penalty
+        found -= np.linalg.solve(curvature, design.T @ (weights * (fitted - labels)) + penalty @ found)
+    return found
+
+
 def run_sql(folder, statement):
     """A statement's result in DuckDB, with a view for every table in the folder."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
