@@ -1,5 +1,6 @@
 """What counts as missing, and how text and numbers are read leniently."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,12 @@ def normalized(value: str) -> str:
     return f"lower(btrim({value}, {text(WHITE_SPACE)}))"
 
 
+def stands_in(value: str) -> str:
+    """Whether ``normalized(value)`` is a missing or review token, without building that text."""
+    tokens = "|".join(map(re.escape, MISSING_TOKENS + REVIEW_TOKENS))
+    return f"{value} RLIKE " + text(rf"(?i)\A\p{{IsWhite_Space}}*+(?:{tokens})\p{{IsWhite_Space}}*+\z")
+
+
 def is_decimal(value: str) -> str:
     """Whether text is a plain decimal number such as ``+7``, ``.35`` or ``4.8e4``."""
     return f"{value} RLIKE {text(DECIMAL_NUMBER)}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, named, number
 from riskloom.operators.calibration import sigmoid
-from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.preprocessing import TERM, Preprocessor
 from riskloom.operators.reshape import stacked
 from riskloom.sources import files
 from riskloom.sources.tables import small_table
@@ -59,7 +59,7 @@ class LinearModel:
         return stacked(
             [
                 small_table(levels.sparkSession, own, "term string, coefficient double"),
-                levels.selectExpr("concat(feature, '=', level) AS term", "coefficient"),
+                levels.selectExpr(TERM, "coefficient"),
             ]
         )
 

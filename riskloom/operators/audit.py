@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.columns import IDENTIFIER, LEAKAGE, NUMERIC_FEATURES, TEXT_FEATURES
 from riskloom.functions import rules
 from riskloom.functions.sql import array, as_rows, exprs, number, one_of, text
-from riskloom.functions.values import MISSING_TOKENS, REVIEW_TOKENS, missing_as_null, normalized
+from riskloom.functions.values import REVIEW_TOKENS, missing_as_null, normalized, stands_in
 from riskloom.operators.distribution import Distribution, quantile
 from riskloom.operators.reshape import numeric_cells
 from riskloom.operators.validation import count_defects
@@ -89,8 +89,8 @@ def stand_in_tokens(applicants: DataFrame) -> DataFrame:
     """Per string column, the texts that stand in for a missing value. Only those are shuffled."""
     return (
         applicants.unpivot([], [IDENTIFIER, *TEXT_FEATURES], "column_name", "value")
+        .where(stands_in("value"))
         .selectExpr("column_name", f"{normalized('value')} AS token")
-        .where(one_of("token", MISSING_TOKENS + REVIEW_TOKENS))
         .groupBy("column_name", "token")
         .agg(*exprs("count(*) AS row_count", f"try_divide(count(*), {applicants.count()}) AS row_share"))
         .selectExpr("*", f"{one_of('token', REVIEW_TOKENS)} AS needs_review")

@@ -7,7 +7,7 @@ from riskloom.columns import DATA_COLUMNS, IDENTIFIER, TARGET, TEXT_FEATURES
 from riskloom.functions.sql import array, as_rows, exprs, first_match, one_of, text
 from riskloom.functions.values import missing_as_null
 from riskloom.operators.duplicates import duplicate_totals
-from riskloom.operators.reshape import side_by_side, top_per_group
+from riskloom.operators.reshape import mixed_cells, side_by_side, top_per_group
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import materialize
 
@@ -66,15 +66,10 @@ def column_census(applicants: DataFrame) -> DataFrame:
 
     All columns share one shuffle, keyed by column and value, so no column ends up in one task.
     """
-    cells = as_rows(
-        {
-            "ordinal": str(ordinal),
-            "number": "double(NULL)" if column in TEXT_COLUMNS else f"double({column})",
-            "label": column if column in TEXT_COLUMNS else "string(NULL)",
-        }
-        for ordinal, column in enumerate(DATA_COLUMNS, 1)
-    )
-    values = materialize(missing_as_null(applicants).selectExpr(cells).groupBy("ordinal", "number", "label").count())
+    numeric = [column for column in DATA_COLUMNS if column not in TEXT_COLUMNS]
+    ordinals = array(str(DATA_COLUMNS.index(column) + 1) for column in (*numeric, *TEXT_COLUMNS))
+    tally = mixed_cells(applicants, numeric, TEXT_COLUMNS).groupBy("feature_no", "value", "label").count()
+    values = materialize(tally.selectExpr(f"{ordinals}[feature_no] AS ordinal", "value AS number", "label", "count"))
     present = "(number IS NOT NULL OR label IS NOT NULL)"
     totals = values.groupBy("ordinal").agg(
         *exprs(

@@ -25,6 +25,7 @@ from riskloom.sources.workspace import materialize_measured
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
+SORT_TASK_ROWS = 20_000
 MOST_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
@@ -94,7 +95,8 @@ class Distribution:
 
         if not self.cuts:
             columns = (c for m in self.measures for c in accumulated(m, self.value, weight[m], mass[m]))
-            return self.counts.selectExpr("*", "0 AS slice_no", *columns)
+            groups = self.counts.repartition(1 + self.size // SORT_TASK_ROWS, *self.keys)
+            return groups.selectExpr("*", "0 AS slice_no", *columns)
 
         rows, cell = self.sliced(), [*self.keys, "slice_no"]
         sums = [f"sum({weight[m]}) AS {m}_slice" for m in self.measures]
@@ -102,10 +104,12 @@ class Distribution:
         columns = (c for m in self.measures for c in accumulated(m, "slice_no", f"{m}_slice", f"{m}_mass"))
         slices = rows.groupBy(*cell).agg(*exprs(*sums)).selectExpr("*", *columns)
         inside = f"({group}, slice_no ORDER BY {self.value} {so_far})"
-        shifted = {f"{m}_upto": f"{m}_upto - {m}_slice + sum({weight[m]}) OVER {inside}" for m in weight}
-        helpers = [f"{m}_{part}" for m in self.measures for part in ("slice", "mass")]
-        # The join and the window share one shuffle by group and slice.
-        return rows.join(slices.hint("merge"), cell).withColumns(named(**shifted)).drop(*helpers)
+        running = {f"{m}_inside": f"sum({weight[m]}) OVER {inside}" for m in self.measures}
+        shifted = {f"{m}_upto": f"{m}_upto - {m}_slice + {m}_inside" for m in self.measures}
+        helpers = [f"{m}_{part}" for m in self.measures for part in ("slice", "mass", "inside")]
+        # The join reuses the window's shuffle and sort.
+        joined = rows.withColumns(named(**running)).join(slices.hint("merge"), cell, "left")
+        return joined.withColumns(named(**shifted)).drop(*helpers)
 
     def summarize(self, *aggregates: str) -> DataFrame:
         """One row per group, from aggregates over the columns of ``cumulative``."""

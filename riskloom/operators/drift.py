@@ -1,7 +1,7 @@
 """Population stability: how far batches have moved from a reference, bucket by bucket."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import DECISIONS, GRADES, require_columns
 from riskloom.errors import InputError
-from riskloom.functions.sql import array, as_rows, banded, by_name, exprs, graded, named, number, one_of, text
-from riskloom.functions.values import missing_as_null
+from riskloom.functions.sql import array, exprs, first_match, graded, named, number, one_of, text
 from riskloom.operators.distribution import Distribution, inner_shares, median, quantile_edges
 from riskloom.operators.joins import attach, broadcast_if_small, fits_broadcast, row_bytes
-from riskloom.operators.reshape import stacked
+from riskloom.operators.reshape import mixed_cells, stacked, with_position
 from riskloom.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from riskloom.settings import Monitoring
 from riskloom.sources.tables import small_table
@@ -50,25 +49,38 @@ class Bucketing:
     textual: tuple[str, ...]
     text_prefix: str = ""
 
-    def bin_of(self, feature: str, value: str) -> str:
-        """The bin of a finite number, upper edge included; null for null."""
-        reference = self.numeric[feature]
-        return banded(value, reference.edges, [text(name) for name in reference.bins])
-
-    def label_of(self, value: str) -> str:
-        """The bucket name of non-empty text; null for null."""
-        return f"concat({text(self.text_prefix)}, {value})" if self.text_prefix else value
-
-    def cells(self, batch: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, ``feature`` and ``bucket`` for each row and each known feature that it has."""
-        buckets = {feature: self.bin_of(feature, feature) for feature in self.numeric}
-        buckets |= {feature: self.label_of(feature) for feature in self.textual}
-        records = (
-            {"feature": text(feature), "bucket": f"coalesce({bucket}, {text(MISSING_BUCKET)})"}
-            for feature, bucket in buckets.items()
-            if feature in batch.columns
+    @property
+    def features(self) -> list[str]:
+        """All features, the numeric ones first."""
+        return [*self.numeric, *self.textual]
+
+    def sum_cells(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Sum the weight ``n`` of mixed cells by ``keys``, ``feature`` and ``bucket``.
+
+        Bins include their upper edge. Rows are grouped by number and named only afterwards.
+        """
+        own_edges = [reference.edges for reference in self.numeric.values()]
+        edges = f"get(CAST({array(array(map(number, own)) for own in own_edges)} AS array<array<double>>), feature_no)"
+        bucket = first_match(
+            [("bin_no >= 0", "format_string('bin_%02d', bin_no)"), ("label != ''", f"{text(self.text_prefix)} || label")],
+            text(MISSING_BUCKET),
+        )
+        return (
+            with_position(cells, edges, "< value", max(map(len, own_edges), default=0))
+            .groupBy(*keys, "feature_no", *exprs("IF(value IS NULL, -1, position) AS bin_no", "nvl(label, '') AS label"))
+            .agg(F.expr("sum(n) AS n"))
+            .selectExpr(*keys, f"{array(map(text, self.features))}[feature_no] AS feature", f"{bucket} AS bucket", "n")
+        )
+
+    def tally(self, batch: DataFrame, keys: Sequence[str], weight: str = "1L") -> DataFrame:
+        """Rows (``n``) by ``keys``, ``feature`` and ``bucket``, for the known features that a batch has."""
+        own = replace(
+            self,
+            numeric={feature: found for feature, found in self.numeric.items() if feature in batch.columns},
+            textual=tuple(feature for feature in self.textual if feature in batch.columns),
         )
-        return missing_as_null(batch, buckets).selectExpr(*keep, as_rows(records))
+        weighted = batch.selectExpr(*keys, *own.features, f"{weight} AS n")
+        return own.sum_cells(mixed_cells(weighted, list(own.numeric), own.textual, [*keys, "n"]), keys)
 
     def fixed_buckets(self) -> list[tuple[str, str]]:
         """The (feature, bucket) pairs that exist even when no row falls into them."""
@@ -134,30 +146,17 @@ def profile_reference(
     require_columns(reference.columns, features)
     textual = tuple(name for name in features if dict(reference.dtypes)[name] == "string")
     numeric = [name for name in features if name not in textual]
-    cells = as_rows(
-        {
-            "feature": text(name),
-            "value": "double(NULL)" if name in textual else f"double({name})",
-            "label": name if name in textual else "string(NULL)",
-        }
-        for name in features
-    )
     tally, measured = materialize_measured(
-        missing_as_null(reference, features)
-        .selectExpr(cells)
-        .groupBy("feature", "value", "label")
-        .agg(F.expr("count(*) AS n")),
+        mixed_cells(reference, numeric, textual).groupBy("feature_no", "value", "label").agg(F.expr("count(*) AS n")),
         "count(value) AS size",
         f"sum(n) DIV {len(features)} AS row_count",
     )
-    numbers = Distribution(tally.where("value IS NOT NULL"), ("feature",), "value", ("n",), measured["size"])
+    numbers = Distribution(tally.where("value IS NOT NULL"), ("feature_no",), "value", ("n",), measured["size"])
     summary = numbers.summarize(quantile_edges("value", settings.numeric_bins), "max(n_mean)", median("value"))
-    found = {feature: NumericReference(*described) for feature, *described in summary.collect()}
-    references = {name: found.get(name, NumericReference([], None, None)) for name in numeric}
+    found = {feature_no: NumericReference(*described) for feature_no, *described in summary.collect()}
+    references = {name: found.get(no, NumericReference([], None, None)) for no, name in enumerate(numeric)}
     bucketing = Bucketing(references, textual, text_prefix)
-    bucket = by_name("feature", {name: bucketing.bin_of(name, "value") for name in numeric}, bucketing.label_of("label"))
-    counts = tally.selectExpr("feature", f"coalesce({bucket}, {text(MISSING_BUCKET)}) AS bucket", "n")
-    return _from_counts(counts, measured["row_count"], bucketing, settings)
+    return _from_counts(bucketing.sum_cells(tally, []), measured["row_count"], bucketing, settings)
 
 
 def sketch_reference(reference: DataFrame, features: Sequence[str], settings: Monitoring = Monitoring()) -> ReferenceProfile:
@@ -174,28 +173,22 @@ def sketch_reference(reference: DataFrame, features: Sequence[str], settings: Mo
         middle, *inner = estimates or [None]
         references[feature] = NumericReference(sorted(set(inner) - {lowest, highest}), mean, middle)
     bucketing = Bucketing(references, ())
-    return _from_counts(bucketing.cells(reference, ["1L AS n"]), rows, bucketing, settings)
+    return _from_counts(bucketing.tally(reference, []), rows, bucketing, settings)
 
 
-def bucket_counts(cells: DataFrame, profile: ReferenceProfile, keys: Sequence[str]) -> DataFrame:
-    """Sum ``n`` per batch, feature and reference bucket; unseen text goes to the other bucket.
+def bucket_counts(tally: DataFrame, profile: ReferenceProfile, keys: Sequence[str]) -> DataFrame:
+    """A tally restated on the profile's buckets: unseen text goes to the other bucket.
 
-    Cells are summed before they meet the profile, so a hot batch or category costs one row.
+    Rows are tallied before they meet the profile, so a hot batch or category costs one row here.
     """
     shares = broadcast_if_small(profile.shares, profile.share_bytes)
     bucket = F.expr(f"IF(reference_share IS NULL, {text(OTHER_BUCKET)}, bucket)").alias("bucket")
-    return (
-        cells.groupBy(*keys, "feature", "bucket")
-        .agg(F.expr("sum(n) AS n"))
-        .join(shares, ["feature", "bucket"], "left")
-        .groupBy(*keys, "feature", bucket)
-        .agg(F.expr("sum(n) AS n"))
-    )
+    return tally.join(shares, ["feature", "bucket"], "left").groupBy(*keys, "feature", bucket).agg(F.expr("sum(n) AS n"))
 
 
 def count_batch(batch: DataFrame, profile: ReferenceProfile, keys: Sequence[str] = ()) -> DataFrame:
     """``bucket_counts`` for plain rows."""
-    return bucket_counts(profile.bucketing.cells(batch, [*keys, "1L AS n"]), profile, keys)
+    return bucket_counts(profile.bucketing.tally(batch, keys), profile, keys)
 
 
 def _psi_term(current: str, reference: str, settings: Monitoring) -> str:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from riskloom.columns import IDENTIFIER
-from riskloom.functions.sql import exprs, quoted
-from riskloom.functions.values import missing_as_null, or_missing_label
+from riskloom.functions.sql import array, exprs, quoted
+from riskloom.functions.values import finite, non_empty, or_missing_label
 
 
 def distinct_records(applicants: DataFrame) -> DataFrame:
@@ -13,18 +13,19 @@ def distinct_records(applicants: DataFrame) -> DataFrame:
     The shuffle carries the exact client id and a 128-bit fingerprint of the other columns instead
     of the record. Two records would have to collide within one client id to be confused.
     """
-    others = [quoted(c) for c in applicants.columns if c not in ("row_id", IDENTIFIER)]
-    # Hashing skips nulls, so their positions are hashed as well.
-    content = ", ".join(["0", *(f"{c} IS NULL, {c}" for c in others)])
+    others = {quoted(name): kind for name, kind in applicants.dtypes if name not in ("row_id", IDENTIFIER)}
+    numeric = [name for name, kind in others.items() if kind in ("int", "float", "double")]
+    # Hashing skips nulls, so every missing number becomes NaN and every missing text empty.
+    numbers = array(f"coalesce({finite(f'double({name})')}, double('nan'))" for name in numeric)
+    texts = array(f"coalesce(string({name}), '')" for name in others if name not in numeric)
     return (
-        missing_as_null(applicants)
-        .selectExpr(
+        applicants.selectExpr(
             "row_id" if "row_id" in applicants.columns else "bigint(NULL) AS row_id",
-            IDENTIFIER if IDENTIFIER in applicants.columns else f"string(NULL) AS {IDENTIFIER}",
-            f"xxhash64(1, {content}) AS print_high",
-            f"xxhash64(2, {content}) AS print_low",
+            f"{non_empty(f'string({IDENTIFIER})') if IDENTIFIER in applicants.columns else 'NULL'} AS {IDENTIFIER}",
+            f"{numbers} AS numbers",
+            f"{texts} AS texts",
         )
-        .groupBy(IDENTIFIER, "print_high", "print_low")
+        .groupBy(IDENTIFIER, *exprs("xxhash64(1, numbers, texts) AS print_1", "xxhash64(2, texts, numbers) AS print_2"))
         .agg(*exprs("count(*) AS copies", "min(row_id) AS first_row_id"))
     )
 

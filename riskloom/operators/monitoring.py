@@ -31,14 +31,14 @@ def _alert_type() -> str:
     return by_name("feature", types, "'FEATURE_DRIFT'")
 
 
-def _output_cells(probabilities: Distribution, profile: ReferenceProfile, policy: Policy) -> DataFrame:
-    return profile.bucketing.cells(with_policy_outputs(probabilities.counts, policy), [*probabilities.keys, "n"])
+def _output_tally(probabilities: Distribution, profile: ReferenceProfile, policy: Policy) -> DataFrame:
+    return profile.bucketing.tally(with_policy_outputs(probabilities.counts, policy), probabilities.keys, "n")
 
 
 def output_shift(probabilities: Distribution, profile: ReferenceProfile, policy: Policy) -> DataFrame:
     """Per batch and output: PSI, with means and medians or decision rates on both sides."""
     keys = list(probabilities.keys)
-    counts = drift.bucket_counts(_output_cells(probabilities, profile, policy), profile, keys)
+    counts = drift.bucket_counts(_output_tally(probabilities, profile, policy), profile, keys)
     decisions = dict(profile.shares.where("feature = 'decision'").select("bucket", "reference_share").collect())
     numeric = {output: profile.bucketing.numeric[output] for output in ("pd", "credit_score")}
     sides = {}
@@ -76,9 +76,9 @@ def analyze(
 ) -> MonitoringReport:
     """Monitor batches from their unscored rows and their outcome distribution."""
     keys = list(probabilities.keys)
-    raw = batches.select(*keys, *PRIMARY)
-    cells = stacked([profile.bucketing.cells(raw, [*keys, "1L AS n"]), _output_cells(probabilities, profile, policy)])
-    counts = materialize(drift.bucket_counts(cells, profile, keys))
+    inputs = profile.bucketing.tally(batches.select(*keys, *PRIMARY), keys)
+    tally = stacked([inputs, _output_tally(probabilities, profile, policy)])
+    counts = materialize(drift.bucket_counts(tally, profile, keys))
 
     is_feature = one_of("feature", PRIMARY)
 

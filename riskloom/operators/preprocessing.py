@@ -21,6 +21,8 @@ from riskloom.sources import files
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import materialize_measured
 
+TERM = "concat(feature, '=', level) AS term"
+
 
 class NumericFit(NamedTuple):
     """The median, and the mean and population deviation once nulls are filled with it."""
@@ -29,6 +31,7 @@ class NumericFit(NamedTuple):
     fill: float = 0.0
     center: float = 0.0
     scale: float = 1.0
+    varies: bool = False
 
 
 class TextFit(NamedTuple):
@@ -72,12 +75,12 @@ class Preprocessor:
 
     def look_up(self, rows: DataFrame, attribute: str) -> DataFrame:
         """Add ``<feature>_<attribute>`` from the level of each text feature; null for unseen text."""
+        # With feature and level in one key, all joins have the same right side and share its broadcast.
+        terms = self.levels.selectExpr(TERM, attribute)
         for feature, fit in self.textual.items():
-            own = self.levels.where(f"feature = {text(feature)}").selectExpr(
-                f"level AS {feature}_level", f"{attribute} AS {feature}_{attribute}"
-            )
-            rows = rows.join(own, F.coalesce(feature, F.lit(fit.fill)) == F.col(f"{feature}_level"), "left")
-        return rows.drop(*(f"{feature}_level" for feature in self.textual))
+            term = F.concat(F.lit(f"{feature}="), F.coalesce(feature, F.lit(fit.fill)))
+            rows = rows.join(terms.toDF(f"{feature}_term", f"{feature}_{attribute}"), term == F.col(f"{feature}_term"), "left")
+        return rows.drop(*(f"{feature}_term" for feature in self.textual))
 
     @property
     def first_slots(self) -> dict[str, int]:
@@ -98,7 +101,7 @@ class Preprocessor:
     def slot_names(self) -> DataFrame:
         """The ``term`` at every ``slot``: a numeric feature's name, or ``feature=level``."""
         numeric = small_table(self.levels.sparkSession, enumerate(self.numeric), "slot int, term string")
-        return stacked([numeric, self.level_slots().selectExpr("slot", "concat(feature, '=', level) AS term")])
+        return stacked([numeric, self.level_slots().selectExpr("slot", TERM)])
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Model vectors as a dense ``numeric_block`` and the ``hot_slots`` that are set."""
@@ -117,7 +120,7 @@ class Preprocessor:
 
     def describe(self) -> DataFrame:
         """One row per feature with everything that was learned about it."""
-        rows = [(name, "numeric", *fit, None) for name, fit in self.numeric.items()]
+        rows = [(name, "numeric", *fit[:4], None) for name, fit in self.numeric.items()]
         rows += [(name, "categorical", fit.null_count, None, None, None, fit.fill) for name, fit in self.textual.items()]
         schema = (
             "feature string, feature_type string, null_count bigint, "
@@ -179,7 +182,7 @@ def _fit_numbers(values: Distribution, features: Sequence[str]) -> list[dict[str
             return NumericFit(rows - present, middle or 0.0, middle or 0.0, 1.0)
         filled_share, gap = (rows - present) / rows, middle - mean
         variance = (squares + gap * gap * present * filled_share) / rows
-        return NumericFit(rows - present, middle, mean + gap * filled_share, sqrt(variance))
+        return NumericFit(rows - present, middle, mean + gap * filled_share, sqrt(variance), True)
 
     summaries = (
         f"struct(sum({m}), max({m}_total), {median('value', m)}, max({m}_mean), {central_sum('value', 2, m)}) AS {m}"

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import array, exprs, named, quoted, text
+from riskloom.functions.sql import array, exprs, first_match, named, quoted, text
 from riskloom.functions.values import finite, non_empty
 
 
@@ -21,6 +21,21 @@ def text_cells(frame: DataFrame, features: Sequence[str], keep: Sequence[str] =
     return frame.selectExpr(*keep, *values).unpivot(list(keep), None, "feature", "value")
 
 
+def mixed_cells(frame: DataFrame, numeric: Sequence[str], textual: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell: ``keep``, ``feature_no`` (numeric ones first), and a ``value`` or a ``label``.
+
+    Both are null for a missing cell. Cells are cleaned after they are split off, so the generated code
+    does not grow with every column to a size at which the JVM stops compiling it.
+    """
+    numbers = array([*(f"double({quoted(c)})" for c in numeric), *["double(NULL)"] * len(textual)])
+    texts = [(f"feature_no = {no}", quoted(c)) for no, c in enumerate(textual, len(numeric))]
+    return (
+        frame.selectExpr("*", f"posexplode({numbers}) AS (feature_no, cell_number)")
+        .selectExpr(*keep, "feature_no", "cell_number", f"{first_match(texts, 'string(NULL)')} AS cell_text")
+        .selectExpr(*keep, "feature_no", f"{finite('cell_number')} AS value", f"{non_empty('cell_text')} AS label")
+    )
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

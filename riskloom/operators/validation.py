@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.columns import DATA_COLUMNS, IDENTIFIER, LEAKAGE, TARGET, doubled
 from riskloom.errors import CheckFailed
 from riskloom.functions import rules
-from riskloom.functions.sql import array, one_of, quoted
-from riskloom.functions.values import MISSING_TOKENS, REVIEW_TOKENS, missing_as_null, non_empty, normalized
+from riskloom.functions.sql import array, quoted
+from riskloom.functions.values import missing_as_null, non_empty, stands_in
 from riskloom.operators.duplicates import duplicate_totals
 from riskloom.operators.reshape import side_by_side
 from riskloom.sources.tables import small_table
@@ -48,11 +48,10 @@ def count_defects(applicants: DataFrame) -> Defects:
     texts = [name for name, kind in types.items() if kind == "string"]
     numbers = [name for name in types if name not in texts]
     cell = {name: non_empty(quoted(name)) if name in texts else quoted(name) for name in types}
-    stands_in = [one_of(normalized(quoted(name)), MISSING_TOKENS + REVIEW_TOKENS) for name in texts]
     row_totals = missing_as_null(applicants, numbers).selectExpr(
         "count(*) AS row_count",
         f"{array(f'count_if({value} IS NULL)' for value in cell.values())} AS missing",
-        f"{array(f'count_if({test})' for test in stands_in)} AS stand_ins",
+        f"{array(f'count_if({stands_in(quoted(name))})' for name in texts)} AS stand_ins",
         *(
             f"count_if({broken}) AS {rule}"
             for rule, (needed, broken) in ROW_RULES.items()

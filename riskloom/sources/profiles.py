@@ -23,7 +23,7 @@ def save_profile(profile: ReferenceProfile, identity: dict, folder: str) -> None
         "created_at_utc": datetime.now(UTC).isoformat(),
         "reference_rows": profile.rows,
         **identity,
-        "features": [*bucketing.numeric, *bucketing.textual],
+        "features": bucketing.features,
         "settings": asdict(profile.settings),
         "text_prefix": bucketing.text_prefix,
         "numeric": {

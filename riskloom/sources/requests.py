@@ -37,8 +37,7 @@ def _is_applicant(entry: str) -> str:
     return f"({entry} IS NOT NULL AND {required} AND forall(map_entries({entry}), field -> {fits}))"
 
 
-def parse(requests: DataFrame, with_content: bool = True) -> DataFrame:
-    """Each request's ``route`` and verdict and, if accepted, its typed ``applicants`` and ``labels``."""
+def _judged(requests: DataFrame) -> DataFrame:
     keys = f"IF(route = {text(LABELLED_ROUTE)}, array('applicants', 'labels'), array('applicants'))"
     envelope_ok = f"applicant_count BETWEEN 1 AND {MOST_APPLICANTS} AND size(array_except(map_keys(envelope), {keys})) = 0"
     labels_ok = (
@@ -57,7 +56,7 @@ def parse(requests: DataFrame, with_content: bool = True) -> DataFrame:
     )
     # The parser ignores whatever follows the first value. Putting the body in a list, ahead of a marker
     # that it cannot contain, makes such a remainder an error.
-    checked = requests.selectExpr(
+    return requests.selectExpr(
         "request_id",
         "route",
         "try_cast(try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS array<variant>) AS parts",
@@ -69,6 +68,10 @@ def parse(requests: DataFrame, with_content: bool = True) -> DataFrame:
         f"IF({envelope_ok}, size(filter(entries, entry -> NOT {_is_applicant('entry')})), NULL) AS bad_applicants",
         f"{status} AS status",
     )
+
+
+def parse(requests: DataFrame, with_content: bool = True) -> DataFrame:
+    """Each request's ``route`` and verdict and, if accepted, its typed ``applicants`` and ``labels``."""
     content = [
         f"IF(status = 'accepted', try_cast(envelope[{text(key)}] AS array<{kind}>), NULL) AS {key}"
         for key, kind in (("applicants", _APPLICANT), ("labels", "bigint"))
@@ -76,7 +79,7 @@ def parse(requests: DataFrame, with_content: bool = True) -> DataFrame:
     ]
     # As in most JSON readers, the last of two equal keys counts.
     with session_settings(requests.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(checked.selectExpr(*VERDICT_COLUMNS, "route", *content))
+        return materialize(_judged(requests).selectExpr(*VERDICT_COLUMNS, "route", *content))
 
 
 def applicants(parsed: DataFrame) -> DataFrame:

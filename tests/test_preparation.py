@@ -104,8 +104,8 @@ def test_each_preprocessor_learns_from_its_own_rows(spark, either_scale):
     rows = engineered(spark, *({"person_income": income, "loan_intent": intent} for income, intent in cases))
     early, late = fit_preprocessors(rows, features.MODEL_FEATURES, ["row_id <= 4", "row_id > 4"])
     filled = [80_000, 120_000, 80_000, 65_000]
-    assert early.numeric["person_income"] == pytest.approx((1, 80_000, np.mean(filled), np.std(filled)))
-    assert late.numeric["person_income"] == (0, 1, 1, 1)
+    assert early.numeric["person_income"] == pytest.approx((1, 80_000, np.mean(filled), np.std(filled), True))
+    assert late.numeric["person_income"] == (0, 1, 1, 1, False)
     assert (early.textual["loan_intent"], late.textual["loan_intent"]) == ((1, "B", 3), (0, "z", 1))
     assert column(early.levels.where("feature = 'loan_intent'"), "level", "level_no") == ["B", "a", "b"]
 
@@ -124,4 +124,4 @@ def test_stored_values_encode_nulls_and_unseen_text(spark, tmp_path):
         ["loan_intent=it's ${odd}"],
         [],
     ]
-    assert preprocessor.numeric["other_debt"] == (3, 0, 0, 1)
+    assert preprocessor.numeric["other_debt"] == (3, 0, 0, 1, False)

@@ -112,7 +112,9 @@ def test_exported_trees_predict_what_spark_ml_does(labelled, monkeypatch, learne
     assert column(ensemble.with_raw_pd(training.rows), "raw_pd") == pytest.approx(expected, abs=1e-12)
 
 
-def test_logistic_coefficients_are_the_optimum(spark, data_dir, labelled):
+@pytest.mark.parametrize("newton_terms", [families.MOST_NEWTON_TERMS, 0], ids=["newton", "quasi_newton"])
+def test_logistic_coefficients_are_the_optimum(spark, data_dir, labelled, monkeypatch, newton_terms):
+    monkeypatch.setattr(families, "MOST_NEWTON_TERMS", newton_terms)
     rows = engineer(labelled, ["loan_status"]).toPandas()
     labels = rows.pop("loan_status").to_numpy()
     numbers, texts = rows.select_dtypes("number"), rows.select_dtypes("object")
