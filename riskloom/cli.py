@@ -96,7 +96,8 @@ def study(spark, source, output, settings=None):
 @command
 def train(spark, source, output, settings=None):
     """Train, calibrate and evaluate a model and write its artefacts."""
-    trained = training.run_training(with_row_ids(read_dataset(spark, source)), output, _settings(spark, Training, settings))
+    history = with_row_ids(read_dataset(spark, source))
+    trained = training.run_training(history, output, _settings(spark, Training, settings))
     print(json.dumps(trained.model.identity | trained.model.baseline))
 
 

@@ -78,9 +78,8 @@ class CreditModel:
         trees, curve = (f"{folder}/{name}.parquet" for name in ("model_trees", "model_calibration"))
         if absent := [path for path in (trees, curve) if not files.exists(spark, path)]:
             raise ArtifactError(f"absent model tables: {', '.join(absent)}")
-        base, calibrator = run_together(
-            spark, [lambda: TreeEnsemble.load(spark, trees), lambda: IsotonicCurve.from_table(spark.read.parquet(curve))]
-        )
+        loads = [lambda: TreeEnsemble.load(spark, trees), lambda: IsotonicCurve.from_table(spark.read.parquet(curve))]
+        base, calibrator = run_together(spark, loads)
         digest = hashlib.sha256(repr((base.trees, calibrator)).encode()).hexdigest()
         return cls(base, calibrator, Policy(), f"frozen-{digest[:12]}", FROZEN_BASELINE)
 
@@ -115,7 +114,8 @@ class CreditModel:
                     raise ArtifactError(f"the artefacts disagree on {stamp}")
             if tuple(found["feature_schema"]["primary"]) != columns.PRIMARY:
                 raise ArtifactError("the feature schema names other primary columns")
-            policy, model, metadata = from_mapping(Policy, found["policy"]["policy"]), found["calibrated_model"], found["metadata"]
+            model, metadata = found["calibrated_model"], found["metadata"]
+            policy = from_mapping(Policy, found["policy"]["policy"])
             if policy.status != "frozen":
                 raise ArtifactError(f"the policy is {policy.status}, not frozen")
             calibrator = from_mapping(CALIBRATORS[model["calibration_method"]], model["calibrator"])

@@ -62,12 +62,16 @@ class Bucketing:
         own_edges = [reference.edges for reference in self.numeric.values()]
         edges = f"get(CAST({array(array(map(number, own)) for own in own_edges)} AS array<array<double>>), feature_no)"
         bucket = first_match(
-            [("bin_no >= 0", "format_string('bin_%02d', bin_no)"), ("label != ''", f"{text(self.text_prefix)} || label")],
+            [
+                ("bin_no >= 0", "format_string('bin_%02d', bin_no)"),
+                ("label != ''", f"{text(self.text_prefix)} || label"),
+            ],
             text(MISSING_BUCKET),
         )
         return (
             with_position(cells, edges, "< value", max(map(len, own_edges), default=0))
-            .groupBy(*keys, "feature_no", *exprs("IF(value IS NULL, -1, position) AS bin_no", "nvl(label, '') AS label"))
+            .withColumns(named(bin_no="IF(value IS NULL, -1, position)", label="coalesce(label, '')"))
+            .groupBy(*keys, "feature_no", "bin_no", "label")
             .agg(F.expr("sum(n) AS n"))
             .selectExpr(*keys, f"{array(map(text, self.features))}[feature_no] AS feature", f"{bucket} AS bucket", "n")
         )
@@ -110,6 +114,10 @@ class ReferenceProfile:
         stored, measured = materialize_measured(shares, f"sum({row_bytes(shares)}) AS bytes")
         return cls(rows, bucketing, stored, measured["bytes"], settings)
 
+    def with_shares(self, counts: DataFrame) -> DataFrame:
+        """Add the ``reference_share`` of each row's feature and bucket; null for an unknown bucket."""
+        return counts.join(broadcast_if_small(self.shares, self.share_bytes), ["feature", "bucket"], "left")
+
     def table(self) -> DataFrame:
         """One row per feature and bucket, with edges, mean and median for numeric features."""
         described = [
@@ -124,9 +132,15 @@ class ReferenceProfile:
             "lower_edge double, upper_edge double, mean_value double, median_value double"
         )
         bins = small_table(self.shares.sparkSession, described, schema)
-        return self.shares.join(F.broadcast(bins), ["feature", "bucket"], "left").selectExpr(
-            *("feature", "bucket", "coalesce(feature_type, 'categorical') AS feature_type"),
-            *("lower_edge", "upper_edge", "reference_share", "mean_value", "median_value"),
+        return self.shares.join(bins, ["feature", "bucket"], "left").selectExpr(
+            "feature",
+            "bucket",
+            "coalesce(feature_type, 'categorical') AS feature_type",
+            "lower_edge",
+            "upper_edge",
+            "reference_share",
+            "mean_value",
+            "median_value",
         )
 
 
@@ -159,7 +173,9 @@ def profile_reference(
     return _from_counts(bucketing.sum_cells(tally, []), measured["row_count"], bucketing, settings)
 
 
-def sketch_reference(reference: DataFrame, features: Sequence[str], settings: Monitoring = Monitoring()) -> ReferenceProfile:
+def sketch_reference(
+    reference: DataFrame, features: Sequence[str], settings: Monitoring = Monitoring()
+) -> ReferenceProfile:
     """A numeric profile whose edges come from sketches. Its shares are exact and no value is shuffled."""
     require_columns(reference.columns, features)
     shares = array(map(number, [0.5, *inner_shares(settings.numeric_bins)]))
@@ -181,9 +197,8 @@ def bucket_counts(tally: DataFrame, profile: ReferenceProfile, keys: Sequence[st
 
     Rows are tallied before they meet the profile, so a hot batch or category costs one row here.
     """
-    shares = broadcast_if_small(profile.shares, profile.share_bytes)
     bucket = F.expr(f"IF(reference_share IS NULL, {text(OTHER_BUCKET)}, bucket)").alias("bucket")
-    return tally.join(shares, ["feature", "bucket"], "left").groupBy(*keys, "feature", bucket).agg(F.expr("sum(n) AS n"))
+    return profile.with_shares(tally).groupBy(*keys, "feature", bucket).agg(F.expr("sum(n) AS n"))
 
 
 def count_batch(batch: DataFrame, profile: ReferenceProfile, keys: Sequence[str] = ()) -> DataFrame:
@@ -205,7 +220,7 @@ def occupied_buckets(counts: DataFrame, profile: ReferenceProfile, keys: Sequenc
     else:
         counts = materialize(counts)
         sized = attach(counts, counts.groupBy(*group).agg(F.expr("sum(n) AS current_rows")), group)
-    return sized.join(broadcast_if_small(profile.shares, profile.share_bytes), ["feature", "bucket"], "left").selectExpr(
+    return profile.with_shares(sized).selectExpr(
         *group,
         "bucket",
         "current_rows",
@@ -255,6 +270,7 @@ def stability(counts: DataFrame, profile: ReferenceProfile, keys: Sequence[str]
             f"{missing('current_share')} AS current_missing_rate",
         )
     )
+    # One row per feature, so the broadcast is bounded by the schema.
     return per_batch.join(F.broadcast(per_feature), "feature", "left").selectExpr(
         *keys,
         "feature",

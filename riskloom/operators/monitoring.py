@@ -53,7 +53,9 @@ def output_shift(probabilities: Distribution, profile: ReferenceProfile, policy:
         .join(portfolios.headline_figures(probabilities, policy), keys)
         .selectExpr(
             *keys,
-            *("feature AS output_name", "psi", "status"),
+            "feature AS output_name",
+            "psi",
+            "status",
             *(f"{by_name('feature', values)} AS {name}" for name, values in sides.items()),
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
-from riskloom.functions.sql import array, by_name, exprs, number, one_of, text
+from riskloom.functions.sql import array, by_name, exprs, number, one_of
 from riskloom.operators.distribution import Distribution, central_sum, median
 from riskloom.operators.joins import as_lookup
 from riskloom.operators.reshape import numeric_cells, stacked, text_cells
@@ -79,7 +79,8 @@ class Preprocessor:
         terms = self.levels.selectExpr(TERM, attribute)
         for feature, fit in self.textual.items():
             term = F.concat(F.lit(f"{feature}="), F.coalesce(feature, F.lit(fit.fill)))
-            rows = rows.join(terms.toDF(f"{feature}_term", f"{feature}_{attribute}"), term == F.col(f"{feature}_term"), "left")
+            own = terms.toDF(f"{feature}_term", f"{feature}_{attribute}")
+            rows = rows.join(own, term == F.col(f"{feature}_term"), "left")
         return rows.drop(*(f"{feature}_term" for feature in self.textual))
 
     @property
@@ -121,7 +122,7 @@ class Preprocessor:
     def describe(self) -> DataFrame:
         """One row per feature with everything that was learned about it."""
         rows = [(name, "numeric", *fit[:4], None) for name, fit in self.numeric.items()]
-        rows += [(name, "categorical", fit.null_count, None, None, None, fit.fill) for name, fit in self.textual.items()]
+        rows += [(c, "categorical", fit.null_count, None, None, None, fit.fill) for c, fit in self.textual.items()]
         schema = (
             "feature string, feature_type string, null_count bigint, "
             "fill_number double, center double, scale double, fill_text string"

@@ -21,7 +21,9 @@ def text_cells(frame: DataFrame, features: Sequence[str], keep: Sequence[str] =
     return frame.selectExpr(*keep, *values).unpivot(list(keep), None, "feature", "value")
 
 
-def mixed_cells(frame: DataFrame, numeric: Sequence[str], textual: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def mixed_cells(
+    frame: DataFrame, numeric: Sequence[str], textual: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per cell: ``keep``, ``feature_no`` (numeric ones first), and a ``value`` or a ``label``.
 
     Both are null for a missing cell. Cells are cleaned after they are split off, so the generated code

@@ -19,7 +19,19 @@ from riskloom.plans import (
 )
 from riskloom.streaming import backfills
 
-MODULES = (quality, exploration, preparation, evaluation, policy, scoring, monitoring, backfills, training, research, study)
+MODULES = (
+    quality,
+    exploration,
+    preparation,
+    research,
+    study,
+    training,
+    evaluation,
+    policy,
+    scoring,
+    monitoring,
+    backfills,
+)
 
 
 def _is_report(function: Callable) -> bool:

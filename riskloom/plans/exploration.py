@@ -67,7 +67,8 @@ def run_exploration(applicants: DataFrame, folder: str) -> DataFrame:
     highlights = stacked(
         tables[name]
         .where(notable)
-        .selectExpr(f"{text(name)} AS section", f"{subject} AS subject", f"{finding} AS finding", f"double({value}) AS value")
+        .selectExpr(text(name), subject, finding, f"double({value})")
+        .toDF("section", "subject", "finding", "value")
         for name, (notable, subject, finding, value) in HIGHLIGHTS.items()
     )
     return store(highlights.distinct(), f"{folder}/highlights")

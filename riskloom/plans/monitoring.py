@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import OUTPUTS, PRIMARY, PRIMARY_NUMERIC, TARGET, require_columns
 from riskloom.concurrency import run_together
 from riskloom.errors import InputError
-from riskloom.functions.sql import array, by_name, number, text
+from riskloom.functions.sql import array, by_name, number
 from riskloom.models.credit_model import CreditModel
 from riskloom.operators import drift, monitoring, portfolios
 from riskloom.operators.drift import ReferenceProfile
@@ -21,7 +21,11 @@ from riskloom.sources.workspace import materialize, run_folder, run_stamp
 
 TOP_DRIFTED = 10
 _BATCH_VERDICT = (
-    *("current_rows", "alert_features", "warning_features", "pd_psi", "monitoring_status"),
+    "current_rows",
+    "alert_features",
+    "warning_features",
+    "pd_psi",
+    "monitoring_status",
     *(f"performance.{name}" for name in ("performance_status", "roc_auc", "brier", "calibration_gap")),
 )
 
@@ -58,7 +62,8 @@ def run_monitoring(
         scored = model.score(batches, [*keys, *(c for c in (TARGET, "is_reported") if c in batches.columns)])
     else:
         scored = portfolios.with_latest_outcomes(model.score(batches, [*keys, "application_id"]), outcomes)
-    report = monitoring.analyze(batches, portfolios.outcome_distribution(scored, keys), profile, model.policy, model.baseline)
+    probabilities = portfolios.outcome_distribution(scored, keys)
+    report = monitoring.analyze(batches, probabilities, profile, model.policy, model.baseline)
     stamps = {"created_at": F.current_timestamp(), **{name: F.lit(value) for name, value in model.identity.items()}}
 
     def write_batches():
@@ -89,14 +94,15 @@ def run_upload_monitoring(lines: DataFrame, model: CreditModel, profile_folder:
     parsed, report_folder = uploads.parse(lines), new_report_folder(folder)
     steps = [
         lambda: run_monitoring(parsed.applicants, ["upload_id"], model, profile_folder, report_folder),
-        lambda: store_all({"uploads": parsed.uploads, "malformed_lines": parsed.malformed_lines}, report_folder),
+        lambda: store_all(parsed.ledgers(), report_folder),
     ]
     return run_together(lines.sparkSession, steps)[0]
 
 
 def run_request_monitoring(logged: DataFrame, model: CreditModel, profile_folder: str, folder: str) -> DataFrame:
     """Monitor each logged request on the monitoring route, listing the refused ones in the report."""
-    parsed, report_folder = requests.parse(logged.where(f"route = {text(requests.LABELLED_ROUTE)}")), new_report_folder(folder)
+    parsed = requests.parse(logged.where(F.col("route") == requests.LABELLED_ROUTE))
+    report_folder = new_report_folder(folder)
     store(requests.refused(parsed), f"{report_folder}/refused_requests")
     return run_monitoring(requests.applicants(parsed), ["request_id"], model, profile_folder, report_folder)
 
@@ -117,11 +123,20 @@ def build_reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring verdict on every portfolio."""
     feed, outcomes = read_feed(spark, data_dir), read_table(spark, data_dir, "loan_outcomes")
-    report = run_portfolio_monitoring(feed, *stored_reference(spark, data_dir), run_folder(spark, "monitoring"), outcomes)
+    model, profile_folder = stored_reference(spark, data_dir)
+    report = run_portfolio_monitoring(feed, model, profile_folder, run_folder(spark, "monitoring"), outcomes)
     return report.select(
-        *("portfolio_id", "reference_rows", "current_rows", "alert_features", "warning_features"),
-        *("pd_psi", "score_psi", "risk_grade_psi", "decision_psi"),
-        *("monitoring_status", "performance.performance_status"),
+        "portfolio_id",
+        "reference_rows",
+        "current_rows",
+        "alert_features",
+        "warning_features",
+        "pd_psi",
+        "score_psi",
+        "risk_grade_psi",
+        "decision_psi",
+        "monitoring_status",
+        "performance.performance_status",
     )
 
 
@@ -163,7 +178,10 @@ def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.stability(drift.count_batch(read_feed(spark, data_dir), profile), profile).selectExpr(
         "feature",
         f"CAST({by_name('feature', edges)} AS array<double>) AS edges",
-        *("psi", "status", "reference_missing_rate", "current_missing_rate"),
+        "psi",
+        "status",
+        "reference_missing_rate",
+        "current_missing_rate",
     )
 
 

@@ -40,7 +40,8 @@ def run_policy_design(
 def audited_groups(scores: DataFrame, applicants: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The policy's rates for every audit group, checking that the join neither loses nor adds scores."""
     valid = valid_scores(scores)
-    return fairness.audit_groups(fairness.with_client_columns(valid, applicants, AUDIT_ONLY), MODEL, policy, valid.count())
+    with_audit_columns = fairness.with_client_columns(valid, applicants, AUDIT_ONLY)
+    return fairness.audit_groups(with_audit_columns, MODEL, policy, expected_rows=valid.count())
 
 
 def apply_credit_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from riskloom.errors import CheckFailed
 from riskloom.operators import audit, census, duplicates, governance, missingness
 from riskloom.operators.validation import ValidationReport, validate
 from riskloom.sources import files
-from riskloom.sources.tables import read_dataset, read_history, read_table, store, store_all
+from riskloom.sources.tables import read_dataset, read_history, read_table, store, store_all, table_path
 from riskloom.sources.workspace import run_folder
 
 
@@ -38,7 +38,7 @@ def run_governance_review(applicants: DataFrame, folder: str) -> DataFrame:
 def validate_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the fifteen checks that gate later jobs."""
     report_path = f"{run_folder(spark, 'validation')}/report.json"
-    checks = run_validation(spark, f"{data_dir}/loan_applicants.parquet", report_path).table(spark)
+    checks = run_validation(spark, table_path(data_dir, "loan_applicants"), report_path).table(spark)
     return checks.select("check_name", "status", "severity", "affected_rows", "affected_rate")
 
 

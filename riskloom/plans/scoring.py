@@ -1,5 +1,7 @@
 """Scoring applications from tables, uploaded CSV files and logged JSON requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from riskloom.models.trees import TreeEnsemble
 from riskloom.operators import portfolios
 from riskloom.operators.distribution import Distribution
 from riskloom.sources import files, requests, uploads
-from riskloom.sources.tables import append_new, read_feed, read_history, read_table, store, store_all
+from riskloom.sources.tables import append_new, read_feed, read_history, read_table, store, store_all, table_path
 from riskloom.sources.workspace import materialize_measured, run_folder
 
 PORTFOLIO = ["portfolio_id"]
@@ -53,14 +55,15 @@ def run_scoring(applications: DataFrame, model: CreditModel, folder: str, allow_
 
 
 def run_upload_ingest(lines: DataFrame, folder: str) -> DataFrame:
-    """Add to the typed table, the malformed lines and the register of uploads; a rerun adds nothing."""
-    parsed, line = uploads.parse(lines), ["upload_id", "line_no"]
-    writes = [
-        lambda: append_new(parsed.applicants.drop("is_reported"), f"{folder}/applicants", line),
-        lambda: append_new(parsed.malformed_lines, f"{folder}/malformed_lines", line),
-        lambda: append_new(parsed.uploads, f"{folder}/uploads", ["upload_id"]),
-    ]
-    return run_together(lines.sparkSession, writes)[0]
+    """Add uploads to the typed table and to the ledgers of what was set aside; a rerun adds nothing."""
+    parsed = uploads.parse(lines)
+    tables = {"applicants": parsed.applicants.drop("is_reported"), **parsed.ledgers()}
+
+    def append(name):
+        key = [column for column in ("upload_id", "line_no") if column in tables[name].columns]
+        return append_new(tables[name], f"{folder}/{name}", key)
+
+    return run_together(lines.sparkSession, [partial(append, name) for name in tables])[0]
 
 
 def run_upload_scoring(lines: DataFrame, model: CreditModel, folder: str) -> DataFrame:
@@ -74,8 +77,7 @@ def run_upload_scoring(lines: DataFrame, model: CreditModel, folder: str) -> Dat
     writer = ordered.write.partitionBy("upload_id").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    aside = {"uploads": parsed.uploads, "malformed_lines": parsed.malformed_lines}
-    run_together(spark, [lambda: writer.csv(f"{folder}/scored"), lambda: store_all(aside, folder)])
+    run_together(spark, [lambda: writer.csv(f"{folder}/scored"), lambda: store_all(parsed.ledgers(), folder)])
     return scored
 
 
@@ -91,16 +93,18 @@ def run_request_scoring(logged: DataFrame, model: CreditModel, folder: str) -> D
     predictions = f"sort_array(collect_list(struct(applicant_no, {', '.join(OUTPUTS)}))) AS predictions"
     responses = scored.groupBy("request_id").agg(*exprs("count(*) AS count", predictions))
     responses = responses.withColumns({name: F.lit(model.identity[name]) for name in STAMPS})
-    run_together(
-        logged.sparkSession,
-        [lambda: responses.write.json(f"{folder}/responses"), lambda: store(requests.refused(parsed), f"{folder}/refused_requests")],
-    )
+    writes = [
+        lambda: responses.write.json(f"{folder}/responses"),
+        lambda: store(requests.refused(parsed), f"{folder}/refused_requests"),
+    ]
+    run_together(logged.sparkSession, writes)
     return scored.select("request_id", "applicant_no", *OUTPUTS, "loan_status")
 
 
 def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability, score, grade and decision for every current application."""
-    scored = run_scoring(read_feed(spark, data_dir), CreditModel.from_tables(spark, data_dir), run_folder(spark, "scoring"))
+    model = CreditModel.from_tables(spark, data_dir)
+    scored = run_scoring(read_feed(spark, data_dir), model, run_folder(spark, "scoring"))
     return scored.select("message_id", "application_id", "portfolio_id", *OUTPUTS)
 
 
@@ -117,7 +121,8 @@ def check_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outputs for every usable line of every accepted upload."""
     lines, model = read_table(spark, data_dir, "upload_lines"), CreditModel.from_tables(spark, data_dir)
-    return run_upload_scoring(lines, model, run_folder(spark, "upload-scoring")).select("upload_id", "line_no", *OUTPUTS)
+    scored = run_upload_scoring(lines, model, run_folder(spark, "upload-scoring"))
+    return scored.select("upload_id", "line_no", *OUTPUTS)
 
 
 def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +144,8 @@ def portfolio_probabilities(feed: DataFrame, model: CreditModel) -> Distribution
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's size, risk, mean score and decision mix."""
     model = CreditModel.from_tables(spark, data_dir)
-    return portfolios.headline_figures(portfolio_probabilities(read_feed(spark, data_dir), model), model.policy).selectExpr(
+    probabilities = portfolio_probabilities(read_feed(spark, data_dir), model)
+    return portfolios.headline_figures(probabilities, model.policy).selectExpr(
         "portfolio_id",
         "row_count AS total_applicants",
         "mean_pd",
@@ -170,7 +176,7 @@ def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen model's inputs ranked by mean absolute Shapley value over the history."""
-    trees = TreeEnsemble.load(spark, f"{data_dir}/model_trees.parquet")
+    trees = TreeEnsemble.load(spark, table_path(data_dir, "model_trees"))
     return explanations.global_attribution(read_history(spark, data_dir), trees)
 
 

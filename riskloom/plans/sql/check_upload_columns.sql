@@ -16,5 +16,6 @@ WITH files AS (
     FROM files, roles
 )
 SELECT *, CASE WHEN data_lines = 0 THEN 'empty' WHEN duplicate_columns != [] THEN 'duplicate'
-    WHEN missing_columns != [] THEN 'missing' WHEN forbidden_columns != [] THEN 'forbidden' ELSE 'accepted' END AS status
+    WHEN missing_columns != [] THEN 'missing' WHEN forbidden_columns != [] THEN 'forbidden'
+        ELSE 'accepted' END AS status
 FROM lists

@@ -1,7 +1,8 @@
 -- uses: with_clients
 WITH members AS (
     FROM (
-        SELECT * REPLACE (printf('%.4f', city_latitude) AS city_latitude, printf('%.4f', city_longitude) AS city_longitude)
+        SELECT * REPLACE (printf('%.4f', city_latitude) AS city_latitude,
+            printf('%.4f', city_longitude) AS city_longitude)
         FROM with_clients
     ) UNPIVOT INCLUDE NULLS (label FOR audit_variable IN (gender, country, state, city, city_latitude, city_longitude))
 ), rates AS (

@@ -9,7 +9,8 @@ WITH layout AS (
         count(*) AS n
     FROM monitored_cells_$input JOIN layout USING (feature) GROUP BY 1, 2, 3
 )
-SELECT batch, current_rows, feature, feature_type, bucket, reference_share, coalesce(n, 0) / current_rows AS current_share,
+SELECT batch, current_rows, feature, feature_type, bucket, reference_share,
+    coalesce(n, 0) / current_rows AS current_share,
     (greatest(current_share, 1e-6) - greatest(reference_share, 1e-6))
         * ln(greatest(current_share, 1e-6) / greatest(reference_share, 1e-6)) AS psi_term
 FROM (SELECT batch, count(*) AS current_rows FROM $input GROUP BY batch) CROSS JOIN reference_profile

@@ -9,7 +9,8 @@ FROM (
         ('out_of_range', ['person_age', 'credit_utilization_ratio']),
         ('inconsistent_with_age', ['person_emp_length']),
         ('not_positive', ['person_income', 'loan_amnt', 'loan_int_rate']),
-        ('negative', ['loan_percent_income', 'loan_to_income_ratio', 'debt_to_income_ratio', 'credit_utilization_ratio']),
+        ('negative', ['loan_percent_income', 'loan_to_income_ratio', 'debt_to_income_ratio',
+            'credit_utilization_ratio']),
         ('above_p99', ['person_income', 'loan_amnt'])) AS rules(rule_name, features)
 )
 JOIN cells USING (feature) JOIN history USING (row_id) JOIN percentiles_cells USING (feature)

@@ -19,7 +19,8 @@ WITH counted(check_name, affected_rows) AS (
     FROM counted
     UNION ALL
     SELECT 'expected_missing_' || column_name,
-        if(abs(missing_count - expected_rate * all_rows) <= 0.005 * all_rows, 'passed', 'warning'), 'medium', missing_count
+        if(abs(missing_count - expected_rate * all_rows) <= 0.005 * all_rows, 'passed', 'warning'), 'medium',
+        missing_count
     FROM column_gaps WHERE expected_rate IS NOT NULL
     UNION ALL VALUES ('schema_expected_columns', 'passed', 'low', NULL),
         ('required_column_loan_status', 'passed', 'high', NULL), ('required_column_client_id', 'passed', 'high', NULL),

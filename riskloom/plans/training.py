@@ -1,19 +1,21 @@
 """Training the champion and handing it over to scoring."""
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import OUTPUTS, PRIMARY, TARGET, require_columns
+from riskloom.columns import OUTPUTS, TARGET, refuse_forbidden, require_columns
 from riskloom.concurrency import run_together
 from riskloom.errors import CheckFailed
 from riskloom.functions.credit import with_policy_outputs
 from riskloom.functions.rules import LABELLED, fails
 from riskloom.models.calibrators import fit_calibrator, require_method
 from riskloom.models.credit_model import CreditModel
-from riskloom.models.experiment import Candidate, Experiment
+from riskloom.models.experiment import Candidate, Experiment, Fit
 from riskloom.models.families import learner_for
 from riskloom.operators import decisions, metrics, portfolios
+from riskloom.operators.features import MODEL_FEATURES
 from riskloom.operators.validation import validate
 from riskloom.plans.scoring import run_scoring
 from riskloom.settings import Policy, Training
@@ -22,10 +24,10 @@ from riskloom.sources.tables import read_feed, read_history, store
 from riskloom.sources.workspace import materialize, run_folder, run_stamp
 
 SIDE = ["split_name"]
+DEVELOPMENT = "split_name = 'development'"
 
 
-@dataclass(frozen=True)
-class Trained:
+class Trained(NamedTuple):
     """A new model, and every labelled row with its ``split_name``, ``raw_pd`` and four outputs."""
 
     model: CreditModel
@@ -34,8 +36,9 @@ class Trained:
 
 def run_training(applicants: DataFrame, folder: str, settings: Training = Training()) -> Trained:
     """Validate, split, fit, calibrate and evaluate a model, then freeze its artefacts in ``folder``."""
-    spark = applicants.sparkSession
-    candidate = Candidate(learner_for(settings.model_key, settings.parameters))
+    spark, features = applicants.sparkSession, settings.features or MODEL_FEATURES
+    refuse_forbidden(features)
+    learner = learner_for(settings.model_key, {"class_weight": "none"} | settings.parameters)
     require_method(settings.calibration_method)
     require_columns(applicants.columns, ["row_id", TARGET])
     files.require_unused(spark, folder)
@@ -44,33 +47,41 @@ def run_training(applicants: DataFrame, folder: str, settings: Training = Traini
     validation = validate(applicants.where(LABELLED))
     validation.raise_on_failure()
 
-    experiment = Experiment(applicants, settings.split)
-    base = experiment.final_model(candidate)
-    raw = materialize(base.with_raw_pd(experiment.rows).select("row_id", TARGET, *SIDE, "raw_pd"))
-    calibrator = fit_calibrator(raw.where("split_name = 'development'"), settings.calibration_method)
-    calibrated = materialize(raw.withColumn("pd", calibrator.applied_to("raw_pd")))
-    development = metrics.score_distribution(calibrated.where("split_name = 'development'"), SIDE)
-    policy = replace(settings.policy, grade_cutoffs=tuple(decisions.grade_cutoffs(development).first().cutoffs))
-    scored = with_policy_outputs(calibrated, policy)
-
-    measured = _measure(scored, policy)
+    model, scored = _fit(Experiment(applicants, settings.split), Candidate(learner, features), settings)
+    measured = _measure(scored, model.policy)
     baseline = {name: measured["locked_test"][name] for name in metrics.METRICS}
-    gaps = {
-        name: {"research": value, "locked_test": baseline.get(name), "gap": abs(baseline[name] - value) if name in baseline else None}
+    measured["gaps_to_research"] = {
+        name: {"research": value, "locked_test": baseline[name], "gap": abs(baseline[name] - value)}
         for name, value in settings.research_metrics.items()
+        if name in baseline
     }
     details = {
-        "model_key": settings.model_key,
-        "parameters": asdict(candidate.learner),
-        "split": asdict(settings.split),
+        "settings": asdict(replace(settings, parameters=asdict(learner), features=features, policy=model.policy)),
         "validation": validation.document(),
-        "metrics": measured | {"gaps_to_research": gaps},
+        "metrics": measured,
     }
-    model = CreditModel(base, calibrator, policy, run_stamp(), baseline)
+    model = replace(model, baseline=baseline)
     model.save(spark, folder, details)
     return Trained(model, scored)
 
 
+def _fit(experiment: Experiment, candidate: Candidate, settings: Training) -> Trained:
+    """The base model, its calibrator and the grade cut-offs, all from the development rows."""
+    held_out = experiment.leaving_one_out(candidate).values() if settings.calibrate_out_of_fold else ()
+    experiment.run([Fit(candidate, experiment.folds), *held_out])
+    base = experiment.final_model(candidate)
+    raw = materialize(base.with_raw_pd(experiment.rows).select("row_id", TARGET, *SIDE, "raw_pd"))
+    if settings.calibrate_out_of_fold:
+        lessons = experiment.out_of_fold({settings.model_key: candidate}, "model_key").withColumnRenamed("pd", "raw_pd")
+    else:
+        lessons = raw.where(DEVELOPMENT)
+    calibrator = fit_calibrator(lessons, settings.calibration_method)
+    calibrated = materialize(raw.withColumn("pd", calibrator.applied_to("raw_pd")))
+    quintiles = decisions.grade_cutoffs(metrics.score_distribution(calibrated.where(DEVELOPMENT), SIDE)).first()
+    policy = replace(settings.policy, grade_cutoffs=tuple(quintiles.cutoffs))
+    return Trained(CreditModel(base, calibrator, policy, run_stamp()), with_policy_outputs(calibrated, policy))
+
+
 def _measure(scored: DataFrame, policy: Policy) -> dict:
     """The figures recorded with a model. Stops on an invalid probability or a score that rises with it."""
     locked = scored.where("split_name = 'locked_test'")
@@ -102,6 +113,5 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, settings: Trainin
     """Every distinct message, scored with nothing but the saved artefacts of a new champion."""
     folder = run_folder(spark, "handover")
     run_training(read_history(spark, data_dir), f"{folder}/model", settings)
-    messages = read_feed(spark, data_dir).select("message_id", *PRIMARY).distinct()
-    scored = run_scoring(messages, CreditModel.load(spark, f"{folder}/model"), f"{folder}/scoring")
-    return scored.select("message_id", *OUTPUTS)
+    scored = run_scoring(read_feed(spark, data_dir), CreditModel.load(spark, f"{folder}/model"), f"{folder}/scoring")
+    return scored.select("message_id", *OUTPUTS).distinct()

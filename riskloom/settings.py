@@ -101,13 +101,17 @@ class Monitoring:
 class Training:
     """Everything that the training job needs besides its data.
 
-    ``parameters`` override the defaults of the model family named by ``model_key``. The policy's
-    grade cut-offs are replaced by the new model's quintiles.
+    ``parameters`` override the defaults of the model family named by ``model_key``; classes are not
+    weighted unless they say so. ``features`` may narrow the 31 model features. The calibrator learns
+    from the model's scores on its own training rows or, with ``calibrate_out_of_fold``, from
+    cross-validated ones. The policy's grade cut-offs are replaced by the new model's quintiles.
     """
 
     model_key: str = "boosted"
-    parameters: dict = field(default_factory=lambda: {"class_weight": "none"})
+    parameters: dict = field(default_factory=dict)
+    features: tuple[str, ...] | None = None
     calibration_method: str = "isotonic"
+    calibrate_out_of_fold: bool = False
     split: Split = Split()
     policy: Policy = Policy()
     research_metrics: dict = field(

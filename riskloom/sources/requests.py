@@ -39,7 +39,8 @@ def _is_applicant(entry: str) -> str:
 
 def _judged(requests: DataFrame) -> DataFrame:
     keys = f"IF(route = {text(LABELLED_ROUTE)}, array('applicants', 'labels'), array('applicants'))"
-    envelope_ok = f"applicant_count BETWEEN 1 AND {MOST_APPLICANTS} AND size(array_except(map_keys(envelope), {keys})) = 0"
+    known_keys_only = f"size(array_except(map_keys(envelope), {keys})) = 0"
+    envelope_ok = f"applicant_count BETWEEN 1 AND {MOST_APPLICANTS} AND {known_keys_only}"
     labels_ok = (
         "array_size(label_list) = applicant_count AND "
         f"forall(label_list, label -> schema_of_variant(label) RLIKE {text(_INTEGER_TYPE)})"

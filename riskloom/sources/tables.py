@@ -17,9 +17,14 @@ from riskloom.sources import files
 from riskloom.sources.workspace import materialize
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the standard tables lies; it may be a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard tables, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the standard tables."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,9 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def store_built(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+def store_built(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
     """Like ``store_all``, for tables that run jobs of their own while they are being built."""
 
     def write(name):

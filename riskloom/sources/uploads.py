@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import FORBIDDEN, PRIMARY, PRIMARY_TEXT, TARGET
 from riskloom.errors import InputError
 from riskloom.functions.sql import array, exprs, first_match, named, text
-from riskloom.functions.values import missing_as_null, parsed_decimal
+from riskloom.functions.values import finite, non_empty, parsed_decimal
 from riskloom.operators.joins import as_lookup, attach
 from riskloom.sources import files
 from riskloom.sources.workspace import materialize, materialize_measured
@@ -107,7 +107,7 @@ class ParsedUploads:
     """Uploads sorted into typed rows, malformed lines and refused files.
 
     ``applicants`` has the primary columns, ``loan_status`` and ``is_reported``, which says whether the
-    file has a label column at all. ``uploads`` has every file, with a ``reason`` if it was refused.
+    file has a label column at all. ``uploads`` has every file, with a ``reason`` if it is refused.
     """
 
     applicants: DataFrame
@@ -115,6 +115,15 @@ class ParsedUploads:
     malformed_lines: DataFrame
     uploads: DataFrame
 
+    def ledgers(self) -> dict[str, DataFrame]:
+        """What became of every file, and of every line that gave no row."""
+        accepted = self.uploads.where("reason IS NULL").drop("reason", "duplicate_columns", "missing_columns")
+        return {
+            "accepted_uploads": accepted,
+            "refused_uploads": self.uploads.where("reason IS NOT NULL"),
+            "malformed_lines": self.malformed_lines,
+        }
+
 
 def parse(lines: DataFrame) -> ParsedUploads:
     """Parse all lines once. Unreadable numbers and empty fields become null; empty lines are skipped."""
@@ -128,19 +137,22 @@ def parse(lines: DataFrame) -> ParsedUploads:
         .drop("names", "forbidden_columns", "extra_columns")
     )
     flaw = first_match([("fields IS NULL", "'broken_quoting'"), ("size(fields) != width", "'wrong_field_count'")])
-    cells = (
+    texts = f"transform(places, place -> {non_empty(_unquoted('get(fields, place)'))})"
+    numbers = f"transform(transform(texts, cell -> {parsed_decimal('cell')}), value -> {finite('value')})"
+    typed = (
         lines.select("upload_id", "line_no", F.expr(_without_return("line")).alias("line"))
         .join(layouts.where("reason IS NULL").select("upload_id", "header_no", "width", "places"), "upload_id")
         .where("line_no != header_no AND line != ''")
-        .withColumns(named(fields=_fields("line")))
+        .selectExpr("*", f"{_fields('line')} AS fields", f"{texts} AS texts", f"{numbers} AS numbers")
         .selectExpr(
-            *("upload_id", "line_no", f"{flaw} AS reason", f"IF({flaw} IS NULL, NULL, line) AS line"),
+            "upload_id",
+            "line_no",
+            f"{flaw} AS reason",
+            "IF(reason IS NULL, NULL, line) AS line",
             f"places[{READ_COLUMNS.index(TARGET)}] >= 0 AS is_reported",
-            *(f"{_unquoted(f'get(fields, places[{i}])')} AS {column}" for i, column in enumerate(READ_COLUMNS)),
+            *(f"{'texts' if c in PRIMARY_TEXT else 'numbers'}[{i}] AS {c}" for i, c in enumerate(READ_COLUMNS)),
         )
     )
-    numbers = {column: parsed_decimal(column) for column in READ_COLUMNS if column not in PRIMARY_TEXT}
-    typed = missing_as_null(cells.withColumns(named(**numbers)), READ_COLUMNS)
     parsed, measured = materialize_measured(typed, "count_if(reason IS NULL) AS kept")
     return ParsedUploads(
         applicants=parsed.where("reason IS NULL").select("upload_id", "line_no", *READ_COLUMNS, "is_reported"),

@@ -84,7 +84,8 @@ def start_monthly_drift(
         added = materialize(drift.count_batch(batch, profile, month))
         counts = KeyedTable(spark, f"{folder}/bucket_counts", [*month, "feature", "bucket"])
         counts.add(batch_no, added)
-        restated = drift.stability(counts.after(batch_no).join(added.select(*month), month, "left_semi"), profile, month)
-        monthly_drift_table(spark, folder).upsert(batch_no, restated.select(*month, "feature", "current_rows", "psi", "status"))
+        touched = counts.after(batch_no).join(added.select(*month).distinct(), month, "left_semi")
+        restated = drift.stability(touched, profile, month).select(*month, "feature", "current_rows", "psi", "status")
+        monthly_drift_table(spark, folder).upsert(batch_no, restated)
 
     return start(spark, scored.writeStream.foreachBatch(store_months), folder, every)

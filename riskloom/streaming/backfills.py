@@ -5,20 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import run_together
 from riskloom.models.credit_model import CreditModel
 from riskloom.plans.monitoring import stored_reference
-from riskloom.sources.tables import read_feed, read_table
+from riskloom.sources.tables import table_path
 from riskloom.sources.workspace import run_folder
 from riskloom.streaming import applications, book
-from riskloom.streaming.arrivals import Landing, replay
+from riskloom.streaming.arrivals import FEED_SCHEMA, OUTCOME_SCHEMA, Landing, replay
 
 
 def _replayed_feed(spark: SparkSession, data_dir: str, folder: str) -> Landing:
-    return replay(read_feed(spark, data_dir), "received_at", f"{folder}/landing/feed")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "application_feed"))
+    return replay(feed, "received_at", f"{folder}/landing/feed")
+
+
+def _replayed_outcomes(spark: SparkSession, data_dir: str, folder: str) -> Landing:
+    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(table_path(data_dir, "loan_outcomes"))
+    return replay(outcomes, "reported_at", f"{folder}/landing/outcomes")
 
 
 def _book_inputs(spark: SparkSession, data_dir: str, folder: str) -> list:
     steps = [
         lambda: _replayed_feed(spark, data_dir, folder),
-        lambda: replay(read_table(spark, data_dir, "loan_outcomes"), "reported_at", f"{folder}/landing/outcomes"),
+        lambda: _replayed_outcomes(spark, data_dir, folder),
         lambda: CreditModel.from_tables(spark, data_dir),
     ]
     return run_together(spark, steps)

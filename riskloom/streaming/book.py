@@ -32,7 +32,10 @@ def read_book(spark: SparkSession, folder: str) -> DataFrame | None:
     if states is None:
         return None
     return states.where("message IS NOT NULL").select(
-        *("application_id", "message.message_id", "message.portfolio_id", "versions"),
+        "application_id",
+        "message.message_id",
+        "message.portfolio_id",
+        "versions",
         *(f"message.{output}" for output in OUTPUTS),
         "outcome.loan_status",
     )
@@ -52,7 +55,8 @@ def start_book(
     ``on_change`` receives the touched applications, with their ``message`` and ``outcome`` and the
     ``earlier_message`` and ``earlier_outcome`` that these replace.
     """
-    scored = model.score(feed.stream(spark, FEED_SCHEMA), ["message_id", "application_id", "portfolio_id", "submitted_at"])
+    kept = ["message_id", "application_id", "portfolio_id", "submitted_at"]
+    scored = model.score(feed.stream(spark, FEED_SCHEMA), kept)
     message = f"struct(submitted_at, message_id, portfolio_id, {', '.join(OUTPUTS)}) AS message"
     outcome = "struct(reported_at, outcome_id, loan_status) AS outcome"
     events = stacked(

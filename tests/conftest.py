@@ -79,7 +79,11 @@ def either_scale(request):
 def rough_dir(small_dir, tmp_path_factory):
     """The small tables made worse on purpose: made-up gaps and stand-ins, hot keys and shuffled rows."""
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
-    dirt = {pa.float64(): [None, NAN, INF, -INF, 0.0], pa.int32(): [None, -1], pa.string(): [None, "", "\tN/A ", "Other"]}
+    dirt = {
+        pa.float64(): [None, NAN, INF, -INF, 0.0],
+        pa.int32(): [None, -1],
+        pa.string(): [None, "", "\tN/A ", "Other"],
+    }
 
     def roughen(name, hot, copies=0):
         table = pq.read_table(Path(small_dir, f"{name}.parquet"))

@@ -14,7 +14,8 @@ from tests.support import INF, NAN, by_key, history_of
 
 def test_spellings_collide_under_full_case_folding_only(spark):
     # Made-up spellings; the dotless i and the accent must keep their words apart.
-    cities = ["Straße", "STRASSE\xa0", "\tstrasse", "Straße", "ıs", "is", "Café", "Cafe", " ", "\t", "", None, "a b", "ab"]
+    cities = ["Straße", "STRASSE\xa0", "\tstrasse", "Straße", " ", "\t", "", None]
+    cities += ["ıs", "is", "Café", "Cafe", "a b", "ab"]
     counted = categories.Categories.of(history_of(spark, *({"city": city} for city in cities)))
     found = by_key(categories.spelling_collisions(counted), "normalized_label")
     assert set(found) == {"strasse", ""}
@@ -51,7 +52,8 @@ def test_scatter_samples_are_uniform_repeatable_and_of_exact_size(history):
         assert len(drawn) == drawn.row_id.nunique() == 1500
         for own, source in (("x_value", x), ("y_value", y), ("row_id", "row_id")):
             assert drawn[own].tolist() == population.loc[drawn.row_id, source].tolist()
-            assert max(abs((drawn[own] <= cut).mean() - (population[source] <= cut).mean()) for cut in drawn[own]) < 0.04
+            errors = [(drawn[own] <= cut).mean() - (population[source] <= cut).mean() for cut in drawn[own]]
+            assert np.abs(errors).max() < 0.04
 
 
 def test_a_small_population_is_sampled_whole(spark):

@@ -23,7 +23,8 @@ def decided(spark, *pds):
 
 
 def test_known_scores(spark):
-    assert column(decided(spark, 0, 0.0346821, 0.5, 1), "credit_score", "pd") == pytest.approx([850, 814.4889, 575, 300])
+    scores = column(decided(spark, 0, 0.0346821, 0.5, 1), "credit_score", "pd")
+    assert scores == pytest.approx([850, 814.4889, 575, 300])
 
 
 def test_a_cutoff_takes_the_better_grade(spark):
@@ -32,7 +33,8 @@ def test_a_cutoff_takes_the_better_grade(spark):
 
 
 def test_a_threshold_takes_the_stricter_decision(spark):
-    pds = [value for limit in (POLICY.approve_threshold, POLICY.reject_threshold) for value in (nextafter(limit, 0), limit)]
+    limits = POLICY.approve_threshold, POLICY.reject_threshold
+    pds = [value for limit in limits for value in (nextafter(limit, 0), limit)]
     assert column(decided(spark, *pds), "decision", "pd") == ["APPROVE", "MANUAL_REVIEW", "MANUAL_REVIEW", "REJECT"]
 
 
@@ -73,7 +75,8 @@ def test_models_without_a_workable_pair_are_reported(spark, tmp_path):
     pds = np.linspace(0, 1, 50)
     scores = scores_of(spark, sound=(pds, 1 * (pds > 0.7)), backwards=(pds, 1 * (pds < 0.3)), flat=([0.2, 0.2], [0, 1]))
     stored = run_policy_design(scores, str(tmp_path))
-    assert dict(stored["unresolved_models"].collect()) == {"backwards": "no_pair_within_limits", "flat": "no_threshold_pair"}
+    problems = dict(stored["unresolved_models"].collect())
+    assert problems == {"backwards": "no_pair_within_limits", "flat": "no_threshold_pair"}
     chosen = by_key(stored["candidates"].where("selected"), "model_key")
     assert (chosen["sound"].approve_no, chosen["sound"].failed_constraints) == (7, [])
     assert "approved_bad_rate_ok" in chosen["backwards"].failed_constraints

@@ -46,7 +46,8 @@ def test_flags_switch_on_their_bounds_and_are_off_on_null(spark):
 
 
 def test_ratios_are_never_infinite(spark):
-    rows = engineered(spark, {"loan_term_months": 40}, {"person_income": 0.0, "loan_term_months": 0}, {"person_income": 1e-320})
+    zeros = {"person_income": 0.0, "loan_term_months": 0}
+    rows = engineered(spark, {"loan_term_months": 40}, zeros, {"person_income": 1e-320})
     assert column(rows, "existing_debt_to_income_ratio") == [0.1, None, None]
     assert column(rows, "loan_amount_per_month")[:2] == [250, None]
 

@@ -119,5 +119,6 @@ def test_governance_writes_the_lists_with_a_reason_for_each_exclusion(spark, tmp
 
 
 def test_dictionary_entries_match_by_exact_name(spark):
-    entries = small_table(spark, [("gender", "a"), ("Gender", "b"), (None, "c")], "column_name string, description string")
+    rows = [("gender", "a"), ("Gender", "b"), (None, "c")]
+    entries = small_table(spark, rows, "column_name string, description string")
     assert column(census.unmatched_entries(entries), "column_name", "description") == ["Gender", None]

@@ -49,7 +49,7 @@ def test_inputs_are_written_uncleaned_with_outputs_and_stamps(spark, frozen, tmp
     )
     first, second = scoring.run_scoring(applications, frozen, str(tmp_path)).orderBy("row_id").collect()
     assert (first.person_age, first["sales.channel"], first.pd) == (144, "web", second.pd)
-    assert (first.model_version, first.calibration_method, first.policy_status) == (frozen.version, "isotonic", "frozen")
+    assert [first[stamp] for stamp in scoring.STAMPS] == [frozen.version, "isotonic", "frozen"]
     assert json.loads((tmp_path / "summary.json").read_text())["ignored_columns"] == ["sales.channel"]
 
 
@@ -59,7 +59,8 @@ def test_inputs_are_written_uncleaned_with_outputs_and_stamps(spark, frozen, tmp
         (lambda rows: rows.limit(0), "no applications"),
         (lambda rows: rows.drop("loan_amnt"), "absent columns: loan_amnt"),
         (lambda rows: rows.select("*", "loan_amnt"), "doubled columns: loan_amnt"),
-        (lambda rows: rows.selectExpr("*", "0 AS loan_status", "'A' AS loan_grade"), "forbidden columns: loan_grade, loan"),
+        (lambda rows: rows.selectExpr("*", "0 AS loan_status"), "forbidden columns: loan_status"),
+        (lambda rows: rows.selectExpr("*", "'A' AS loan_grade"), "forbidden columns: loan_grade"),
         (lambda rows: rows.selectExpr("*", "1 AS channel"), "unexpected columns: channel"),
     ],
 )
@@ -89,7 +90,8 @@ def test_quoting_and_malformed_lines(spark):
     texts = {'"a,b"': "a,b", '"say ""hi"""': 'say "hi"', '""': None, " NULL ": " NULL ", "back\\": "back\\"}
     texts['"' + note.replace('"', '""') + '"'] = note
     broken = ['"open', 'in"side', '"closed"late', ' "padded"', "one,more"]
-    lines = ["\N{BYTE ORDER MARK}" + HEADER + "\r", "", "\r", *(csv_line(loan_intent=t) + "\r" for t in [*texts, *broken])]
+    lines = ["\N{BYTE ORDER MARK}" + HEADER + "\r", "", "\r"]
+    lines += [csv_line(loan_intent=field) + "\r" for field in [*texts, *broken]]
     parsed = uploads.parse(lines_of(spark, lines))
     assert column(parsed.applicants, "loan_intent", "line_no") == list(texts.values())
     assert column(parsed.malformed_lines, "reason", "line_no") == ["broken_quoting"] * 4 + ["wrong_field_count"]
@@ -128,18 +130,30 @@ def test_a_folder_is_read_by_each_files_header_and_a_rerun_adds_nothing(spark, t
 def test_scored_csv_keeps_the_values_whatever_the_layout(spark, frozen, tmp_path):
     names, intent = ("loan_status", *PRIMARY[::-1]), '" a, ""b"" "'
     plain, turned = csv_line(loan_intent=intent), csv_line(names, loan_intent=intent, loan_status=1)
-    scoring.run_upload_scoring(lines_of(spark, [HEADER, plain], [",".join(names), turned], ["x", "y"]), frozen, str(tmp_path))
+    lines = lines_of(spark, [HEADER, plain], [",".join(names), turned], ["x", "y"])
+    scoring.run_upload_scoring(lines, frozen, str(tmp_path))
     first, second = (list(csv.DictReader(path.read_text().splitlines())) for path in tmp_path.glob("scored/*/*.csv"))
     assert first[0]["loan_intent"] == ' a, "b" '
     assert [first[0][name] for name in PRIMARY + OUTPUTS] == [second[0][name] for name in PRIMARY + OUTPUTS]
-    assert by_key(spark.read.parquet(f"{tmp_path}/uploads"), "upload_id")[3].missing_columns == sorted(PRIMARY)
+    assert by_key(spark.read.parquet(f"{tmp_path}/refused_uploads"), "upload_id")[3].missing_columns == sorted(PRIMARY)
 
 
 def test_requests_are_classified_by_the_first_broken_rule(spark):
     sound = body({})
     cases = {
-        "malformed": [None, "", "null", "[]", sound[:-1], sound + "x", sound + sound, f"{sound},1]", body({"other_debt": NAN})],
-        "bad_envelope": ["{}", '{"applicants": {}}', '{"applicants": "[1]"}', body(), body({}, more=1), body(*[{}] * 1001)],
+        "malformed": [
+            *(None, "", "null", "[]", sound[:-1]),
+            *(sound + remainder for remainder in ("x", sound, ",1]")),
+            body({"other_debt": NAN}),
+        ],
+        "bad_envelope": [
+            "{}",
+            '{"applicants": {}}',
+            '{"applicants": "[1]"}',
+            body(),
+            body({}, more=1),
+            body(*[{}] * 1001),
+        ],
         "bad_applicant": [
             '{"applicants": [1, null, [], "x", {}]}',
             *(body({"person_age": value}) for value in (None, True, "thirty", "NaN", "", [30])),
@@ -162,13 +176,15 @@ def test_requests_are_classified_by_the_first_broken_rule(spark):
     assert [row.status for row in verdicts] == [status for status, texts in cases.items() for _ in texts]
     assert verdicts[bodies.index(cases["bad_applicant"][0])][2:4] == (5, 5)
     assert verdicts[bodies.index(body())][2:4] == (0, None)
-    assert requests.parse(requests_of(spark, body({}, labels=None), route="predict_batch")).first().status == "bad_envelope"
+    wrong_route = requests_of(spark, body({}, labels=None), route="predict_batch")
+    assert requests.parse(wrong_route).first().status == "bad_envelope"
 
 
 def test_responses_keep_the_order_of_their_requests(spark, frozen, tmp_path):
     changes = [{"loan_to_income_ratio": ratio} for ratio in (0.9, 0.05, 0.3)]
     logged = requests_of(spark, body(*changes, labels=[1, 0, 2]), "{")
-    assert column(scoring.run_request_scoring(logged, frozen, str(tmp_path)), "loan_status", "applicant_no") == [1, 0, 2]
+    scored = scoring.run_request_scoring(logged, frozen, str(tmp_path))
+    assert column(scored, "loan_status", "applicant_no") == [1, 0, 2]
     [response] = json_lines(tmp_path / "responses")
     assert response["count"] == 3
     assert [entry["pd"] for entry in response["predictions"]] == column(frozen.score(history_of(spark, *changes)), "pd")

@@ -40,12 +40,18 @@ def assert_equals_definition(result, report, data_dir):
 
 
 def test_scoring_delivers_each_message_once(spark, frozen, rough_dir, tmp_path):
-    folder = run_with_mishaps(lambda feed, _, to: applications.start_scoring(spark, feed, frozen, to), rough_dir, tmp_path)
+    def start(feed, _, folder):
+        return applications.start_scoring(spark, feed, frozen, folder)
+
+    folder = run_with_mishaps(start, rough_dir, tmp_path)
     assert_equals_definition(spark.read.parquet(f"{folder}/scored"), backfills.stream_score_applications, rough_dir)
 
 
 def test_daily_counters_take_in_late_rows(spark, rough_dir, tmp_path):
-    folder = run_with_mishaps(lambda feed, _, to: applications.start_daily_quality(spark, feed, to), rough_dir, tmp_path)
+    def start(feed, _, folder):
+        return applications.start_daily_quality(spark, feed, folder)
+
+    folder = run_with_mishaps(start, rough_dir, tmp_path)
     stored = applications.daily_quality_table(spark, folder).read()
     assert_equals_definition(stored, backfills.stream_daily_quality, rough_dir)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

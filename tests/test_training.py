@@ -19,7 +19,7 @@ from riskloom.plans.training import run_training
 from riskloom.settings import Training
 from tests.support import brute_force_metrics, column, logistic_optimum
 
-QUICK = Training(parameters={"trees": 10, "learning_rate": 0.3, "class_weight": "none"})
+QUICK = Training(parameters={"trees": 10, "learning_rate": 0.3})
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def test_a_loaded_model_scores_as_before_saving(spark, labelled, trained):
 
 
 def test_a_linear_champion_is_saved_loaded_and_explained(spark, labelled, tmp_path):
-    result = run_training(labelled, str(tmp_path), Training("logistic", {}, "platt"))
+    settings = Training("logistic", calibration_method="platt", calibrate_out_of_fold=True)
+    result = run_training(labelled, str(tmp_path), settings)
     loaded = CreditModel.load(spark, str(tmp_path))
     assert column(loaded.score(labelled), "pd") == column(result.scored, "pd")
     development = labelled.join(result.scored.where("split_name = 'development'"), "row_id", "left_semi")
@@ -92,6 +93,8 @@ def test_training_refusals(spark, history, trained, tmp_path):
         run_training(history, str(trained[1]), QUICK)
     with pytest.raises(InputError, match="unknown calibration method"):
         run_training(history, str(tmp_path), Training(calibration_method="magic"))
+    with pytest.raises(InputError, match="forbidden columns: loan_grade"):
+        run_training(history, str(tmp_path), Training(features=("person_age", "loan_grade")))
     with pytest.raises(CheckFailed, match="schema_expected_columns"):
         run_training(history.drop("city"), str(tmp_path), QUICK)
 

@@ -41,7 +41,8 @@ def tree_value(nodes, row, known, position=0):
         return node.margin
     if input_of(node) not in known:
         children = node.yes_node, node.no_node
-        return np.average([tree_value(nodes, row, known, c) for c in children], weights=[nodes[c].cover for c in children])
+        values = [tree_value(nodes, row, known, child) for child in children]
+        return np.average(values, weights=[nodes[child].cover for child in children])
     value = row[node.feature]
     if value is None:
         return tree_value(nodes, row, known, node.null_node)
@@ -94,7 +95,8 @@ def test_contributions_add_up_to_the_margin(frozen, feed):
     base = frozen.base
     rows = base.with_contributions(base.with_raw_pd(engineer(feed))).toPandas()
     unknown = sum(tree_value(nodes, None, ()) for nodes in base.trees)
-    np.testing.assert_allclose(rows.contributions.map(sum) + unknown, np.log(rows.raw_pd / (1 - rows.raw_pd)), atol=1e-10)
+    margins = np.log(rows.raw_pd / (1 - rows.raw_pd))
+    np.testing.assert_allclose(rows.contributions.map(sum) + unknown, margins, atol=1e-10)
 
 
 def test_global_attribution_is_the_mean_absolute_value(applicants):
@@ -109,7 +111,8 @@ def test_the_middle_message_of_each_decision_is_explained(frozen, feed, either_s
     found = explanations.typical_explanations(feed, frozen, ["portfolio_id"], "message_id")
     found = by_key(found, "portfolio_id", "decision")
     values = by_key(frozen.base.with_contributions(engineer(feed.distinct(), ["message_id"])), "message_id")
-    groups = frozen.score(feed.distinct()).toPandas().sort_values(["pd", "message_id"]).groupby(["portfolio_id", "decision"])
+    scored = frozen.score(feed.distinct()).toPandas()
+    groups = scored.sort_values(["pd", "message_id"]).groupby(["portfolio_id", "decision"])
     assert len(found) == len(groups)
     for key, rows in groups:
         middle = rows.iloc[len(rows) // 2]
