@@ -9,9 +9,9 @@ from riskloom.errors import CheckFailed
 from riskloom.functions import kernels
 from riskloom.functions.sql import clipped, exprs, named
 from riskloom.operators.distribution import Distribution
-from riskloom.operators.joins import as_lookup, attach, broadcast_if_small, row_bytes
+from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.reshape import with_position
-from riskloom.sources.workspace import materialize, materialize_measured
+from riskloom.sources.workspace import materialize
 
 PD_FLOOR = 1e-6
 START_BINS = 2048
@@ -41,9 +41,9 @@ def fit_isotonic(scores: Distribution) -> DataFrame:
     pooled on its own, and only the few pools that are left meet in one task per group.
     """
     keys = list(scores.keys)
-    points = scores.sliced().select(*keys, "slice_no", "pd", "n", "bads")
+    points = scores.sliced.select(*keys, "slice_no", "pd", "n", "bads")
     fitted = _pooled(points, [*keys, "slice_no"])
-    if scores.cuts:
+    if scores.is_sliced:
         local = materialize(fitted.drop("calibrated_pd"))
         pools = local.groupBy(*keys, F.col("pool_start").alias("pd")).agg(*exprs("sum(n) AS n", "sum(bads) AS bads"))
         merged = _pooled(pools, keys).selectExpr(*keys, "pd AS pool_start", "calibrated_pd")
@@ -61,11 +61,10 @@ def apply_isotonic(scores: DataFrame, knots: DataFrame, keys: Sequence[str]) ->
     """Add ``calibrated_pd`` by the group's curve: linear between knots and constant outside."""
     curves = knots.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(raw_pd, calibrated_pd))) AS knots"))
     curves = curves.selectExpr(*keys, "knots.raw_pd AS knot_x", "knots.calibrated_pd AS knot_y")
-    curves, size = materialize_measured(curves, f"sum({row_bytes(curves)}) AS bytes", "max(size(knot_x)) AS knots")
-    joined = scores.join(broadcast_if_small(curves, size["bytes"]), list(keys), "left")
+    lookup = Lookup.of(curves, "coalesce(max(size(knot_x)), 1) AS most_knots")
     x0, x1, y0, y1 = (f"get(knot_{axis}, position{side})" for axis in "xy" for side in (" - 1", ""))
     between = f"{y0} + (pd - {x0}) / ({x1} - {x0}) * ({y1} - {y0})"
-    return with_position(joined, "knot_x", "<= pd", size["knots"] or 1).selectExpr(
+    return with_position(lookup.joined_to(scores, keys), "knot_x", "<= pd", lookup.measured["most_knots"]).selectExpr(
         *scores.columns, f"IF(pd IS NULL, NULL, coalesce(least({between}, {y1}), {y0})) AS calibrated_pd"
     )
 
@@ -81,13 +80,12 @@ def fit_platt(scores: Distribution) -> DataFrame:
         *exprs("sum(n * pd) / sum(n) AS pd", "sum(n) AS n", "sum(bads) AS bads")
     )
     schema = bins.selectExpr(*keys, "pd AS slope", "pd AS intercept").schema
-    lines = as_lookup(bins.drop("bin_no").groupBy(*keys).applyInArrow(kernels.fit_sigmoid, schema))
+    lines = Lookup.of(bins.drop("bin_no").groupBy(*keys).applyInArrow(kernels.fit_sigmoid, schema))
     for _ in range(MOST_NEWTON_STEPS):
-        moved = _newton_step(scores.counts.join(lines, keys), keys)
-        moved, measured = materialize_measured(moved, f"sum({row_bytes(moved)}) AS bytes", "max(step) AS step")
-        if (measured["step"] or 0) < CONVERGED_STEP:
-            return moved.drop("step")
-        lines = broadcast_if_small(moved.drop("step"), measured["bytes"])
+        moved = _newton_step(lines.joined_to(scores.counts, keys, "inner"), keys)
+        lines = Lookup.of(moved, "coalesce(max(step), 0) AS step")
+        if lines.measured["step"] < CONVERGED_STEP:
+            return lines.rows.drop("step")
     raise CheckFailed("Platt calibration did not converge")
 
 

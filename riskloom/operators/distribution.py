@@ -4,7 +4,7 @@ Spark's exact ``percentile`` and a window over a whole group both gather the gro
 ``Distribution`` avoids that in three steps:
 
 1. Rows are counted per group and distinct value, so a value that repeats costs one row.
-2. If more rows remain than one task should sort, the value axis is cut into slices at sampled
+2. If more rows remain than one task should sort, each large group is cut into slices at sampled
    values. The cuts follow the data, so tight clusters are split like anything else.
 3. Running sums are taken inside each slice and shifted by the totals of the slices before it.
 
@@ -15,13 +15,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from math import ceil, inf
+from math import ceil
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, exprs, named
-from riskloom.sources.workspace import materialize_measured
+from riskloom.operators.reshape import with_position
+from riskloom.sources.workspace import materialize, materialize_measured
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
@@ -53,25 +54,29 @@ class Distribution:
         return cls(counts, tuple(keys), value, tuple(measures), measured["size"])
 
     @cached_property
-    def cuts(self) -> list[float]:
-        """Values that divide the rows into similar slices; none if one task can take them all."""
-        setting = self.counts.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
-        if self.size <= int(setting):
-            return []
+    def _slice_count(self) -> int:
+        limit = int(self.counts.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         # Slices of a quarter of the limit leave room for sampling error and uneven hashing.
-        slices = min(ceil(4 * self.size / int(setting)), MOST_SLICES)
-        share = min(1.0, slices * SAMPLES_PER_SLICE / self.size)
-        drawn = self.counts.selectExpr(f"double({self.value})").sample(share, seed=1).dropna()
-        ordered = sorted(drawn.toArrow().column(0).to_pylist())
-        return sorted(set(ordered[:: max(1, len(ordered) // slices)]))
+        return 1 if self.size <= limit else min(ceil(4 * self.size / limit), MOST_SLICES)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether there are too many rows to trust that every group fits one task."""
+        return self._slice_count > 1
+
+    @cached_property
     def sliced(self) -> DataFrame:
-        """The counts with ``slice_no``, which never falls as the value rises."""
-        if not self.cuts:
+        """The counts with ``slice_no``, which never falls as the value rises. A small group is one slice."""
+        if not self.is_sliced:
             return self.counts.withColumns(named(slice_no="0"))
-        slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="point", outputCol="slice_no")
-        points = self.counts.withColumns(named(point=f"coalesce(double({self.value}), double('-inf'))"))
-        return slicer.transform(points).selectExpr(*self.counts.columns, "int(slice_no) AS slice_no")
+        samples = min(self.size, self._slice_count * SAMPLES_PER_SLICE)
+        stride = max(1, samples // self._slice_count)
+        every_stride = f"filter(sort_array(collect_list({self.value})), (cut, i) -> (i + 1) % {stride} = 0) AS cuts"
+        cuts = self.counts.sample(samples / self.size, seed=1).groupBy(*self.keys).agg(*exprs(every_stride))
+        # There are about as many cuts as slices, so ``MOST_SLICES`` bounds this broadcast.
+        with_cuts = self.counts.join(F.broadcast(materialize(cuts.where("size(cuts) > 0"))), list(self.keys), "left")
+        placed = with_position(with_cuts, "cuts", f"< {self.value}", 2 * self._slice_count)
+        return placed.selectExpr(*self.counts.columns, "position AS slice_no")
 
     def cumulative(self) -> DataFrame:
         """The sliced counts with three more columns for each measure ``m``, over non-null values.
@@ -93,12 +98,12 @@ class Distribution:
                 f"try_divide(sum({masses}) OVER ({group} ORDER BY {order} {whole}), {total}) AS {m}_mean",
             )
 
-        if not self.cuts:
+        if not self.is_sliced:
             columns = (c for m in self.measures for c in accumulated(m, self.value, weight[m], mass[m]))
             groups = self.counts.repartition(1 + self.size // SORT_TASK_ROWS, *self.keys)
             return groups.selectExpr("*", "0 AS slice_no", *columns)
 
-        rows, cell = self.sliced(), [*self.keys, "slice_no"]
+        rows, cell = self.sliced, [*self.keys, "slice_no"]
         sums = [f"sum({weight[m]}) AS {m}_slice" for m in self.measures]
         sums += [f"sum({mass[m]}) AS {m}_mass" for m in self.measures]
         columns = (c for m in self.measures for c in accumulated(m, "slice_no", f"{m}_slice", f"{m}_mass"))

@@ -11,7 +11,7 @@ from riskloom.columns import DECISIONS, GRADES, require_columns
 from riskloom.errors import InputError
 from riskloom.functions.sql import array, exprs, first_match, graded, named, number, one_of, text
 from riskloom.operators.distribution import Distribution, inner_shares, median, quantile_edges
-from riskloom.operators.joins import attach, broadcast_if_small, fits_broadcast, row_bytes
+from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.reshape import mixed_cells, stacked, with_position
 from riskloom.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from riskloom.settings import Monitoring
@@ -98,25 +98,22 @@ class Bucketing:
 class ReferenceProfile:
     """A reference population as aggregates only.
 
-    ``shares`` has ``feature``, ``bucket`` and ``reference_share``. It is a table, not a document,
-    because the number of categories grows with the reference.
+    The shares are a table, not a document, because the number of categories grows with the reference.
     """
 
     rows: int
     bucketing: Bucketing
-    shares: DataFrame
-    share_bytes: int
+    lookup: Lookup
     settings: Monitoring
 
-    @classmethod
-    def from_shares(cls, rows: int, bucketing: Bucketing, shares: DataFrame, settings: Monitoring):
-        """Materialize and measure the shares."""
-        stored, measured = materialize_measured(shares, f"sum({row_bytes(shares)}) AS bytes")
-        return cls(rows, bucketing, stored, measured["bytes"], settings)
+    @property
+    def shares(self) -> DataFrame:
+        """``feature``, ``bucket`` and ``reference_share``."""
+        return self.lookup.rows
 
     def with_shares(self, counts: DataFrame) -> DataFrame:
-        """Add the ``reference_share`` of each row's feature and bucket; null for an unknown bucket."""
-        return counts.join(broadcast_if_small(self.shares, self.share_bytes), ["feature", "bucket"], "left")
+        """Add the ``reference_share`` to counts per batch and bucket; null for an unknown bucket."""
+        return counts.join(self.lookup.hinted, ["feature", "bucket"], "left")
 
     def table(self) -> DataFrame:
         """One row per feature and bucket, with edges, mean and median for numeric features."""
@@ -150,7 +147,7 @@ def _from_counts(counts: DataFrame, rows: int, bucketing: Bucketing, settings: M
     fixed = small_table(counts.sparkSession, bucketing.fixed_buckets(), "feature string, bucket string")
     shares = stacked([counts, fixed.coalesce(1)]).groupBy("feature", "bucket")
     shares = shares.agg(F.expr(f"coalesce(sum(n), 0) / {rows} AS reference_share"))
-    return ReferenceProfile.from_shares(rows, bucketing, shares, settings)
+    return ReferenceProfile(rows, bucketing, Lookup.of(shares), settings)
 
 
 def profile_reference(
@@ -214,7 +211,7 @@ def _psi_term(current: str, reference: str, settings: Monitoring) -> str:
 def occupied_buckets(counts: DataFrame, profile: ReferenceProfile, keys: Sequence[str] = ()) -> DataFrame:
     """Bucket counts with ``current_rows``, both shares and the bucket's ``psi_term``."""
     group = [*keys, "feature"]
-    if fits_broadcast(counts.sparkSession, profile.share_bytes):
+    if profile.lookup.is_small:
         # A batch has no more buckets than the profile, so this window is small as well.
         sized = counts.withColumns(named(current_rows=f"sum(n) OVER (PARTITION BY {', '.join(group)})"))
     else:

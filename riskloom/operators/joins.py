@@ -1,8 +1,9 @@
 """Joining a large table to a table of attributes whose size is not known in advance."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -11,6 +12,9 @@ from riskloom.sources.workspace import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# A sample only decides which keys are salted; every row is joined either way.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEYS = 200
 
 
 def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
@@ -25,31 +29,44 @@ def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
     return "8L"
 
 
-def row_bytes(frame: DataFrame) -> str:
-    """An expression for the size of one row of the frame."""
-    return " + ".join(["16L", *(_bytes_of(quoted(f.name), f.dataType) for f in frame.schema)])
-
-
-def fits_broadcast(spark: SparkSession, measured_bytes: int | None) -> bool:
-    """Whether a table of this size may be sent to every task."""
-    return (measured_bytes or 0) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def broadcast_if_small(frame: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """Mark a stored frame for broadcast if its measured size allows, else for a shuffle join.
-
-    A stored frame reaches the shuffle join without an aggregate in between. That is the shape in
-    which adaptive execution splits the partitions of a hot key on the other side.
-    """
-    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, measured_bytes) else frame.hint("merge")
-
-
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Materialize and measure a frame that is going to be the right side of joins."""
-    stored, measured = materialize_measured(frame, f"sum({row_bytes(frame)}) AS bytes")
-    return broadcast_if_small(stored, measured["bytes"])
+@dataclass(frozen=True)
+class Lookup:
+    """The right side of joins: materialized, with at most one row per key, and measured in bytes."""
+
+    rows: DataFrame
+    is_small: bool
+    measured: dict
+
+    @classmethod
+    def of(cls, frame: DataFrame, *measures: str) -> "Lookup":
+        """Materialize a frame, taking its size and any other ``measures`` in the same pass."""
+        row_bytes = " + ".join(["16L", *(_bytes_of(quoted(c.name), c.dataType) for c in frame.schema)])
+        rows, measured = materialize_measured(frame, f"coalesce(sum({row_bytes}), 0) AS bytes", *measures)
+        limit = frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return cls(rows, measured["bytes"] <= int(limit), measured)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they are small and for a sort-merge join if not."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+    def joined_to(self, frame: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Add the lookup's columns to a frame in which any key may be very frequent.
+
+        If a shuffle is needed, the frame's most frequent keys are salted: their lookup rows are copied
+        to every salt, and each task sends its share of their rows to a salt of its own.
+        """
+        if self.is_small:
+            return frame.join(self.hinted, list(keys), how)
+        key_hash = F.xxhash64(*keys)
+        drawn = frame.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
+        is_hot = key_hash.isin([row.key for row in drawn.groupBy("key").count().sort(F.desc("count")).take(HOT_KEYS)])
+        salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = frame.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        right = self.hinted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
 def attach(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has at most one row per key."""
-    return frame.join(as_lookup(lookup), list(keys), how)
+    return Lookup.of(lookup).joined_to(frame, keys, how)

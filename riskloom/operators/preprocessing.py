@@ -1,6 +1,7 @@
 """Fill values, scaling and category levels: learned from training rows, applied to any batch.
 
 Levels stay in a table and reach the rows through joins, since free text gives them no bound.
+The table is broadcast while it is small; beyond that, adaptive execution splits the common levels.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_together
 from riskloom.functions.sql import array, by_name, exprs, number, one_of
 from riskloom.operators.distribution import Distribution, central_sum, median
-from riskloom.operators.joins import as_lookup
+from riskloom.operators.joins import Lookup
 from riskloom.operators.reshape import numeric_cells, stacked, text_cells
 from riskloom.sources import files
 from riskloom.sources.tables import small_table
@@ -148,7 +149,7 @@ class Preprocessor:
         return cls(
             {name: NumericFit(**fit) for name, fit in values["numeric"].items()},
             {name: TextFit(**fit) for name, fit in values["textual"].items()},
-            as_lookup(spark.read.parquet(f"{folder}/levels")),
+            Lookup.of(spark.read.parquet(f"{folder}/levels")).hinted,
         )
 
 
@@ -202,7 +203,7 @@ def _fit_levels(tally: DataFrame, features: Sequence[str], counts: Sequence[str]
     )
     ordered, measured = materialize_measured(ordered, "count(*) AS size")
     running = Distribution(ordered, ("feature",), "text_order", tuple(seen), measured["size"]).cumulative()
-    numbered = as_lookup(running.select("feature", "level", *counts, *(f"{name}_upto" for name in seen)))
+    numbered = Lookup.of(running.select("feature", "level", *counts, *(f"{name}_upto" for name in seen))).hinted
     summaries = (
         f"struct(sum(IF(level IS NULL, {c}, 0)), min(IF({c}_seen = 1, struct(-{c}, level), NULL)).level, "
         f"sum({c}_seen)) AS {c}"

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.errors import ArtifactError
 from riskloom.operators.drift import Bucketing, NumericReference, ReferenceProfile
+from riskloom.operators.joins import Lookup
 from riskloom.settings import Monitoring, from_mapping
 from riskloom.sources import files
 
@@ -58,4 +59,4 @@ def load_profile(spark: SparkSession, folder: str, identity: dict) -> ReferenceP
     except (KeyError, TypeError) as error:
         raise ArtifactError(f"malformed reference profile in {folder}: {error!r}") from error
     shares = spark.read.json(f"{folder}/shares", SHARES_SCHEMA, mode="FAILFAST")
-    return ReferenceProfile.from_shares(rows, bucketing, shares, settings)
+    return ReferenceProfile(rows, bucketing, Lookup.of(shares), settings)

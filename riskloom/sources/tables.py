@@ -146,4 +146,5 @@ def collect_bounded(frame: DataFrame, most: int, what: str) -> list[dict]:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few files for that, ahead of costly row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    # Counting on the JVM's side spares a large table the transfer of all its file names.
+    return frame.repartition(cores) if 0 < len(frame._jdf.inputFiles()) < cores else frame

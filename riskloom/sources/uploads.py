@@ -5,16 +5,15 @@ where it lies, against its file's header, so one huge upload spreads over the cl
 Quoting follows RFC 4180 with one record per line.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.columns import FORBIDDEN, PRIMARY, PRIMARY_TEXT, TARGET
 from riskloom.errors import InputError
 from riskloom.functions.sql import array, exprs, first_match, named, text
 from riskloom.functions.values import finite, non_empty, parsed_decimal
-from riskloom.operators.joins import as_lookup, attach
+from riskloom.operators.joins import Lookup, attach
 from riskloom.sources import files
 from riskloom.sources.workspace import materialize, materialize_measured
 
@@ -131,7 +130,7 @@ def parse(lines: DataFrame) -> ParsedUploads:
         [("size(duplicate_columns) > 0", "'doubled_columns'"), ("size(missing_columns) > 0", "'absent_columns'")]
     )
     places = array(f"int(array_position(names, {text(column)})) - 1" for column in READ_COLUMNS)
-    layouts = as_lookup(
+    layouts = Lookup.of(
         headers(lines)
         .withColumns(named(reason=refusal, width="size(names)", places=places))
         .drop("names", "forbidden_columns", "extra_columns")
@@ -139,9 +138,11 @@ def parse(lines: DataFrame) -> ParsedUploads:
     flaw = first_match([("fields IS NULL", "'broken_quoting'"), ("size(fields) != width", "'wrong_field_count'")])
     texts = f"transform(places, place -> {non_empty(_unquoted('get(fields, place)'))})"
     numbers = f"transform(transform(texts, cell -> {parsed_decimal('cell')}), value -> {finite('value')})"
+    accepted = layouts.rows.where("reason IS NULL").select("upload_id", "header_no", "width", "places")
     typed = (
-        lines.select("upload_id", "line_no", F.expr(_without_return("line")).alias("line"))
-        .join(layouts.where("reason IS NULL").select("upload_id", "header_no", "width", "places"), "upload_id")
+        replace(layouts, rows=accepted)
+        .joined_to(lines.select("upload_id", "line_no", "line"), ["upload_id"], "inner")
+        .withColumns(named(line=_without_return("line")))
         .where("line_no != header_no AND line != ''")
         .selectExpr("*", f"{_fields('line')} AS fields", f"{texts} AS texts", f"{numbers} AS numbers")
         .selectExpr(
@@ -158,5 +159,5 @@ def parse(lines: DataFrame) -> ParsedUploads:
         applicants=parsed.where("reason IS NULL").select("upload_id", "line_no", *READ_COLUMNS, "is_reported"),
         row_count=measured["kept"],
         malformed_lines=parsed.where("reason IS NOT NULL").select("upload_id", "line_no", "reason", "line"),
-        uploads=layouts.drop("header_no", "width", "places"),
+        uploads=layouts.rows.drop("header_no", "width", "places"),
     )

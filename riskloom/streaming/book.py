@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import OUTPUTS
+from riskloom.functions.rules import LABELLED
 from riskloom.functions.sql import exprs
 from riskloom.models.credit_model import CreditModel
-from riskloom.operators.joins import broadcast_if_small
+from riskloom.operators.joins import Lookup
 from riskloom.operators.reshape import stacked
-from riskloom.sources.workspace import materialize, materialize_measured
+from riskloom.sources.workspace import materialize
 from riskloom.streaming.arrivals import FEED_SCHEMA, OUTCOME_SCHEMA, Landing, first_deliveries, start
 from riskloom.streaming.keyed_table import KeyedTable
 
-KEY_BYTES = 24
-
 
 def _states(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/book", ["application_id"])
@@ -50,10 +49,9 @@ def start_book(
     every: str | None = None,
     on_change: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Merge each increment into the stored book.
+    """Upsert the applications that each increment touches; the cost does not depend on the book's size.
 
-    ``on_change`` receives the touched applications, with their ``message`` and ``outcome`` and the
-    ``earlier_message`` and ``earlier_outcome`` that these replace.
+    ``on_change`` also receives their new states and the number of the batch.
     """
     kept = ["message_id", "application_id", "portfolio_id", "submitted_at"]
     scored = model.score(feed.stream(spark, FEED_SCHEMA), kept)
@@ -65,24 +63,18 @@ def start_book(
             outcomes.stream(spark, OUTCOME_SCHEMA).selectExpr("application_id", outcome),
         ]
     )
+    states = events.groupBy("application_id").agg(
+        *exprs("max(message) AS message", "sum(versions) AS versions", "max(outcome) AS outcome")
+    )
 
-    def merge(increment: DataFrame, batch_no: int) -> None:
-        states = _states(spark, folder)
-        increment, measured = materialize_measured(increment, "count(*) AS size")
-        rows = [increment.selectExpr("*", "false AS is_stored")]
-        if batch_no:
-            touched = broadcast_if_small(increment.select("application_id"), KEY_BYTES * measured["size"])
-            rows.insert(0, states.after(batch_no - 1, touched).selectExpr("*", "true AS is_stored"))
-        merged = stacked(rows).groupBy("application_id").agg(
-            *exprs("max(message) AS message", "sum(versions) AS versions", "max(outcome) AS outcome"),
-            *exprs(*(f"max(IF(is_stored, {part}, NULL)) AS earlier_{part}" for part in ("message", "outcome"))),
-        )
+    def store_states(changed: DataFrame, batch_no: int) -> None:
+        # A replayed batch must still be computed, or the stream's state would miss it.
+        changed = materialize(changed)
+        _states(spark, folder).upsert(batch_no, changed)
         if on_change:
-            merged = materialize(merged)
-            on_change(merged, batch_no)
-        states.upsert(batch_no, merged.drop("earlier_message", "earlier_outcome"))
+            on_change(changed, batch_no)
 
-    return start(spark, events.writeStream.foreachBatch(merge), folder, every)
+    return start(spark, states.writeStream.outputMode("update").foreachBatch(store_states), folder, every)
 
 
 def _portfolio_sums(spark: SparkSession, folder: str) -> KeyedTable:
@@ -113,19 +105,27 @@ def start_calibration_gap(
     decimals, so taking a contribution out leaves no trace of it.
     """
 
-    def update_sums(changed: DataFrame, batch_no: int) -> None:
-        def exact_sum(value):
-            return f"CAST(sum(CAST(sign * {value} AS decimal(24, 20))) AS decimal(36, 20))"
+    def exact_sum(value):
+        return f"CAST(sum(CAST(sign * {value} AS decimal(24, 20))) AS decimal(36, 20))"
 
-        sides = "stack(2, 1, message, outcome, -1, earlier_message, earlier_outcome) AS (sign, sent, reported)"
+    def update_sums(changed: DataFrame, batch_no: int) -> None:
+        matched = changed.where("message IS NOT NULL AND outcome IS NOT NULL")
+        sides = [matched.selectExpr("*", "1 AS sign")]
+        if batch_no:
+            earlier = _states(spark, folder).after(batch_no - 1, Lookup.of(matched.select("application_id")).hinted)
+            sides.insert(0, earlier.selectExpr("*", "-1 AS sign"))
         differences = (
-            changed.selectExpr(sides)
-            .select("sign", "sent.portfolio_id", "sent.pd", "reported.loan_status")
-            .where("portfolio_id IS NOT NULL AND loan_status IN (0, 1)")
+            stacked(sides)
+            .select("sign", "message.portfolio_id", "message.pd", "outcome.loan_status")
+            .where(f"portfolio_id IS NOT NULL AND {LABELLED}")
             .groupBy("portfolio_id")
             .agg(
-                *exprs("sum(sign) AS applications", "sum(sign * loan_status) AS defaults"),
-                *exprs(f"{exact_sum('pd')} AS pd_sum", f"{exact_sum('pow(pd - loan_status, 2)')} AS squared_error_sum"),
+                *exprs(
+                    "sum(sign) AS applications",
+                    "sum(sign * loan_status) AS defaults",
+                    f"{exact_sum('pd')} AS pd_sum",
+                    f"{exact_sum('pow(pd - loan_status, 2)')} AS squared_error_sum",
+                )
             )
         )
         _portfolio_sums(spark, folder).add(batch_no, materialize(differences))

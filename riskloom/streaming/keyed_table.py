@@ -9,19 +9,17 @@ from pyspark.sql.types import StructType
 from riskloom.sources import files
 from riskloom.sources.workspace import run_stamp
 
-COMPACT_EVERY = 16
-
 
 class KeyedTable:
-    """One current row per key, kept as a snapshot and the rows that later batches changed.
+    """One current row per key, kept as the rows that each batch changed; the newest wins.
 
     A batch writes only its changed rows, to a new folder, and then a small document that lists the
     folders now in force. Until that document exists the batch has not happened. Folders that no
     recent document lists may be removed by housekeeping; this class never removes anything.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], compact_every: int = COMPACT_EVERY):
-        self.spark, self.folder, self.key, self.compact_every = spark, folder, list(key), compact_every
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], merged_at_once: int = 8):
+        self.spark, self.folder, self.key, self.merged_at_once = spark, folder, list(key), max(2, merged_at_once)
 
     def _commit_path(self, batch_no: int) -> str:
         return f"{self.folder}/commits/{batch_no:012d}.json"
@@ -57,8 +55,12 @@ class KeyedTable:
         parts = files.read_json(self.spark, self._commit_path(batch_no - 1))["parts"] if batch_no else []
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("long"))
         parts.append(self._write(rows, batch_no))
-        if len(parts) > self.compact_every:
-            parts = [self._write(self._latest(parts, rows.schema), batch_no)]
+        # Parts merge like the digits of a counter: few remain, and a row is rewritten only a few times.
+        batches = batch_no + 1
+        while batches % self.merged_at_once == 0:
+            newest = slice(-self.merged_at_once, None)
+            parts[newest] = [self._write(self._latest(parts[newest], rows.schema), batch_no)]
+            batches //= self.merged_at_once
         files.write_json(self.spark, self._commit_path(batch_no), {"parts": parts, "schema": rows.schema.jsonValue()})
 
     def add(self, batch_no: int, amounts: DataFrame) -> None:

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import distribution
 from riskloom.operators.distribution import SLICE_ROWS_SETTING, Distribution
@@ -76,14 +77,11 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark):
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if_huge):
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS load")
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     lookup = spark.range(1000).groupBy("id").count().withColumnRenamed("id", "key")
-    thresholds = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, thresholds):
-        joined = attach(rows, lookup, ["key"]).selectExpr("count(*)", "max(load)", "sum(count)")
-        assert joined.collect()[0][0] == 300_000
-    assert "skew=true" in plan_of(joined)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = attach(rows, lookup, ["key"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
+    assert sum(size for _, size, _ in tasks) == 300_000
+    assert sum(matches or 0 for _, _, matches in tasks) == rows.where("key < 1000").count()
+    assert max(size for _, size, _ in tasks) < 50_000

@@ -77,7 +77,7 @@ def test_amendments_and_corrections_replace_earlier_contributions(spark, frozen,
 
 
 def test_a_keyed_table_ignores_replays_and_keeps_its_rows_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merged_at_once=2)
     assert table.read() is None
     batches = [(0, [("a", 1), ("b", 1)]), (1, [("b", 2)]), (1, [("b", 99)]), (2, []), (3, [("a", 4), ("c", 1)])]
     for batch_no, rows in batches:
