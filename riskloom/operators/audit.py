@@ -138,7 +138,7 @@ def rule_impact(applicants: DataFrame, checked=RANGE_RULES) -> DataFrame:
 def outlier_impact(applicants: DataFrame) -> DataFrame:
     """``rule_impact`` for the range rules and for values above the exact 99th percentile."""
     tails = Distribution.of(numeric_cells(applicants, LONG_TAILED), ["feature"], "value")
-    p99 = dict(tails.summarize(quantile("value", Fraction(99, 100))).dropna().collect())
+    p99 = dict(tails.describe(quantile("value", Fraction(99, 100)), parts=100).dropna().collect())
     tail_rules = [
         ("above_p99", feature, f"{feature} > {number(p99[feature])}" if feature in p99 else "false")
         for feature in LONG_TAILED

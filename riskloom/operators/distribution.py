@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, exprs, named
-from riskloom.operators.reshape import with_position
+from riskloom.operators.joins import Lookup
+from riskloom.operators.reshape import stacked, with_position
 from riskloom.sources.workspace import materialize, materialize_measured
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 500_000
 SORT_TASK_ROWS = 20_000
 MOST_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
@@ -56,8 +57,8 @@ class Distribution:
     @cached_property
     def _slice_count(self) -> int:
         limit = int(self.counts.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        # Slices of a quarter of the limit leave room for sampling error and uneven hashing.
-        return 1 if self.size <= limit else min(ceil(4 * self.size / limit), MOST_SLICES)
+        # Slices of an eighth of the limit leave room for sampling error and uneven hashing.
+        return 1 if self.size <= limit else min(ceil(8 * self.size / limit), MOST_SLICES)
 
     @property
     def is_sliced(self) -> bool:
@@ -84,42 +85,70 @@ class Distribution:
         ``m_upto`` sums it up to and including the row's value, ``m_total`` over the whole group, and
         ``m_mean`` is the group's mean value weighted by it.
         """
-        group = f"PARTITION BY {', '.join(self.keys)}"
-        so_far = "ROWS UNBOUNDED PRECEDING"
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        weight = {m: f"IF({self.value} IS NULL, 0, {m})" for m in self.measures}
-        mass = {m: f"double({self.value}) * {m}" for m in self.measures}
-
-        def accumulated(m, order, weights, masses):
-            total = f"sum({weights}) OVER ({group} ORDER BY {order} {whole})"
-            return (
-                f"sum({weights}) OVER ({group} ORDER BY {order} {so_far}) AS {m}_upto",
-                f"{total} AS {m}_total",
-                f"try_divide(sum({masses}) OVER ({group} ORDER BY {order} {whole}), {total}) AS {m}_mean",
-            )
-
         if not self.is_sliced:
-            columns = (c for m in self.measures for c in accumulated(m, self.value, weight[m], mass[m]))
+            columns = (c for m in self.measures for c in self._totals(m, self.value, self._weight(m), self._mass(m)))
             groups = self.counts.repartition(1 + self.size // SORT_TASK_ROWS, *self.keys)
             return groups.selectExpr("*", "0 AS slice_no", *columns)
-
-        rows, cell = self.sliced, [*self.keys, "slice_no"]
-        sums = [f"sum({weight[m]}) AS {m}_slice" for m in self.measures]
-        sums += [f"sum({mass[m]}) AS {m}_mass" for m in self.measures]
-        columns = (c for m in self.measures for c in accumulated(m, "slice_no", f"{m}_slice", f"{m}_mass"))
-        slices = rows.groupBy(*cell).agg(*exprs(*sums)).selectExpr("*", *columns)
-        inside = f"({group}, slice_no ORDER BY {self.value} {so_far})"
-        running = {f"{m}_inside": f"sum({weight[m]}) OVER {inside}" for m in self.measures}
-        shifted = {f"{m}_upto": f"{m}_upto - {m}_slice + {m}_inside" for m in self.measures}
-        helpers = [f"{m}_{part}" for m in self.measures for part in ("slice", "mass", "inside")]
-        # The join reuses the window's shuffle and sort.
-        joined = rows.withColumns(named(**running)).join(slices.hint("merge"), cell, "left")
-        return joined.withColumns(named(**shifted)).drop(*helpers)
+        # The join reuses the shuffle and the sort of the window before it.
+        slices = self._slice_totals().hint("merge")
+        return self._shifted(self._running_inside(self.sliced).join(slices, [*self.keys, "slice_no"], "left"))
 
     def summarize(self, *aggregates: str) -> DataFrame:
         """One row per group, from aggregates over the columns of ``cumulative``."""
         return self.cumulative().groupBy(*self.keys).agg(*exprs(*aggregates))
 
+    def describe(self, *aggregates: str, parts: int = 2) -> DataFrame:
+        """``summarize`` for aggregates that need order only for quantiles at multiples of ``1 / parts``.
+
+        Only the slices in which those quantiles fall are shuffled and sorted.
+        """
+        if not self.is_sliced:
+            return self.summarize(*aggregates)
+        within_reach = " OR ".join(
+            f"k * ({m}_total - 1) BETWEEN ({m}_upto - {m}_slice - 1) * {parts} AND {m}_upto * {parts}"
+            for m in self.measures
+        )
+        needed = f"exists(sequence(0, {parts}), k -> {within_reach}) AS needs_order"
+        slices = Lookup.of(self._slice_totals().selectExpr("*", needed))
+        if not slices.is_small:
+            return self.summarize(*aggregates)
+        rows = slices.joined_to(self.sliced, [*self.keys, "slice_no"], "inner")
+        ordered = self._shifted(self._running_inside(rows.where("needs_order")))
+        unordered = rows.where("NOT needs_order").drop(*(f"{m}_upto" for m in self.measures))
+        return stacked([ordered, unordered]).groupBy(*self.keys).agg(*exprs(*aggregates))
+
+    def _weight(self, measure: str) -> str:
+        return f"IF({self.value} IS NULL, 0, {measure})"
+
+    def _mass(self, measure: str) -> str:
+        return f"double({self.value}) * {measure}"
+
+    def _totals(self, measure: str, order: str, weight: str, mass: str) -> tuple[str, str, str]:
+        group = f"PARTITION BY {', '.join(self.keys)} ORDER BY {order}"
+        whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        return (
+            f"sum({weight}) OVER ({group} ROWS UNBOUNDED PRECEDING) AS {measure}_upto",
+            f"sum({weight}) {whole} AS {measure}_total",
+            f"try_divide(sum({mass}) {whole}, sum({weight}) {whole}) AS {measure}_mean",
+        )
+
+    def _slice_totals(self) -> DataFrame:
+        """One row per group and slice, with ``m_slice`` and the three columns as of the slice's end."""
+        sums = [f"sum({self._weight(m)}) AS {m}_slice" for m in self.measures]
+        sums += [f"sum({self._mass(m)}) AS {m}_mass" for m in self.measures]
+        totals = (c for m in self.measures for c in self._totals(m, "slice_no", f"{m}_slice", f"{m}_mass"))
+        slices = self.sliced.groupBy(*self.keys, "slice_no").agg(*exprs(*sums))
+        return slices.selectExpr(*self.keys, "slice_no", *(f"{m}_slice" for m in self.measures), *totals)
+
+    def _running_inside(self, rows: DataFrame) -> DataFrame:
+        inside = f"PARTITION BY {', '.join(self.keys)}, slice_no ORDER BY {self.value} ROWS UNBOUNDED PRECEDING"
+        return rows.selectExpr("*", *(f"sum({self._weight(m)}) OVER ({inside}) AS {m}_inside" for m in self.measures))
+
+    def _shifted(self, rows: DataFrame) -> DataFrame:
+        shifted = {f"{m}_upto": f"{m}_upto - {m}_slice + {m}_inside" for m in self.measures}
+        helpers = (f"{m}_{part}" for m in self.measures for part in ("slice", "inside"))
+        return rows.withColumns(named(**shifted)).drop(*helpers)
+
 
 def holds_rank(rank: str, measure: str = "n") -> str:
     """Whether a cumulative row covers the sorted position ``rank``, counted from 0."""

@@ -163,7 +163,8 @@ def profile_reference(
         f"sum(n) DIV {len(features)} AS row_count",
     )
     numbers = Distribution(tally.where("value IS NOT NULL"), ("feature_no",), "value", ("n",), measured["size"])
-    summary = numbers.summarize(quantile_edges("value", settings.numeric_bins), "max(n_mean)", median("value"))
+    bins = settings.numeric_bins
+    summary = numbers.describe(quantile_edges("value", bins), "max(n_mean)", median("value"), parts=2 * bins)
     found = {feature_no: NumericReference(*described) for feature_no, *described in summary.collect()}
     references = {name: found.get(no, NumericReference([], None, None)) for no, name in enumerate(numeric)}
     bucketing = Bucketing(references, textual, text_prefix)

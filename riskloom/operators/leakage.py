@@ -27,10 +27,11 @@ def _grade_signal(labelled: DataFrame) -> DataFrame:
 def _rate_signal(labelled: DataFrame) -> DataFrame:
     rates = feature_values(labelled, ["loan_int_rate"])
     gap = f"{median('value', 'bads')} - {median('value', 'goods')}"
-    summary = rates.summarize(
+    summary = rates.describe(
         f"{quantile_edges('value', RATE_BUCKETS)} AS edges",
         f"{gap} AS signal_value",
         f"try_divide({gap}, {sample_deviation('value')}) AS standardized_signal",
+        parts=2 * RATE_BUCKETS,
     )
     bucket = F.expr("concat('q', 1 + size(filter(edges, edge -> edge < value)))").alias("bucket")
     return (

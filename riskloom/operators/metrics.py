@@ -120,7 +120,7 @@ def curve_points(scores: Distribution) -> DataFrame:
 
 def reliability_bins(scores: Distribution, bins: int = 10) -> DataFrame:
     """Predicted against observed default rates by quantile of the probability; ties stay together."""
-    edges = scores.summarize(f"{quantile_edges('pd', bins)} AS edges")
+    edges = scores.describe(f"{quantile_edges('pd', bins)} AS edges", parts=bins)
     return (
         with_position(attach(scores.counts, edges, scores.keys), "edges", "< pd", bins - 1)
         .groupBy(*scores.keys, F.expr("position + 1").alias("bin_no"))

@@ -60,7 +60,7 @@ def by_segment(applicants: DataFrame, pairings=SEGMENTS) -> DataFrame:
         for feature, column in pairings
     )
     values = Distribution.of(applicants.selectExpr(cells), ["feature", "segment_column", "segment"], "value")
-    return values.summarize(
+    return values.describe(
         "sum(n) AS row_count",
         "sum(n) - max(n_total) AS missing_count",
         "(sum(n) - max(n_total)) / sum(n) AS missing_rate",
@@ -85,7 +85,7 @@ def signal(applicants: DataFrame) -> DataFrame:
         .selectExpr("*", "getbit(gaps, bit) = 1 AS is_missing")
     )
     sums = {"n": "sum(n)", "labelled": "sum(labelled)", "bads": "sum(bads)"}
-    groups = Distribution.of(cells, ["feature", "is_missing", "compared"], "value", **sums).summarize(
+    groups = Distribution.of(cells, ["feature", "is_missing", "compared"], "value", **sums).describe(
         "sum(n) AS n", "try_divide(sum(bads), sum(labelled)) AS rate", f"{median('value')} AS middle"
     )
 

@@ -45,7 +45,7 @@ def feature_values(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEAT
 
 def profile(values: Distribution) -> DataFrame:
     """Quantiles, moments, zeros, negatives and review flags of each feature."""
-    summary = values.summarize(
+    summary = values.describe(
         "max(n_total) AS present_count",
         "sum(n) - max(n_total) AS missing_count",
         "min(value) AS min_value",
@@ -56,6 +56,7 @@ def profile(values: Distribution) -> DataFrame:
         f"{skewness('value')} AS skewness",
         "sum(IF(value = 0, n, 0)) AS zero_count",
         "sum(IF(value < 0, n, 0)) AS negative_count",
+        parts=100,
     )
     skew_class = graded("abs(skewness)", SKEW_CLASSES, "roughly_symmetric")
     return summary.selectExpr(
@@ -105,11 +106,12 @@ def equal_width_bins(ranged: DataFrame, keys: Sequence[str], bins: int) -> DataF
 
 def histograms(values: Distribution, bins: int = 40) -> DataFrame:
     """Equal-width bins per feature; a strongly skewed one is clipped at its 99th percentile."""
-    ranges = values.summarize(
+    ranges = values.describe(
         "min(value) AS low",
         "max(value) AS top",
         f"{quantile('value', Fraction(99, 100))} AS p99",
         f"{skewness('value')} AS skew",
+        parts=100,
     ).selectExpr(
         "feature",
         "low",
@@ -139,12 +141,12 @@ def by_target(values: Distribution) -> DataFrame:
         for status, measure in enumerate(("goods", "bads"))
     )
     occurring = f"present_count + missing_count > 0 AND {one_of('feature', MAIN_FEATURES)}"
-    return values.summarize(as_rows(classes)).where(occurring)
+    return values.describe(as_rows(classes), parts=4).where(occurring)
 
 
 def median_gap_ranking(values: Distribution) -> DataFrame:
     """Main features ranked by the gap between the classes' medians, in standard deviations."""
-    summary = values.summarize(
+    summary = values.describe(
         f"{median('value', 'bads')} AS default_median",
         f"{median('value', 'goods')} AS non_default_median",
         "max(bads_mean) - max(goods_mean) AS mean_diff",

@@ -3,13 +3,11 @@
 They live in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -26,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="riskloom-")
-    if not in_use or posixpath.normpath(unquote(urlparse(folder).path)) not in unquote(in_use):
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder
 

@@ -61,18 +61,24 @@ def frozen(spark, small_dir):
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Take the paths meant for large data: sliced sorts and shuffle joins."""
-    limits = {SLICE_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+def as_if_large(spark):
+    """Cut even small groups into slices."""
+    with session_settings(spark, {SLICE_ROWS_SETTING: "20"}):
         yield
 
 
-@pytest.fixture(params=["small", "huge"])
-def either_scale(request):
-    """Run a test on the paths for small data and again on those for large data."""
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
+@pytest.fixture
+def as_if_huge(spark, as_if_large):
+    """Also treat every lookup as too large to broadcast."""
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["small", "large", "huge"])
+def any_scale(request):
+    """Run a test on each of the paths that the size of the data chooses between."""
+    if request.param != "small":
+        request.getfixturevalue(f"as_if_{request.param}")
 
 
 @pytest.fixture(scope="session")

@@ -30,12 +30,13 @@ def values_of(spark, groups):
     return Distribution.of(small_table(spark, rows, "name string, value double"), ["name"], "value")
 
 
-def test_quantiles_and_moments_equal_numpy(spark, either_scale):
+def test_quantiles_and_moments_equal_numpy(spark, any_scale):
     shares = [Fraction(percent, 100) for percent in (0, 1, 30, 50, 99, 100)]
-    summary = values_of(spark, GROUPS | {"empty": []}).summarize(
+    summary = values_of(spark, GROUPS | {"empty": []}).describe(
         f"{distribution.quantiles('value', shares)} AS quantiles",
         f"{distribution.sample_deviation('value')} AS deviation",
         f"{distribution.skewness('value')} AS skewness",
+        parts=100,
     )
     found = by_key(summary, "name")
     for name, values in GROUPS.items():
@@ -52,6 +53,12 @@ def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
     assert edges.first()[1] == [step * 1.1 for step in range(9, 90, 9)]
 
 
+def test_medians_of_many_groups_are_found_wherever_the_slices_end(spark, any_scale):
+    groups = {str(size): RANDOM.integers(0, 3 * size, size).astype(float) for size in range(1, 80)}
+    found = dict(values_of(spark, groups).describe(distribution.median("value")).collect())
+    assert found == {name: np.median(values) for name, values in groups.items()}
+
+
 def test_slices_stay_small_for_a_hot_group_a_hot_value_and_a_tight_cluster(spark):
     values = np.concatenate([np.full(30_000, 0.5), 0.2 + RANDOM.random(30_000) * 1e-9, RANDOM.random(30_000)])
     frame = spark.createDataFrame(pa.table({"value": values})).selectExpr("'hot' AS name", "value")

@@ -26,7 +26,7 @@ MODELS = {
 }
 
 
-def test_metrics_equal_their_definitions_and_ignore_invalid_rows(spark, either_scale):
+def test_metrics_equal_their_definitions_and_ignore_invalid_rows(spark, any_scale):
     invalid = [NAN, None, INF, -0.1, 0.5, 1.5], [1, 0, 1, 0, None, 2]
     scores = scores_of(spark, **MODELS).union(scores_of(spark, **dict.fromkeys([*MODELS, "unusable"], invalid)))
     found = by_key(metrics.evaluate(scores, MODEL), "model_key")
@@ -68,7 +68,7 @@ def test_estimates_hold_for_ties_clusters_and_rare_defaults(spark):
             assert estimated[key][name] == pytest.approx(row[name], abs=0.002)
 
 
-def test_isotonic_fit_equals_the_max_min_formula(spark, either_scale):
+def test_isotonic_fit_equals_the_max_min_formula(spark, any_scale):
     fitted = calibration.fit_isotonic(metrics.score_distribution(scores_of(spark, **MODELS), MODEL)).toPandas()
     for key, (pds, labels) in MODELS.items():
         points = np.unique(pds)
@@ -92,7 +92,7 @@ def test_isotonic_report_keeps_order_and_defaults(spark, data_dir):
         assert (curve.calibrated_pd * curve.row_count).sum() == pytest.approx(curve.default_count.sum())
 
 
-def test_platt_report_is_the_penalised_optimum(spark, data_dir, either_scale):
+def test_platt_report_is_the_penalised_optimum(spark, data_dir, any_scale):
     scores = pd.read_parquet(f"{data_dir}/backtest_scores.parquet").query("0 <= pd <= 1 and loan_status in (0, 1)")
     found = evaluation.platt_calibration(spark, data_dir).toPandas().set_index("score_id").calibrated_pd
     assert sorted(found.index) == sorted(scores.score_id)

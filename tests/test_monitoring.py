@@ -70,7 +70,7 @@ def test_a_shift_raises_alerts_with_the_worst_first(feed, frozen, stored, tmp_pa
     assert report.feature_drift[0].current_missing_rate == 1
 
 
-def test_unseen_missing_and_reserved_text(spark, either_scale):
+def test_unseen_missing_and_reserved_text(spark, any_scale):
     reference = history_of(spark, *({"loan_intent": text, "other_debt": None} for text in "aab"))
     batch = history_of(spark, *({"loan_intent": text} for text in ("a", "A", "__OTHER__", "", "__MISSING__")))
     features = ["loan_intent", "other_debt", "person_age"]

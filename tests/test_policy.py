@@ -65,7 +65,7 @@ def test_tied_quintiles_are_nudged_apart(spark):
     assert cutoffs.first().cutoffs == [nextafter(0, 1, steps=steps) for steps in range(4)]
 
 
-def test_a_score_that_rises_with_risk_is_noticed(spark, either_scale):
+def test_a_score_that_rises_with_risk_is_noticed(spark, any_scale):
     scores = scores_of(spark, **{f"model_{no}": ([no / 50, 0.9], [0, 1]) for no in range(20)})
     checked = decisions.score_mapping(scores, MODEL, Policy(scale=ScoreScale(factor=-72)))
     assert column(checked, "is_monotonic", "model_key") == [False] * 20

@@ -100,7 +100,7 @@ def test_split_guards(spark):
         splitting.check_split(repeated, splitting.assign(repeated))
 
 
-def test_each_preprocessor_learns_from_its_own_rows(spark, either_scale):
+def test_each_preprocessor_learns_from_its_own_rows(spark, any_scale):
     cases = zip((None, 120_000.0, 80_000.0, 65_000.0, 1.0), ("b", "a", None, "B", "z"))
     rows = engineered(spark, *({"person_income": income, "loan_intent": intent} for income, intent in cases))
     early, late = fit_preprocessors(rows, features.MODEL_FEATURES, ["row_id <= 4", "row_id > 4"])

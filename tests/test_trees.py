@@ -107,7 +107,7 @@ def test_global_attribution_is_the_mean_absolute_value(applicants):
     assert {row.input_name: row.mean_abs_contribution for row in ranked} == pytest.approx(expected)
 
 
-def test_the_middle_message_of_each_decision_is_explained(frozen, feed, either_scale):
+def test_the_middle_message_of_each_decision_is_explained(frozen, feed, any_scale):
     found = explanations.typical_explanations(feed, frozen, ["portfolio_id"], "message_id")
     found = by_key(found, "portfolio_id", "decision")
     values = by_key(frozen.base.with_contributions(engineer(feed.distinct(), ["message_id"])), "message_id")

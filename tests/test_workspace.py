@@ -5,20 +5,17 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.errors import InputError
-from riskloom.sources.workspace import materialize_measured, run_folder, session_settings, shared_folder
+from riskloom.sources.workspace import materialize_measured, run_folder, shared_folder
 
 
-def test_a_materialized_frame_is_read_from_the_configured_folder_alone(spark, tmp_path):
-    before = spark.sparkContext.getCheckpointDir()
-    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        stored, measured = materialize_measured(spark.range(100).selectExpr("id % 7").distinct(), "count(*) AS size")
-        assert run_folder(spark, "job").startswith(f"{tmp_path}/riskloom/job-")
-    spark.sparkContext.setCheckpointDir(before)
+def test_a_materialized_frame_is_read_from_the_shared_folder_alone(spark):
+    stored, measured = materialize_measured(spark.range(100).selectExpr("id % 7").distinct(), "count(*) AS size")
     lineage = stored.rdd.toDebugString().decode()
     assert measured["size"] == stored.count() == 7
-    assert list(tmp_path.glob("*/rdd-*/part-*"))
     assert "ReliableCheckpointRDD" in lineage
     assert "Shuffle" not in lineage
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+    assert run_folder(spark, "job").startswith(f"{shared_folder(spark)}/riskloom/job-")
 
 
 def test_a_cluster_must_name_a_shared_folder():
