@@ -36,6 +36,7 @@ OPTION_HELP = {
     "settings": "TOML or JSON file that overrides the default settings",
     "every": "keep running at this interval, such as '5 minutes', instead of stopping when caught up",
     "fail_on_warning": "exit with 2 on a warning or a watchlist entry",
+    "development_only": "use just the rows of the history that the saved model was trained on",
     "strict": "refuse what would otherwise only be reported",
     "name": "name of the report; see the command list-reports",
     "data": "folder of the standard tables",
@@ -158,10 +159,12 @@ def explain(spark, source, model, output):
 
 
 @command
-def build_reference(spark, source, model, output, settings=None):
+def build_reference(spark, source, model, output, settings=None, development_only=False):
     """Store the profile of a reference population."""
-    chosen = _settings(spark, Monitoring, settings)
-    monitoring.run_reference_build(read_dataset(spark, source), CreditModel.open(spark, model), output, chosen)
+    chosen, population = _settings(spark, Monitoring, settings), read_dataset(spark, source)
+    if development_only:
+        population = training.development_rows(with_row_ids(population), model)
+    monitoring.run_reference_build(population, CreditModel.open(spark, model), output, chosen)
 
 
 @command

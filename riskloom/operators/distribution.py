@@ -20,6 +20,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import InputError
 from riskloom.functions.sql import array, exprs, named
 from riskloom.operators.joins import Lookup
 from riskloom.operators.reshape import stacked, with_position
@@ -51,7 +52,9 @@ class Distribution:
         """Tally a frame in one pass. Measures are additive aggregates, by default the count ``n``."""
         measures = measures or {"n": "count(*)"}
         tally = frame.groupBy(*keys, value).agg(*exprs(*(f"{v} AS {k}" for k, v in measures.items())))
-        counts, measured = materialize_measured(tally, "count(*) AS size")
+        counts, measured = materialize_measured(tally, "count(*) AS size", f"count({', '.join(keys)}) AS keyed")
+        if measured["keyed"] < measured["size"]:
+            raise InputError(f"every row needs a value in {', '.join(keys)}")
         return cls(counts, tuple(keys), value, tuple(measures), measured["size"])
 
     @cached_property

@@ -56,7 +56,8 @@ class Lookup:
         If a shuffle is needed, the frame's most frequent keys are salted: their lookup rows are copied
         to every salt, and each task sends its share of their rows to a salt of its own.
         """
-        if self.is_small:
+        # Keys of different types hash differently, so the two sides would not agree on what is hot.
+        if self.is_small or any(frame.schema[key].dataType != self.rows.schema[key].dataType for key in keys):
             return frame.join(self.hinted, list(keys), how)
         key_hash = F.xxhash64(*keys)
         drawn = frame.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=1)

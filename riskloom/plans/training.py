@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import OUTPUTS, TARGET, refuse_forbidden, require_columns
 from riskloom.concurrency import run_together
-from riskloom.errors import CheckFailed
+from riskloom.errors import ArtifactError, CheckFailed
 from riskloom.functions.credit import with_policy_outputs
 from riskloom.functions.rules import LABELLED, fails
 from riskloom.models.calibrators import fit_calibrator, require_method
 from riskloom.models.credit_model import CreditModel
 from riskloom.models.experiment import Candidate, Experiment, Fit
 from riskloom.models.families import learner_for
-from riskloom.operators import decisions, metrics, portfolios
+from riskloom.operators import decisions, metrics, portfolios, splitting
 from riskloom.operators.features import MODEL_FEATURES
 from riskloom.operators.validation import validate
 from riskloom.plans.scoring import run_scoring
-from riskloom.settings import Policy, Training
+from riskloom.settings import Policy, Split, Training, from_mapping
 from riskloom.sources import files
 from riskloom.sources.tables import read_feed, read_history, store
 from riskloom.sources.workspace import materialize, run_folder, run_stamp
@@ -104,6 +104,14 @@ def _measure(scored: DataFrame, policy: Policy) -> dict:
     }
 
 
+def development_rows(applicants: DataFrame, folder: str) -> DataFrame:
+    """The rows of a history that the model saved in ``folder`` was trained on, by repeating its split."""
+    metadata = files.read_json(applicants.sparkSession, f"{folder}/metadata.json")
+    if "settings" not in metadata:
+        raise ArtifactError(f"the model in {folder} does not record its split")
+    return splitting.assign(applicants, from_mapping(Split, metadata["settings"]["split"])).where(DEVELOPMENT)
+
+
 def train_champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled applicant as scored by a newly trained and frozen champion."""
     return run_training(read_history(spark, data_dir), run_folder(spark, "model")).scored

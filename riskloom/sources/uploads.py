@@ -51,7 +51,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         raise InputError(f"input not found: {folder}")
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").selectExpr(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,CSV,csv.gz,csv.bz2}").selectExpr(
             "_metadata.file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS read_order",

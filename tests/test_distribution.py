@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.errors import InputError
 from riskloom.operators import distribution
 from riskloom.operators.distribution import SLICE_ROWS_SETTING, Distribution
 from riskloom.operators.joins import BROADCAST_BYTES_SETTING, attach
@@ -59,6 +60,11 @@ def test_medians_of_many_groups_are_found_wherever_the_slices_end(spark, any_sca
     assert found == {name: np.median(values) for name, values in groups.items()}
 
 
+def test_rows_without_a_group_are_refused_rather_than_lost(spark):
+    with pytest.raises(InputError, match="needs a value in name"):
+        values_of(spark, {None: [1.0]})
+
+
 def test_slices_stay_small_for_a_hot_group_a_hot_value_and_a_tight_cluster(spark):
     values = np.concatenate([np.full(30_000, 0.5), 0.2 + RANDOM.random(30_000) * 1e-9, RANDOM.random(30_000)])
     frame = spark.createDataFrame(pa.table({"value": values})).selectExpr("'hot' AS name", "value")
@@ -92,3 +98,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_
     assert sum(size for _, size, _ in tasks) == 300_000
     assert sum(matches or 0 for _, _, matches in tasks) == rows.where("key < 1000").count()
     assert max(size for _, size, _ in tasks) < 50_000
+
+
+def test_keys_of_different_types_still_match(spark, as_if_huge):
+    rows, lookup = spark.range(5000).selectExpr("int(id % 2) AS key"), spark.range(2).toDF("key")
+    assert attach(rows, lookup, ["key"], "inner").count() == 5000

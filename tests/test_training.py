@@ -15,7 +15,7 @@ from riskloom.models.families import Boosted, NativeCategory, TrainingSet
 from riskloom.operators.features import engineer
 from riskloom.plans.preparation import learn_preprocessing
 from riskloom.plans.research import logistic_coefficients
-from riskloom.plans.training import run_training
+from riskloom.plans.training import development_rows, run_training, score_with_saved_model
 from riskloom.settings import Training
 from tests.support import brute_force_metrics, column, logistic_optimum
 
@@ -56,6 +56,22 @@ def test_a_loaded_model_scores_as_before_saving(spark, labelled, trained):
         assert column(rescored, output) == column(result.scored, output)
 
 
+def test_the_development_rows_can_be_found_again(history, trained):
+    result, folder = trained
+    expected = column(result.scored.where("split_name = 'development'"), "row_id")
+    assert column(development_rows(history, str(folder)), "row_id") == expected
+
+
+def test_a_handed_over_model_ranks_the_outcomes_of_the_feed(spark, data_dir):
+    scored = score_with_saved_model(spark, data_dir, QUICK).toPandas()
+    messages = pd.read_parquet(f"{data_dir}/application_feed.parquet").drop_duplicates("message_id")
+    reports = pd.read_parquet(f"{data_dir}/loan_outcomes.parquet").sort_values(["reported_at", "outcome_id"])
+    latest = reports.drop_duplicates("application_id", keep="last").query("loan_status in (0, 1)")
+    matched = scored.merge(messages).merge(latest)
+    assert sorted(scored.message_id) == sorted(messages.message_id)
+    assert brute_force_metrics(matched.pd, matched.loan_status)["roc_auc"] >= 0.8
+
+
 def test_a_linear_champion_is_saved_loaded_and_explained(spark, labelled, tmp_path):
     settings = Training("logistic", calibration_method="platt", calibrate_out_of_fold=True)
     result = run_training(labelled, str(tmp_path), settings)
