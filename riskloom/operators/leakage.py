@@ -43,7 +43,10 @@ def _rate_signal(labelled: DataFrame) -> DataFrame:
 
 
 def leakage_signals(applicants: DataFrame) -> DataFrame:
-    """Default rates by grade and by interest-rate quintile, with each feature's one-row signal."""
+    """Default rates by grade and by interest-rate quintile, with a signal for each of the two.
+
+    Each signal is a single row, so it can be broadcast to its feature's buckets.
+    """
     labelled = applicants.where(LABELLED)
     signals = run_together(labelled.sparkSession, [lambda: _grade_signal(labelled), lambda: _rate_signal(labelled)])
     return stacked(signals).selectExpr(

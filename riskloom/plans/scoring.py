@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import OUTPUTS, PRIMARY, refuse_forbidden, require_columns
@@ -45,10 +45,9 @@ def run_scoring(applications: DataFrame, model: CreditModel, folder: str, allow_
     rows = applications.count()
     if not rows:
         raise InputError("there are no applications to score")
-    counts = Observation()
     scored = model.score(applications).withColumns({name: F.lit(model.identity[name]) for name in STAMPS})
-    stored = store(scored.observe(counts, *exprs(*_SCORE_COUNTS)), f"{folder}/scored")
-    _require_one_pd_each(rows, counts.get)
+    stored = store(scored, f"{folder}/scored")
+    _require_one_pd_each(rows, stored.selectExpr(*_SCORE_COUNTS).first().asDict())
     summary = {**model.identity, "rows": rows, "ignored_columns": extras}
     files.write_json(applications.sparkSession, f"{folder}/summary.json", summary)
     return stored
@@ -88,7 +87,8 @@ def run_request_scoring(logged: DataFrame, model: CreditModel, folder: str) -> D
     scored, counts = materialize_measured(
         model.score(applicants, ["request_id", "applicant_no", "loan_status"]), *_SCORE_COUNTS
     )
-    _require_one_pd_each(counts["scored"], counts)
+    accepted = parsed.where("status = 'accepted'").selectExpr("coalesce(sum(applicant_count), 0)").first()[0]
+    _require_one_pd_each(accepted, counts)
     # The request schema bounds the length of these lists.
     predictions = f"sort_array(collect_list(struct(applicant_no, {', '.join(OUTPUTS)}))) AS predictions"
     responses = scored.groupBy("request_id").agg(*exprs("count(*) AS count", predictions))

@@ -3,13 +3,14 @@
 They live in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import exprs
@@ -46,10 +47,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
-    """Materialize a frame and take some aggregates of it in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *exprs(*measures)))
-    return stored, observation.get
+    """Materialize a frame and take some numeric aggregates of it in the same pass."""
+    observed = frame.observe("measures", *exprs(*measures))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, forever if a busy application drops it.
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
 
 
 @contextmanager

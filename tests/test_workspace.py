@@ -18,6 +18,11 @@ def test_a_materialized_frame_is_read_from_the_shared_folder_alone(spark):
     assert run_folder(spark, "job").startswith(f"{shared_folder(spark)}/riskloom/job-")
 
 
+def test_an_empty_frame_is_measured_too(spark):
+    _, measured = materialize_measured(spark.range(5).where("false"), "count(*) AS size", "max(id) AS top")
+    assert measured == {"size": 0, "top": None}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
