@@ -1,13 +1,24 @@
 """The corpus operators applied to a folder of the standard tables, with their production parameters."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import boilerplate, mixing, packing
+from riskloom.functions.sql import text
+from riskloom.llm import boilerplate, mixing, packing, personal_candidates, quality, secret_scan, top_k
+from riskloom.llm.near_duplicates import Similarity, find_near_duplicates
+from riskloom.llm.ordinal import OrdinalModel
+from riskloom.llm.personal_data import find_personal_data, fit_detector
+from riskloom.llm.personal_examples import made_up_examples
+from riskloom.llm.spans import listed
+from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.vocabularies import tokenizer_path
 from riskloom.sources.tables import read_table
 
-PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER, PACKING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+TOKEN_LIMIT = 2048
+JUNK, TOXIC, CLEAN = range(3)
 # Weights at the start, middle and end of training. They average 5, 2 and 1: one fades, one peaks, one grows.
 CURRICULUM = ((7, 5, 3), (1.5, 2.5, 1.5), (0.25, 0.75, 2.25))
 MIX_BUDGET = mixing.Budget(share=1.5, max_epochs=2)
@@ -18,6 +29,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
+    """The classifier for the grades that the labels imply: junk, readable but toxic, and clean."""
+    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN CASE toxic WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END END"
+    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", f"{grade} AS grade")
+    return quality.fit_quality(read_documents(spark, data_dir), ratings, top_grade=CLEAN)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds the token limit."""
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
+    return counted.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources share."""
     cleaned = boilerplate.remove_boilerplate(read_documents(spark, data_dir))
@@ -30,6 +54,35 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all embeddings for each one whose id is divisible by 100."""
+    vectors = top_k.quantized(read_table(spark, data_dir, "embeddings"))
+    return top_k.search(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of being clean, and whether that keeps it."""
+    graded = quality.grade_documents(read_documents(spark, data_dir), quality_model(spark, data_dir))
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    scanned = secret_scan.scan_secrets(read_documents(spark, data_dir))
+    return span_report(scanned, [rule.kind for rule in secret_scan.BASE_RULES])
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 85% similarity of three-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. The tables mark no spans, so made-up examples train the model."""
+    found = find_personal_data(read_documents(spark, data_dir), fit_detector(made_up_examples(spark)))
+    return span_report(found, [kind for kind, *_ in personal_candidates.BASE_RULES])
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and where training uses each document."""
     docs = read_documents(spark, data_dir)
@@ -44,3 +97,10 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "get(positions, 0) AS first_position",
         "get(positions, 1) AS second_position",
     )
+
+
+def span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
+    """Per document: the base spans' number by kind and their digest, and all spans as text."""
+    base = "filter(spans, span -> span.is_base)"
+    counts = (f"bigint(size(filter({base}, span -> span.kind = {text(kind)}))) AS n_{kind}" for kind in base_kinds)
+    return found.selectExpr("doc_id", *counts, f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans")
