@@ -1,6 +1,6 @@
 """Small documents and folder listings on any file system that Spark can reach.
 
-Nothing is ever replaced or removed: writing to a path that is taken is an error.
+Nothing is ever replaced: writing to a path that is taken is an error.
 """
 
 import json
@@ -16,6 +16,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class OwnFolder:
+    """A new folder with a name that no other run uses. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with whatever this run wrote into it."""
+        self._system.delete(self._location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import exprs
+from riskloom.sources.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/riskloom/{label}-{run_stamp()}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder, removed again at the end of the block."""
+    folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/riskloom", label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that several later steps read."""
     shared_folder(frame.sparkSession)
