@@ -21,19 +21,25 @@ from riskloom.llm.rows import WHOLE_TEXT, set_aside, taken_back, texts_of
 from riskloom.sources import files
 
 SLICE_BYTES = 2 * 2**20
+# A word's first letters carry what was learned about it over to its other forms.
+STEM_LETTERS = 4
 # Style has few features, each seen in many documents. Larger values mean less penalty than for single words.
 STYLE_SCALE = 100
 STUTTER, REPETITION, FIRST_SHAPE = range(3)
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """Which words each text has, the share of each word shape in it, and how much of it repeats itself."""
+    """Which words and stems each text has, the share of each word shape, and how much of it repeats itself."""
     words, occurrences, rows = words_of(texts)
     bare = pc.ascii_trim(words, punctuation)
-    hashes = hashes_of(pc.utf8_lower(bare))[occurrences]
+    lowered = pc.utf8_lower(bare)
+    hashes = hashes_of(lowered)[occurrences]
+    stems = pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS).dictionary_encode()
+    stem_hashes = ~hashes_of(stems.dictionary)[stems.indices.to_numpy()[occurrences]]
     per_word = STYLE_SCALE / np.bincount(rows, minlength=len(texts)).clip(1)
 
     word_rows, word_features, _ = _counted(rows, hashes)
+    stem_rows, stem_features, stem_counts = _counted(rows, stem_hashes)
     shape_rows, shapes, shape_counts = _counted(rows, FIRST_SHAPE + _shapes(words, bare)[occurrences])
     stutter_rows, stutters = np.unique_counts(rows[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])])
     whole = rows[2:] == rows[:-2]
@@ -42,6 +48,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     repeat_rows, repeats = np.unique_counts(triple_rows.repeat(triple_counts - 1))
     parts = (
         (word_rows, word_features, np.ones(len(word_rows))),
+        (stem_rows, stem_features, np.minimum(stem_counts, 2)),
         (shape_rows, shapes, shape_counts * per_word[shape_rows]),
         (stutter_rows, np.full(len(stutters), STUTTER, np.uint32), stutters * per_word[stutter_rows]),
         (repeat_rows, np.full(len(repeats), REPETITION, np.uint32), repeats * per_word[repeat_rows]),
@@ -66,7 +73,7 @@ def _shapes(words: pa.Array, bare: pa.Array) -> np.ndarray:
 
 
 def fit_quality(
-    docs: DataFrame, ratings: DataFrame, top_grade: int, most_rated: int = 6000, sparsity: float = 0.5, seed: int = 42
+    docs: DataFrame, ratings: DataFrame, top_grade: int, most_rated: int = 6000, sparsity: float = 0.1, seed: int = 42
 ) -> OrdinalModel:
     """Fit on at most ``most_rated`` documents, drawn by a seeded hash from ``ratings`` (``doc_id``, ``grade``).
 
