@@ -6,7 +6,7 @@ bytes of the lower-cased text, so one index serves patterns that ignore case and
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import product
 from re import _parser as syntax
 
@@ -55,7 +55,7 @@ def _one_of(strings: set[str]) -> Query:
 def _sequence(items: Iterable) -> tuple[set[str] | None, Query]:
     """The strings that parsed items can match in a row, if they are few, and the query that they imply."""
     run, required, is_whole = {""}, [], True
-    for item in items:
+    for item in _unrolled(items):
         strings, query = _item(*item)
         if strings is None:
             required += [_one_of(run), query]
@@ -68,6 +68,17 @@ def _sequence(items: Iterable) -> tuple[set[str] | None, Query]:
     return run if is_whole else None, _joined("&", [*required, _one_of(run)])
 
 
+def _unrolled(items: Iterable) -> Iterator[tuple]:
+    """The items with each mandatory repeat spelt out as how it must begin, an unknown stretch, and how it must end."""
+    for kind, argument in items:
+        if kind not in REPEATS or not argument[0]:
+            yield kind, argument
+            continue
+        least, most, body = argument
+        copies = list(_unrolled(body)) * min(least, 3)
+        yield from copies if least == most <= 3 else [*copies, (syntax.ANY, None), *copies]
+
+
 def _item(kind, argument) -> tuple[set[str] | None, Query]:
     if kind is syntax.LITERAL or kind is syntax.RANGE:
         low, high = argument if kind is syntax.RANGE else (argument, argument)
@@ -84,13 +95,8 @@ def _item(kind, argument) -> tuple[set[str] | None, Query]:
     elif kind is syntax.BRANCH:
         strings, queries = zip(*map(_sequence, argument[1]))
         return None if None in strings else set().union(*strings), _joined("|", queries)
-    elif kind in REPEATS:
-        least, most, body = argument
-        strings, query = _sequence(list(body) * max(1, min(least, 3)))
-        if least:
-            return strings if least == most <= 3 else None, query
-        if most == 1 and strings:
-            return strings | {""}, ANYTHING
+    elif kind in REPEATS and argument[1] == 1 and (strings := _sequence(argument[2])[0]):
+        return strings | {""}, ANYTHING
     return None, ANYTHING
 
 
