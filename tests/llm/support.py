@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, addresses and credentials in this folder are made up."""
 
 import random
+import re
 
 DOCUMENTS = "doc_id long, text string, source string"
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "ze", "bé", "ñu", "ost"]
@@ -40,3 +41,16 @@ def assert_runs_no_python(frame):
     """The plan holds DataFrame operations only."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("EvalPython", "InPandas", "InArrow", "Cartesian", "NestedLoop"))
+
+
+def spans_of(row, only_base=False):
+    """A row's spans as (kind, start, stop)."""
+    return [(span.kind, span.start, span.stop) for span in row.spans if span.is_base or not only_base]
+
+
+def brute_force_spans(text, rules):
+    """The matches of (kind, pattern, test) rules that pass their test, by start and then in the rules' order."""
+    found = [
+        (kind, *match.span()) for kind, pattern, test in rules for match in re.finditer(pattern, text or "") if test(match)
+    ]
+    return sorted(found, key=lambda span: span[1])

@@ -6,7 +6,7 @@ from tests.llm.support import assert_runs_no_python, by_id, docs_of, rows_of, wi
 from tests.support import assert_same_rows, run_sql
 
 
-def test_spread_counts_sites_and_not_occurrences(spark, any_scale):
+def test_spread_counts_sites_and_not_occurrences(spark, either_join):
     rows = [(n, f"menu\nown {n}\n\n  footer\r\nmenu", site) for n, site in enumerate(["a", "b", None])]
     rows += [(10 + n, "slogan\nfooter", "ab"[n % 2]) for n in range(20)]
     cleaned = boilerplate.remove_boilerplate(rows_of(spark, rows), min_sites=3)
