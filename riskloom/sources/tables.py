@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from riskloom.columns import NUMERIC_FEATURES, TARGET
 from riskloom.concurrency import run_together
 from riskloom.errors import ArtifactError, InputError
+from riskloom.functions.csv_lines import fields_of
+from riskloom.functions.sql import exprs, first_match
 from riskloom.functions.values import parsed_decimal
+from riskloom.operators.joins import attach
 from riskloom.sources import files
 from riskloom.sources.workspace import materialize
 
@@ -67,14 +70,16 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Unreadable numbers become null. Doubled names are kept, for validation to report."""
+    """Broken records are refused and unreadable numbers become null. Doubled names are kept, to be reported."""
     header = spark.read.csv(path, escape='"').first()
     if header is None:
         raise InputError(f"no header line in {path}")
     names = [name or "" for name in header]
     # Spark renames doubled columns, after which no file would match its own header.
     renamed = len({name.lower() for name in names if name}) < len(names)
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=renamed)
+    # Only a file without quoted line breaks can be read in blocks.
+    has_line_breaks = _check_records(spark.read.text(path), len(names))
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=renamed, multiLine=has_line_breaks)
 
     def typed(name, cell):
         if name in NUMERIC_FEATURES or name == "pd":
@@ -87,6 +92,56 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.toDF(*cells).selectExpr(*map(typed, names, cells)).toDF(*names)
 
 
+def _check_records(text_files: DataFrame, width: int) -> bool:
+    """Refuse CSV records with broken quoting or another number of fields; tell whether any spans several lines."""
+    if text_files.where(f"value != '' AND array_size({fields_of('value')}) IS DISTINCT FROM {width}").isEmpty():
+        return False
+    # A line with an odd number of quotes opens or closes a quoted line break. Supplying the quotes that lie
+    # on other lines lets each line be checked by itself, and a record's commas be added up. Such a file is
+    # either refused or read by a single task, so one window per file costs nothing more.
+    in_file = "OVER (PARTITION BY path ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    lines = (
+        numbered_lines(text_files)
+        .where("line != ''")
+        .selectExpr("*", """regexp_count(line, '"') AS quotes""")
+        .selectExpr("*", f"int(sum(quotes) {in_file} % 2) AS ends_inside")
+        .selectExpr("*", "(ends_inside + quotes) % 2 AS starts_inside")
+        .selectExpr("*", f"max(IF(starts_inside = 0, line_no, NULL)) {in_file} AS record")
+        .selectExpr("*", """concat(repeat('"', starts_inside), line, repeat('"', ends_inside)) AS closed""")
+        .selectExpr("path", "record", "ends_inside", f"array_size({fields_of('closed')}) - 1 AS commas")
+    )
+    flaws = [
+        ("count(commas) < count(*) OR min(ends_inside) = 1", "'broken quoting'"),
+        (f"sum(commas) + 1 != {width}", f"concat(sum(commas) + 1, ' fields instead of {width}')"),
+    ]
+    records = lines.groupBy("path", "record").agg(*exprs(f"{first_match(flaws)} AS flaw"))
+    if broken := records.where("flaw IS NOT NULL").orderBy("path", "record").first():
+        raise InputError(f"line {broken.record} of {broken.path} has {broken.flaw}")
+    return True
+
+
+def numbered_lines(text_files: DataFrame) -> DataFrame:
+    """Text files as ``path``, ``line_no`` from 1 and ``line``.
+
+    Large files are read in blocks. Lines are numbered from each block's size, not by sorting a file.
+    """
+    lines = materialize(
+        text_files.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS read_order",
+            "value AS line",
+        )
+    )
+    before = "sum(size) OVER (PARTITION BY path ORDER BY block) - size"
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(*exprs("count(*) AS size", "min(read_order) AS first_read"))
+        .selectExpr("path", "block", f"{before} - first_read + 1 AS shift")
+    )
+    return attach(lines, blocks, ["path", "block"]).selectExpr("path", "read_order + shift AS line_no", "line")
+
+
 def with_row_ids(frame: DataFrame) -> DataFrame:
     """Give a source without ``row_id`` one, stored so that a recomputation cannot renumber it."""
     if "row_id" in frame.columns:

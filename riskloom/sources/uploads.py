@@ -11,62 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import FORBIDDEN, PRIMARY, PRIMARY_TEXT, TARGET
 from riskloom.errors import InputError
+from riskloom.functions.csv_lines import fields_of, unquoted, without_return
 from riskloom.functions.sql import array, exprs, first_match, named, text
 from riskloom.functions.values import finite, non_empty, parsed_decimal
 from riskloom.operators.joins import Lookup, attach
 from riskloom.sources import files
-from riskloom.sources.workspace import materialize, materialize_measured
+from riskloom.sources.tables import numbered_lines, small_table
+from riskloom.sources.workspace import materialize_measured
 
 READ_COLUMNS = (*PRIMARY, TARGET)
+SUFFIXES = (".csv", ".CSV", ".csv.gz", ".csv.bz2")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Possessive quantifiers keep matching linear and free of recursion on lines of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-
-def _without_return(line: str) -> str:
-    return f"IF(endswith({line}, char(13)), left({line}, length({line}) - 1), {line})"
-
-
-def _fields(line: str) -> str:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
-    return first_match(
-        [
-            (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
-            (f"{line} RLIKE {text(_RECORD)}", f"regexp_extract_all(concat({line}, ','), {text(f'({_FIELD}),')})"),
-        ]
-    )
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder as lines; ``upload_id`` is a hash of ``file_name``.
+    """The CSV files of a folder as lines, an empty file as one empty line.
 
-    Large files are read in blocks. Lines are numbered from each block's size, not by sorting a file.
+    ``upload_id`` is a hash of ``file_name`` and of the content. So a file that is delivered again is the same
+    upload, and another file under a name used before is a new one.
     """
     if not files.exists(spark, folder):
         raise InputError(f"input not found: {folder}")
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,CSV,csv.gz,csv.bz2}").selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS read_order",
-            "value AS line",
-        )
-    )
-    before = "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size"
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(*exprs("count(*) AS size", "min(read_order) AS first_read"))
-        .selectExpr("file_name", "block", f"{before} - first_read + 1 AS shift")
-    )
-    return attach(lines, blocks, ["file_name", "block"]).selectExpr(
-        "shiftrightunsigned(xxhash64(file_name), 1) AS upload_id", "read_order + shift AS line_no", "line", "file_name"
-    )
+    read = numbered_lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{{{','.join(SUFFIXES)}}}"))
+    lines = read.selectExpr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name", "*")
+    listed = [(name,) for name in files.list_names(spark, folder) if name.endswith(SUFFIXES)]
+    empty = small_table(spark, listed, "file_name string").join(lines.select("file_name").distinct(), "file_name", "anti")
+    lines = lines.unionByName(empty.selectExpr("file_name", "file_name AS path", "1L AS line_no", "'' AS line"))
+    upload_id = "shiftrightunsigned(xxhash64(max(file_name), bit_xor(xxhash64(line_no, line))), 1) AS upload_id"
+    uploads = lines.groupBy("path").agg(*exprs(upload_id))
+    return attach(lines, uploads, ["path"]).select("upload_id", "line_no", "line", "file_name")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -74,7 +47,7 @@ def headers(lines: DataFrame) -> DataFrame:
     primary, forbidden = array(map(text, PRIMARY)), array(map(text, FORBIDDEN))
     file_key = [column for column in ("upload_id", "file_name") if column in lines.columns]
     return (
-        lines.withColumns(named(line=_without_return("line")))
+        lines.withColumns(named(line=without_return("line")))
         .groupBy(*file_key)
         .agg(*exprs("min(line_no) AS header_no", "min_by(line, line_no) AS top", "count_if(line != '') AS filled"))
         .selectExpr(
@@ -82,8 +55,8 @@ def headers(lines: DataFrame) -> DataFrame:
             "header_no",
             "filled - int(top != '') AS data_lines",
             f"IF(startswith(top, {text(BYTE_ORDER_MARK)}), substr(top, 2), top) AS header",
-            f"IF(header = '', NULL, {_fields('header')}) AS fields",
-            f"coalesce(transform(fields, field -> {_unquoted('field')}), array()) AS names",
+            f"IF(header = '', NULL, {fields_of('header')}) AS fields",
+            f"coalesce(transform(fields, field -> {unquoted('field')}), array()) AS names",
             "sort_array(names) AS sorted",
             "array_distinct(filter(sorted, (name, i) -> name = get(sorted, i + 1))) AS duplicate_columns",
             f"sort_array(array_except({primary}, names)) AS missing_columns",
@@ -127,7 +100,11 @@ class ParsedUploads:
 def parse(lines: DataFrame) -> ParsedUploads:
     """Parse all lines once. Unreadable numbers and empty fields become null; empty lines are skipped."""
     refusal = first_match(
-        [("size(duplicate_columns) > 0", "'doubled_columns'"), ("size(missing_columns) > 0", "'absent_columns'")]
+        [
+            ("size(names) + data_lines = 0", "'empty_file'"),
+            ("size(duplicate_columns) > 0", "'doubled_columns'"),
+            ("size(missing_columns) > 0", "'absent_columns'"),
+        ]
     )
     places = array(f"int(array_position(names, {text(column)})) - 1" for column in READ_COLUMNS)
     layouts = Lookup.of(
@@ -136,15 +113,15 @@ def parse(lines: DataFrame) -> ParsedUploads:
         .drop("names", "forbidden_columns", "extra_columns")
     )
     flaw = first_match([("fields IS NULL", "'broken_quoting'"), ("size(fields) != width", "'wrong_field_count'")])
-    texts = f"transform(places, place -> {non_empty(_unquoted('get(fields, place)'))})"
+    texts = f"transform(places, place -> {non_empty(unquoted('get(fields, place)'))})"
     numbers = f"transform(transform(texts, cell -> {parsed_decimal('cell')}), value -> {finite('value')})"
     accepted = layouts.rows.where("reason IS NULL").select("upload_id", "header_no", "width", "places")
     typed = (
         replace(layouts, rows=accepted)
         .joined_to(lines.select("upload_id", "line_no", "line"), ["upload_id"], "inner")
-        .withColumns(named(line=_without_return("line")))
+        .withColumns(named(line=without_return("line")))
         .where("line_no != header_no AND line != ''")
-        .selectExpr("*", f"{_fields('line')} AS fields", f"{texts} AS texts", f"{numbers} AS numbers")
+        .selectExpr("*", f"{fields_of('line')} AS fields", f"{texts} AS texts", f"{numbers} AS numbers")
         .selectExpr(
             "upload_id",
             "line_no",

@@ -11,7 +11,7 @@ from riskloom.models.calibrators import IsotonicCurve
 from riskloom.models.credit_model import CreditModel
 from riskloom.plans import scoring
 from riskloom.sources import requests, uploads
-from riskloom.sources.tables import small_table
+from riskloom.sources.tables import read_dataset, small_table
 from riskloom.sources.workspace import session_settings
 from tests.support import APPLICATION, NAN, by_key, column, history_of, json_lines, plan_of
 
@@ -127,6 +127,41 @@ def test_a_folder_is_read_by_each_files_header_and_a_rerun_adds_nothing(spark, t
     assert spark.read.parquet(f"{tmp_path}/out/malformed_lines").count() == 2
 
 
+def test_another_file_under_a_used_name_is_a_new_upload_and_an_empty_one_is_refused(spark, tmp_path):
+    for inbox, amounts in (("monday", range(3)), ("friday", range(10, 15)), ("again", range(10, 15))):
+        (tmp_path / inbox).mkdir()
+        (tmp_path / inbox / "empty.csv").touch()
+        lines = [HEADER, *(csv_line(loan_amnt=amount) for amount in amounts)]
+        (tmp_path / inbox / "my book+1.csv").write_text("\n".join(lines))
+        table = scoring.run_upload_ingest(uploads.read_folder(spark, str(tmp_path / inbox)), f"{tmp_path}/out")
+    assert column(table, "loan_amnt", "loan_amnt") == [0, 1, 2, 10, 11, 12, 13, 14]
+    refused = spark.read.parquet(f"{tmp_path}/out/refused_uploads").select("file_name", "reason")
+    assert refused.collect() == [("empty.csv", "empty_file")]
+
+
+@pytest.mark.parametrize(
+    ("line", "flaw"),
+    [
+        ("garbage", "1 fields instead of 18"),
+        (csv_line(person_income="61,500"), "19 fields instead of 18"),
+        (csv_line(loan_intent='"two\nlines",more'), "19 fields instead of 18"),
+        (csv_line(past_delinquencies='"open'), "broken quoting"),
+        (csv_line(loan_intent='"a"b'), "broken quoting"),
+    ],
+)
+def test_a_csv_table_with_a_broken_record_is_refused(spark, tmp_path, line, flaw):
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, csv_line(), line, csv_line()]))
+    with pytest.raises(InputError, match=f"line 3 of .*feed.csv has {flaw}"):
+        read_dataset(spark, f"{tmp_path}/feed.csv")
+
+
+def test_a_quoted_line_break_stays_inside_its_record(spark, frozen, tmp_path):
+    lines = [HEADER, csv_line(loan_intent='"roof,\n\n""urgent""\nrepair"'), "", csv_line()]
+    (tmp_path / "feed.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    scored = scoring.run_scoring(read_dataset(spark, f"{tmp_path}/feed.csv"), frozen, f"{tmp_path}/out")
+    assert column(scored, "loan_intent", "loan_intent") == ["EDUCATION", 'roof,\n\n"urgent"\nrepair']
+
+
 def test_scored_csv_keeps_the_values_whatever_the_layout(spark, frozen, tmp_path):
     names, intent = ("loan_status", *PRIMARY[::-1]), '" a, ""b"" "'
     plain, turned = csv_line(loan_intent=intent), csv_line(names, loan_intent=intent, loan_status=1)
