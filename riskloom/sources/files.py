@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def first_file_name(spark: SparkSession, path: str) -> str | None:
     """The name of some data file at or below a path, found without listing them all."""
     system, location = _locate(spark, path)

@@ -57,10 +57,11 @@ def start_daily_quality(spark: SparkSession, feed: Landing, folder: str, every:
         .agg(*exprs("count(*) AS messages", *(f"count_if({name}) AS {name}" for name in COUNTERS)))
         .selectExpr("*", f"IF({' + '.join(VIOLATIONS)} > 0, 'warning', 'passed') AS status")
     )
+    stored = daily_quality_table(spark, folder)
 
     def store_days(changed: DataFrame, batch_no: int) -> None:
         # A replayed batch must still be computed, or the stream's state would miss it.
-        daily_quality_table(changed.sparkSession, folder).upsert(batch_no, materialize(changed).coalesce(1))
+        stored.upsert(batch_no, materialize(changed).coalesce(1))
 
     return start(spark, days.writeStream.outputMode("update").foreachBatch(store_days), folder, every)
 
@@ -79,13 +80,14 @@ def start_monthly_drift(
         "message_id", "trunc(date(submitted_at), 'month') AS month_start", *PRIMARY
     )
     scored = model.score(first_deliveries(messages), [*month, *PRIMARY])
+    counts = KeyedTable(spark, f"{folder}/bucket_counts", [*month, "feature", "bucket"])
+    stored = monthly_drift_table(spark, folder)
 
     def store_months(batch: DataFrame, batch_no: int) -> None:
         added = materialize(drift.count_batch(batch, profile, month))
-        counts = KeyedTable(spark, f"{folder}/bucket_counts", [*month, "feature", "bucket"])
         counts.add(batch_no, added)
         touched = counts.after(batch_no).join(added.select(*month).distinct(), month, "left_semi")
         restated = drift.stability(touched, profile, month).select(*month, "feature", "current_rows", "psi", "status")
-        monthly_drift_table(spark, folder).upsert(batch_no, restated)
+        stored.upsert(batch_no, restated)
 
     return start(spark, scored.writeStream.foreachBatch(store_months), folder, every)

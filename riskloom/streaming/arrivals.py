@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import pairwise
 from math import ceil
 
@@ -21,6 +22,7 @@ FEED_SCHEMA = (
 )
 OUTCOME_SCHEMA = "outcome_id bigint, application_id bigint, reported_at timestamp_ntz, loan_status int"
 
+MOST_BATCH_BYTES = 64 * 2**30
 STATE_PARTITIONS_SETTING = "spark.riskloom.statePartitions"
 # Seen ids are kept for good, so they belong on disk and not on the heap.
 STATE_SETTINGS = {
@@ -34,24 +36,38 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder into which Parquet files arrive, and how many of them one micro-batch may take."""
+    """A folder into which Parquet files arrive, and how many bytes of them one micro-batch may take."""
 
     folder: str
-    files_per_batch: int = 1000
+    bytes_per_batch: int = MOST_BATCH_BYTES
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of all files, oldest file first."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
 
 
-def replay(table: DataFrame, arrival_time: str, folder: str, increments: int = 3) -> Landing:
-    """Copy a stored table, unchanged, into a landing folder in equal periods of arrival time."""
-    arrived = F.col(arrival_time).cast("timestamp").cast("long")
-    first, last = (moment or 0 for moment in table.select(F.min(arrived), F.max(arrived)).first())
-    borders = [first + (last + 1 - first) * step // increments for step in range(increments + 1)]
-    for start, end in pairwise(borders):
-        table.where((arrived >= start) & (arrived < end)).write.mode("append").parquet(folder)
-    return Landing(folder, ceil(len(files.list_names(table.sparkSession, folder)) / increments))
+def periods(table: DataFrame, arrival_time: str, count: int) -> list[DataFrame]:
+    """The table cut into equal periods. The filters reach the scan, which skips the other periods' row groups."""
+    arrived = F.col(arrival_time)
+    first, last = table.select(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return [table]
+    borders = [first + (last + timedelta.resolution - first) * step // count for step in range(count + 1)]
+    moments = [F.expr(f"TIMESTAMP_NTZ '{border.isoformat()}'") for border in borders]
+    return [table.where((arrived >= start) & (arrived < end)) for start, end in pairwise(moments)]
+
+
+def replay(spark: SparkSession, path: str, schema: str, arrival_time: str, folder: str, increments: int = 3) -> Landing:
+    """A stored table as a landing folder that gives several batches, none above ``MOST_BATCH_BYTES``.
+
+    A table of enough files is streamed where it lies. Any other is first copied to ``folder``, unchanged and
+    in order of arrival.
+    """
+    if len(files.list_names(spark, path)) < increments:
+        for period in periods(spark.read.schema(schema).parquet(path), arrival_time, increments):
+            period.write.mode("append").parquet(folder)
+        path = folder
+    return Landing(path, min(ceil(files.size_of(spark, path) / increments), MOST_BATCH_BYTES))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ from riskloom.models.credit_model import CreditModel
 from riskloom.plans.monitoring import stored_reference
 from riskloom.sources.tables import table_path
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming import applications, book
+from riskloom.streaming import applications, book, gaps
 from riskloom.streaming.arrivals import FEED_SCHEMA, OUTCOME_SCHEMA, Landing, replay
 
 
 def _replayed_feed(spark: SparkSession, data_dir: str, folder: str) -> Landing:
-    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "application_feed"))
-    return replay(feed, "received_at", f"{folder}/landing/feed")
+    table = table_path(data_dir, "application_feed")
+    return replay(spark, table, FEED_SCHEMA, "received_at", f"{folder}/landing/feed")
 
 
 def _replayed_outcomes(spark: SparkSession, data_dir: str, folder: str) -> Landing:
-    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(table_path(data_dir, "loan_outcomes"))
-    return replay(outcomes, "reported_at", f"{folder}/landing/outcomes")
+    table = table_path(data_dir, "loan_outcomes")
+    return replay(spark, table, OUTCOME_SCHEMA, "reported_at", f"{folder}/landing/outcomes")
 
 
 def _book_inputs(spark: SparkSession, data_dir: str, folder: str) -> list:
@@ -64,5 +64,5 @@ def upsert_application_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_calibration_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's predicted and observed default rates."""
     folder = run_folder(spark, "stream-calibration")
-    book.start_calibration_gap(spark, *_book_inputs(spark, data_dir, folder), folder).awaitTermination()
-    return book.read_calibration_gaps(spark, folder)
+    gaps.start_calibration_gap(spark, *_book_inputs(spark, data_dir, folder), folder).awaitTermination()
+    return gaps.read_calibration_gaps(spark, folder)

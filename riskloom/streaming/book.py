@@ -5,16 +5,12 @@ states is a maximum and a sum, so the order of arrival does not matter, either s
 an application with very many rows is reduced before it is shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import OUTPUTS
-from riskloom.functions.rules import LABELLED
 from riskloom.functions.sql import exprs
 from riskloom.models.credit_model import CreditModel
-from riskloom.operators.joins import Lookup
 from riskloom.operators.reshape import stacked
 from riskloom.sources.workspace import materialize
 from riskloom.streaming.arrivals import FEED_SCHEMA, OUTCOME_SCHEMA, Landing, first_deliveries, start
@@ -41,18 +37,9 @@ def read_book(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def start_book(
-    spark: SparkSession,
-    feed: Landing,
-    outcomes: Landing,
-    model: CreditModel,
-    folder: str,
-    every: str | None = None,
-    on_change: Callable[[DataFrame, int], None] | None = None,
+    spark: SparkSession, feed: Landing, outcomes: Landing, model: CreditModel, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the applications that each increment touches; the cost does not depend on the book's size.
-
-    ``on_change`` also receives their new states and the number of the batch.
-    """
+    """Upsert the applications that each increment touches; the cost does not depend on the book's size."""
     kept = ["message_id", "application_id", "portfolio_id", "submitted_at"]
     scored = model.score(feed.stream(spark, FEED_SCHEMA), kept)
     message = f"struct(submitted_at, message_id, portfolio_id, {', '.join(OUTPUTS)}) AS message"
@@ -66,68 +53,10 @@ def start_book(
     states = events.groupBy("application_id").agg(
         *exprs("max(message) AS message", "sum(versions) AS versions", "max(outcome) AS outcome")
     )
+    stored = _states(spark, folder)
 
     def store_states(changed: DataFrame, batch_no: int) -> None:
         # A replayed batch must still be computed, or the stream's state would miss it.
-        changed = materialize(changed)
-        _states(spark, folder).upsert(batch_no, changed)
-        if on_change:
-            on_change(changed, batch_no)
+        stored.upsert(batch_no, materialize(changed))
 
     return start(spark, states.writeStream.outputMode("update").foreachBatch(store_states), folder, every)
-
-
-def _portfolio_sums(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/portfolio_sums", ["portfolio_id"])
-
-
-def read_calibration_gaps(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Predicted against observed default rates of the portfolios with labelled applications."""
-    sums = _portfolio_sums(spark, folder).read()
-    if sums is None:
-        return None
-    return sums.where("applications > 0").selectExpr(
-        "portfolio_id",
-        "applications AS labeled_applications",
-        "double(pd_sum) / applications AS mean_pd",
-        "defaults / applications AS observed_default_rate",
-        "mean_pd - observed_default_rate AS calibration_gap",
-        "double(squared_error_sum) / applications AS brier",
-    )
-
-
-def start_calibration_gap(
-    spark: SparkSession, feed: Landing, outcomes: Landing, model: CreditModel, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the book, and with it each portfolio's sums over its labelled applications.
-
-    A changed application takes its earlier contribution out and puts the new one in. The sums are
-    decimals, so taking a contribution out leaves no trace of it.
-    """
-
-    def exact_sum(value):
-        return f"CAST(sum(CAST(sign * {value} AS decimal(24, 20))) AS decimal(36, 20))"
-
-    def update_sums(changed: DataFrame, batch_no: int) -> None:
-        matched = changed.where("message IS NOT NULL AND outcome IS NOT NULL")
-        sides = [matched.selectExpr("*", "1 AS sign")]
-        if batch_no:
-            earlier = _states(spark, folder).after(batch_no - 1, Lookup.of(matched.select("application_id")).hinted)
-            sides.insert(0, earlier.selectExpr("*", "-1 AS sign"))
-        differences = (
-            stacked(sides)
-            .select("sign", "message.portfolio_id", "message.pd", "outcome.loan_status")
-            .where(f"portfolio_id IS NOT NULL AND {LABELLED}")
-            .groupBy("portfolio_id")
-            .agg(
-                *exprs(
-                    "sum(sign) AS applications",
-                    "sum(sign * loan_status) AS defaults",
-                    f"{exact_sum('pd')} AS pd_sum",
-                    f"{exact_sum('pow(pd - loan_status, 2)')} AS squared_error_sum",
-                )
-            )
-        )
-        _portfolio_sums(spark, folder).add(batch_no, materialize(differences))
-
-    return start_book(spark, feed, outcomes, model, folder, every, update_sums)

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources import files
-from riskloom.sources.workspace import run_stamp
 
 
 class KeyedTable:
     """One current row per key, kept as the rows that each batch changed; the newest wins.
 
     A batch writes only its changed rows, to a new folder, and then a small document that lists the
-    folders now in force. Until that document exists the batch has not happened. Folders that no
-    recent document lists may be removed by housekeeping; this class never removes anything.
+    folders now in force. Until that document exists the batch has not happened. Once a merged
+    folder has been out of force for ``merged_at_once`` batches, which gives readers time to finish, it is
+    removed by the object that wrote it. The few folders in force when a process ends are never removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], merged_at_once: int = 8):
         self.spark, self.folder, self.key, self.merged_at_once = spark, folder, list(key), max(2, merged_at_once)
+        self._last_needed: dict[files.OwnFolder, int] = {}
 
     def _commit_path(self, batch_no: int) -> str:
         return f"{self.folder}/commits/{batch_no:012d}.json"
@@ -62,6 +63,12 @@ class KeyedTable:
             parts[newest] = [self._write(self._latest(parts[newest], rows.schema), batch_no)]
             batches //= self.merged_at_once
         files.write_json(self.spark, self._commit_path(batch_no), {"parts": parts, "schema": rows.schema.jsonValue()})
+        for part, last_needed in list(self._last_needed.items()):
+            if f"data/{part.name}" in parts:
+                self._last_needed[part] = batch_no
+            elif batch_no - last_needed > self.merged_at_once:
+                part.remove()
+                del self._last_needed[part]
 
     def add(self, batch_no: int, amounts: DataFrame) -> None:
         """Add to the stored amounts, which are all columns but the key. ``amounts`` is read twice."""
@@ -73,6 +80,7 @@ class KeyedTable:
         self.upsert(batch_no, amounts.groupBy(*self.key).agg(*sums))
 
     def _write(self, rows: DataFrame, batch_no: int) -> str:
-        part = f"data/{batch_no:012d}-{run_stamp()}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+        part = files.OwnFolder(self.spark, f"{self.folder}/data", f"{batch_no:012d}")
+        rows.write.parquet(part.path)
+        self._last_needed[part] = batch_no
+        return f"data/{part.name}"

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 from riskloom.plans.monitoring import stored_reference
 from riskloom.sources.tables import small_table
 from riskloom.sql_definitions import definition_of
-from riskloom.streaming import applications, backfills, book
-from riskloom.streaming.arrivals import Landing
+from riskloom.streaming import applications, backfills, book, gaps
+from riskloom.streaming.arrivals import FEED_SCHEMA, Landing, periods, replay
 from riskloom.streaming.keyed_table import KeyedTable
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def run_with_mishaps(start, data_dir, scratch):
@@ -69,11 +69,34 @@ def test_past_months_are_restated(spark, rough_dir, tmp_path):
 
 def test_amendments_and_corrections_replace_earlier_contributions(spark, frozen, rough_dir, tmp_path):
     def start(feed, outcomes, folder):
-        return book.start_calibration_gap(spark, feed, outcomes, frozen, folder)
+        return gaps.start_calibration_gap(spark, feed, outcomes, frozen, folder)
+
+    folder = run_with_mishaps(start, rough_dir, tmp_path)
+    assert_equals_definition(gaps.read_calibration_gaps(spark, folder), backfills.stream_calibration_gap, rough_dir)
+
+
+def test_the_book_holds_the_latest_message_and_outcome(spark, frozen, rough_dir, tmp_path):
+    def start(feed, outcomes, folder):
+        return book.start_book(spark, feed, outcomes, frozen, folder)
 
     folder = run_with_mishaps(start, rough_dir, tmp_path)
     assert_equals_definition(book.read_book(spark, folder), backfills.upsert_application_book, rough_dir)
-    assert_equals_definition(book.read_calibration_gaps(spark, folder), backfills.stream_calibration_gap, rough_dir)
+
+
+def test_periods_are_filtered_in_the_scan_and_lose_no_row(feed):
+    parts = periods(feed, "received_at", 3)
+    assert "GreaterThanOrEqual(received_at" in plan_of(parts[1])
+    assert sum(part.count() for part in parts) == feed.count()
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, feed, tmp_path):
+    feed.repartition(6).write.parquet(f"{tmp_path}/feed")
+    landing = replay(spark, f"{tmp_path}/feed", FEED_SCHEMA, "received_at", f"{tmp_path}/copy")
+    query = applications.start_daily_quality(spark, landing, f"{tmp_path}/out")
+    query.awaitTermination()
+    batches = [progress.numInputRows for progress in query.recentProgress]
+    assert not (tmp_path / "copy").exists()
+    assert sum(batches) == feed.count() > 2 * max(batches)
 
 
 def test_a_keyed_table_ignores_replays_and_keeps_its_rows_through_compaction(spark, tmp_path):
@@ -83,4 +106,16 @@ def test_a_keyed_table_ignores_replays_and_keeps_its_rows_through_compaction(spa
     for batch_no, rows in batches:
         table.add(batch_no, small_table(spark, rows, "key string, amount bigint"))
     assert dict(table.read().collect()) == {"a": 5, "b": 3, "c": 1}
-    assert dict(table.after(0).collect()) == {"a": 1, "b": 1}
+    assert dict(table.after(1).collect()) == {"a": 1, "b": 3}
+
+
+def test_a_keyed_table_removes_its_own_superseded_parts_and_no_others(spark, tmp_path):
+    one = small_table(spark, [("a", 1)], "key string, amount bigint")
+    KeyedTable(spark, str(tmp_path), ["key"], merged_at_once=2).add(0, one)
+    [inherited] = (tmp_path / "data").iterdir()
+    table = KeyedTable(spark, str(tmp_path), ["key"], merged_at_once=2)
+    for batch_no in range(1, 11):
+        table.add(batch_no, one)
+    # Of 19 parts, three are in force, two went out of force a batch ago, and one is from an earlier process.
+    assert len(list((tmp_path / "data").iterdir())) == 6 and inherited.exists()
+    assert table.read().collect() == [("a", 11)] and table.after(0).collect() == [("a", 1)]
