@@ -24,7 +24,7 @@ from riskloom.settings import Monitoring, Policy, Study, Training, from_mapping
 from riskloom.sources import files, uploads
 from riskloom.sources.profiles import describe_profile
 from riskloom.sources.tables import format_of, read_dataset, store, with_row_ids
-from riskloom.streaming import applications, book
+from riskloom.streaming import applications, book, gaps
 from riskloom.streaming.arrivals import Landing
 
 OPTION_HELP = {
@@ -155,7 +155,14 @@ def stress(spark, source, model, output):
 @command
 def explain(spark, source, model, output):
     """Rank a model's inputs by their mean absolute contribution."""
-    store(explanations.global_attribution(read_dataset(spark, source), CreditModel.open(spark, model).base), output)
+    loaded = CreditModel.open(spark, model)
+    store(explanations.global_attribution(read_dataset(spark, source), loaded.base, loaded.cleaning), output)
+
+
+@command
+def describe_model(spark, model):
+    """Print a model's versions, calibration, inputs, score range, policy and locked-test quality."""
+    print(json.dumps(CreditModel.open(spark, model).describe(), indent=2))
 
 
 @command
@@ -213,9 +220,16 @@ def stream_drift(spark, source, model, profile, output, every=None):
 
 @command
 def stream_book(spark, source, outcomes, model, output, every=None):
-    """Keep the application book and each portfolio's calibration gap."""
+    """Keep one current scored row per application, with its latest outcome."""
+    loaded = CreditModel.open(spark, model)
+    book.start_book(spark, Landing(source), Landing(outcomes), loaded, output, every).awaitTermination()
+
+
+@command
+def stream_calibration(spark, source, outcomes, model, output, every=None):
+    """Keep each portfolio's predicted and observed default rates."""
     loaded = CreditModel.open(spark, model)
-    book.start_calibration_gap(spark, Landing(source), Landing(outcomes), loaded, output, every).awaitTermination()
+    gaps.start_calibration_gap(spark, Landing(source), Landing(outcomes), loaded, output, every).awaitTermination()
 
 
 @command

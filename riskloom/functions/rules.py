@@ -3,9 +3,7 @@
 Each rule expects missing values as null and is then null or false: what is missing breaks no rule.
 """
 
-MIN_AGE = 20
-MAX_AGE = 100
-MIN_WORKING_AGE = 14
+from riskloom.settings import Cleaning
 
 # The share of missing values that the source is known to deliver.
 EXPECTED_MISSING_RATES = {"person_emp_length": 0.0275, "loan_int_rate": 0.0956}
@@ -13,9 +11,25 @@ EXPECTED_MISSING_RATES = {"person_emp_length": 0.0275, "loan_int_rate": 0.0956}
 LABELLED = "loan_status IN (0, 1)"
 VALID_PD = "pd BETWEEN 0D AND 1D"
 
-WORKING_YEARS = f"(person_age - {MIN_WORKING_AGE})"
-IMPOSSIBLE_AGE = f"(person_age < {MIN_AGE} OR person_age > {MAX_AGE})"
-IMPOSSIBLE_EMPLOYMENT = f"(person_emp_length < 0 OR person_emp_length > {WORKING_YEARS})"
+
+def impossible_age(limits: Cleaning) -> str:
+    """An age outside the limits."""
+    return f"(person_age < {limits.min_age} OR person_age > {limits.max_age})"
+
+
+def working_years(limits: Cleaning) -> str:
+    """The years for which someone can have been employed."""
+    return f"(person_age - {limits.min_working_age})"
+
+
+def impossible_employment(limits: Cleaning) -> str:
+    """An employment length that is negative or began too early in life."""
+    return f"(person_emp_length < 0 OR person_emp_length > {working_years(limits)})"
+
+
+WORKING_YEARS = working_years(Cleaning())
+IMPOSSIBLE_AGE = impossible_age(Cleaning())
+IMPOSSIBLE_EMPLOYMENT = impossible_employment(Cleaning())
 # Audits blame the employment length only where the age itself can be trusted.
 EMPLOYMENT_AT_ODDS_WITH_AGE = f"(NOT {IMPOSSIBLE_AGE} AND {IMPOSSIBLE_EMPLOYMENT})"
 IMPOSSIBLE_UTILIZATION = "(credit_utilization_ratio < 0 OR credit_utilization_ratio > 1)"

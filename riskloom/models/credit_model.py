@@ -1,6 +1,7 @@
 """A model ready for service: base model, calibration and policy, with their stored artefacts."""
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -16,8 +17,8 @@ from riskloom.functions.sql import quoted
 from riskloom.models.calibrators import CALIBRATORS, Calibrator, IsotonicCurve
 from riskloom.models.linear import LinearModel
 from riskloom.models.trees import TreeEnsemble
-from riskloom.operators.features import MODEL_FEATURES, engineer
-from riskloom.settings import Policy, from_mapping
+from riskloom.operators.features import engineer, model_features
+from riskloom.settings import Cleaning, Policy, from_mapping
 from riskloom.sources import files
 
 BASE_MODELS = {kind.kind: kind for kind in (TreeEnsemble, LinearModel)}
@@ -26,6 +27,10 @@ DOCUMENTS = ("calibrated_model", "feature_schema", "policy", "metadata")
 FROZEN_BASELINE = {"roc_auc": 0.8969, "pr_auc": 0.8062, "ks": 0.6427, "brier": 0.0836}
 
 
+def _digest(content: str) -> str:
+    return hashlib.sha256(content.encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class CreditModel:
     """Turns the 18 primary values of an application into a probability, score, grade and decision."""
@@ -35,20 +40,43 @@ class CreditModel:
     policy: Policy
     version: str
     baseline: dict[str, float] = field(default_factory=dict)
+    cleaning: Cleaning = Cleaning()
 
     def __post_init__(self):
         columns.refuse_forbidden(self.base.features)
 
+    @property
+    def feature_schema(self) -> dict:
+        """The columns that the model takes, how they are cleaned, and the features that they become."""
+        return {
+            "primary": columns.PRIMARY,
+            "numeric": [name for name in model_features(self.cleaning) if name not in columns.PRIMARY_TEXT],
+            "categorical": columns.PRIMARY_TEXT,
+            "forbidden": columns.FORBIDDEN,
+            "cleaning": asdict(self.cleaning),
+        }
+
     @property
     def identity(self) -> dict[str, str]:
-        """What scored rows, profiles and reports are stamped with."""
+        """What scored rows, profiles and reports are stamped with. Retraining keeps the schema's version."""
         return {
             "model_version": self.version,
-            "schema_version": self.version,
+            "schema_version": _digest(json.dumps(self.feature_schema)),
             "policy_status": self.policy.status,
             "calibration_method": self.calibrator.method,
         }
 
+    def describe(self) -> dict:
+        """The model's versions, kind, inputs, score range, policy and locked-test quality as plain values."""
+        return {
+            **self.identity,
+            "base_model": self.base.kind,
+            "feature_schema": self.feature_schema,
+            "score_range": [self.policy.scale.minimum, self.policy.scale.maximum],
+            "policy": asdict(self.policy),
+            "locked_test_metrics": self.baseline,
+        }
+
     def score(self, applications: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The columns in ``keep`` (by default all), uncleaned, with the four outputs.
 
@@ -61,7 +89,7 @@ class CreditModel:
         aliases = {f"kept_{position}": quoted(name) for position, name in enumerate(keep)}
         inputs = applications.selectExpr(*(f"{v} AS {k}" for k, v in aliases.items()), *columns.PRIMARY)
         return (
-            self.base.with_raw_pd(engineer(inputs, list(aliases)))
+            self.base.with_raw_pd(engineer(inputs, list(aliases), self.cleaning))
             .select(*aliases, self.calibrator.applied_to("raw_pd").alias("pd"))
             .selectExpr(
                 *(f"{k} AS {v}" for k, v in aliases.items()),
@@ -80,20 +108,14 @@ class CreditModel:
             raise ArtifactError(f"absent model tables: {', '.join(absent)}")
         loads = [lambda: TreeEnsemble.load(spark, trees), lambda: IsotonicCurve.from_table(spark.read.parquet(curve))]
         base, calibrator = run_together(spark, loads)
-        digest = hashlib.sha256(repr((base.trees, calibrator)).encode()).hexdigest()
-        return cls(base, calibrator, Policy(), f"frozen-{digest[:12]}", FROZEN_BASELINE)
+        return cls(base, calibrator, Policy(), f"frozen-{_digest(repr((base.trees, calibrator)))}", FROZEN_BASELINE)
 
     def save(self, spark: SparkSession, folder: str, details: dict | None = None) -> None:
         """Write all artefacts. The metadata, with any ``details``, goes last and completes them."""
         self.base.save(spark, f"{folder}/base_model")
         documents = {
             "calibrated_model": {"base_model": self.base.kind, "calibrator": asdict(self.calibrator)},
-            "feature_schema": {
-                "primary": columns.PRIMARY,
-                "numeric": [name for name in MODEL_FEATURES if name not in columns.PRIMARY_TEXT],
-                "categorical": columns.PRIMARY_TEXT,
-                "forbidden": columns.FORBIDDEN,
-            },
+            "feature_schema": {"schema_version": self.identity["schema_version"], **self.feature_schema},
             "policy": {"policy": asdict(self.policy)},
             "metadata": {"created_at_utc": datetime.now(UTC).isoformat(), "baseline": self.baseline, **(details or {})},
         }
@@ -114,13 +136,17 @@ class CreditModel:
                     raise ArtifactError(f"the artefacts disagree on {stamp}")
             if tuple(found["feature_schema"]["primary"]) != columns.PRIMARY:
                 raise ArtifactError("the feature schema names other primary columns")
-            model, metadata = found["calibrated_model"], found["metadata"]
+            model, schema, metadata = found["calibrated_model"], found["feature_schema"], found["metadata"]
             policy = from_mapping(Policy, found["policy"]["policy"])
             if policy.status != "frozen":
                 raise ArtifactError(f"the policy is {policy.status}, not frozen")
             calibrator = from_mapping(CALIBRATORS[model["calibration_method"]], model["calibrator"])
             base = BASE_MODELS[model["base_model"]].load(spark, f"{folder}/base_model")
-            return cls(base, calibrator, policy, metadata["version"], metadata["baseline"])
+            cleaning = from_mapping(Cleaning, schema.get("cleaning", {}))
+            loaded = cls(base, calibrator, policy, metadata["version"], metadata["baseline"], cleaning)
+            if schema.get("schema_version") not in (None, loaded.identity["schema_version"]):
+                raise ArtifactError("the feature schema does not match its version")
+            return loaded
         except (KeyError, TypeError, InputError, AnalysisException) as error:
             raise ArtifactError(f"malformed artefacts in {folder}: {error}") from error
 

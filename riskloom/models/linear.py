@@ -53,15 +53,12 @@ class LinearModel:
         return self._adding(engineered, contributions=array(centred))
 
     def coefficients(self) -> DataFrame:
-        """``term`` and ``coefficient`` for the intercept, each numeric feature and each level."""
+        """The effect and its direction for the intercept, each numeric feature and each level."""
         levels = self.preprocessor.levels
         own = [("intercept", self.intercept), *self.slopes.items()]
-        return stacked(
-            [
-                small_table(levels.sparkSession, own, "term string, coefficient double"),
-                levels.selectExpr(TERM, "coefficient"),
-            ]
-        )
+        own = small_table(levels.sparkSession, own, "term string, coefficient double")
+        terms = stacked([own, levels.selectExpr(TERM, "coefficient")])
+        return terms.selectExpr("*", "exp(coefficient) AS odds_ratio", "coefficient >= 0 AS increases_risk")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the preprocessor and the weights to a new folder."""

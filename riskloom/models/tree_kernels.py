@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure; executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MOST_TABULATED_QUESTIONS = 6
+
 
 class Question(NamedTuple):
     """Is a number at most ``threshold``, or is text among ``categories``?"""
@@ -88,45 +90,56 @@ def _paths(node: Branch | int, so_far: tuple = ()) -> Iterator[tuple[tuple, int]
         yield from _paths(node.no, (*so_far, (node.question, 0, 1 - node.yes_share)))
 
 
-def _shapley_tables(questions: Sequence[Question], trees: Sequence[Tree]) -> dict:
-    """For each set of questions on a path, and each input in it: its contribution by their answers.
+def _shapley_table(questions: Sequence[Question], asked: tuple, leaves: list, answers: np.ndarray) -> dict:
+    """For leaves whose paths hold the questions ``asked``: each input's contribution per column of ``answers``.
 
     A leaf's weight is a product with one factor per input: 0 or 1 if the input is known, else the share
     of rows that pass. The Shapley values of such a product are an integral of a low-degree polynomial
     (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
     """
-    leaves = [(path, tree.margins[leaf]) for tree in trees for path, leaf in _paths(tree.root) if path]
-    points, weights = np.polynomial.legendre.leggauss(max((len(path) for path, _ in leaves), default=0) // 2 + 1)
-    points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
-    tables = defaultdict(dict)
+    inputs = sorted({questions[question].input_no for question in asked})
+    points, weights = np.polynomial.legendre.leggauss(len(inputs) // 2 + 1)
+    points, weights, table = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2, 0
     for path, margin in leaves:
-        asked = tuple(sorted({question for question, _, _ in path}))
-        inputs = sorted({questions[question].input_no for question in asked})
-        patterns = np.arange(2 ** len(asked))
-        known, unknown = np.ones((len(inputs), len(patterns))), np.ones((len(inputs), 1))
+        known, unknown = np.ones((len(inputs), answers.shape[1])), np.ones((len(inputs), 1))
         for question, taken, share in path:
             row = inputs.index(questions[question].input_no)
-            known[row] *= (patterns >> asked.index(question) & 1) == taken
+            known[row] *= answers[asked.index(question)] == taken
             unknown[row] *= share
         factors = unknown + points * (known - unknown)
         others = factors.prod(axis=1, keepdims=True) / np.where(factors == 0, 1, factors)
-        for input_no, values in zip(inputs, margin * (known - unknown) * (weights * others).sum(axis=0)):
-            tables[asked][input_no] = tables[asked].get(input_no, 0) + values
-    return {asked: (list(found), np.array(list(found.values()))) for asked, found in tables.items()}
+        table = table + margin * (known - unknown) * (weights * others).sum(axis=0)
+    return dict(zip(inputs, table))
 
 
 def contribution_function(questions: Sequence[Question], trees: Sequence[Tree], input_count: int) -> Callable:
-    """A function from feature columns to each row's exact Shapley values, one per input."""
-    tables = _shapley_tables(questions, trees)
+    """A function from feature columns to each row's exact Shapley values, one per input.
+
+    Short paths are worked out once for all their answers. Longer ones have too many, and are worked out
+    for the answers that occur in each batch.
+    """
+    groups, tables = defaultdict(list), {}
+    for tree in trees:
+        for path, leaf in _paths(tree.root):
+            groups[tuple(sorted({question for question, _, _ in path}))].append((path, tree.margins[leaf]))
+    groups.pop((), None)
+    for asked in [asked for asked in groups if len(asked) <= MOST_TABULATED_QUESTIONS]:
+        every_answer = np.arange(2 ** len(asked)) >> np.arange(len(asked))[:, None] & 1
+        tables[asked] = _shapley_table(questions, asked, groups.pop(asked), every_answer)
+
+    def tables_and_entries(answers):
+        for asked, table in tables.items():
+            yield table, sum(answers[question] * np.uint8(2**bit) for bit, question in enumerate(asked)).astype(np.intp)
+        for asked, leaves in groups.items():
+            found, entries = np.unique([answers[question] for question in asked], axis=1, return_inverse=True)
+            yield _shapley_table(questions, asked, leaves, found), entries.ravel()
 
     def tree_contributions(*columns: pa.Array) -> pa.Array:
-        rows, answers = len(columns[0]), _answers(questions, columns)
+        rows = len(columns[0])
         totals = np.zeros((input_count, rows))
-        for asked, (inputs, table) in tables.items():
-            kind = np.min_scalar_type(table.shape[1]).type
-            pattern = sum(answers[question] * kind(2**bit) for bit, question in enumerate(asked)).astype(np.intp)
-            for input_no, values in zip(inputs, table):
-                totals[input_no] += values.take(pattern, mode="clip")
+        for table, entries in tables_and_entries(_answers(questions, columns)):
+            for input_no, values in table.items():
+                totals[input_no] += values.take(entries, mode="clip")
         return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * input_count, totals.T.ravel())
 
     return tree_contributions

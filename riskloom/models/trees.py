@@ -14,7 +14,7 @@ from riskloom.errors import ArtifactError
 from riskloom.functions.sql import exprs
 from riskloom.models import tree_kernels
 from riskloom.models.tree_kernels import Branch, Question, Tree
-from riskloom.operators.features import MODEL_FEATURES
+from riskloom.operators.features import MISSING_FLAGS, MODEL_FEATURES
 from riskloom.sources.tables import collect_bounded, small_table
 
 MOST_NODES = 1_000_000
@@ -86,7 +86,7 @@ class TreeEnsemble:
             test = -inf if only_null else node.threshold, None
         else:
             raise ArtifactError(f"malformed tree: the test of {node.feature} does not fit its type")
-        if node.feature not in MODEL_FEATURES and node.feature not in LEAKAGE:
+        if node.feature not in (*MODEL_FEATURES, *MISSING_FLAGS.values(), *LEAKAGE):
             raise ArtifactError(f"malformed tree: unknown feature {node.feature}")
         name = node.feature if node.category is None else f"{node.feature}_{node.category}"
         question = Question(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.columns import PRIMARY, doubled, refuse_forbidden, require_columns
 from riskloom.errors import CheckFailed
-from riskloom.functions.rules import IMPOSSIBLE_AGE, IMPOSSIBLE_EMPLOYMENT
+from riskloom.functions.rules import impossible_age, impossible_employment
 from riskloom.functions.sql import exprs, named
 from riskloom.functions.values import finite, missing_as_null
+from riskloom.settings import Cleaning
 
-MISSING_FLAG = "person_emp_length_missing_flag"
+MISSING_FLAGS = {column: f"{column}_missing_flag" for column in PRIMARY}
+MISSING_FLAG = MISSING_FLAGS["person_emp_length"]
 
 # The derived features, by the stage in which they are added.
 RATIOS = {
@@ -44,29 +46,34 @@ def _flag(column: str, test: str) -> str:
     return f"IF({column} {test}, 1, 0)"
 
 
-def clean(applicants: DataFrame) -> DataFrame:
+def _missing_flags(cleaning: Cleaning) -> dict[str, str]:
+    return {MISSING_FLAGS[c]: _flag(c, "IS NULL") for c in ("person_emp_length", *cleaning.also_flag_missing)}
+
+
+def model_features(cleaning: Cleaning) -> tuple[str, ...]:
+    """The 31 model features and any further missing flags."""
+    return tuple(dict.fromkeys([*MODEL_FEATURES, *_missing_flags(cleaning)]))
+
+
+def clean(applicants: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Null out missing and impossible primary values.
 
-    The flag is taken first, so it tells "not given" from "given but impossible". Age goes before
+    The flags are taken first, so they tell "not given" from "given but impossible". Age goes before
     employment, so an impossible age sets no limit on the employment length.
     """
     require_columns(applicants.columns, PRIMARY)
-    first = {
-        MISSING_FLAG: _flag("person_emp_length", "IS NULL"),
-        "person_age": f"IF({IMPOSSIBLE_AGE}, NULL, person_age)",
-    }
     return (
         missing_as_null(applicants, PRIMARY)
-        .withColumns(named(**first))
-        .withColumns(named(person_emp_length=f"IF({IMPOSSIBLE_EMPLOYMENT}, NULL, person_emp_length)"))
+        .withColumns(named(**_missing_flags(cleaning), person_age=f"IF({impossible_age(cleaning)}, NULL, person_age)"))
+        .withColumns(named(person_emp_length=f"IF({impossible_employment(cleaning)}, NULL, person_emp_length)"))
     )
 
 
-def engineer(applicants: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in ``keep`` and the 31 model features. A result that overflows is null."""
+def engineer(applicants: DataFrame, keep: Sequence[str] = (), cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """The columns in ``keep`` and the model features. A result that overflows is null."""
     return (
-        clean(applicants)
-        .selectExpr(*keep, *PRIMARY, MISSING_FLAG, *(f"{finite(v)} AS {k}" for k, v in RATIOS.items()))
+        clean(applicants, cleaning)
+        .selectExpr(*keep, *PRIMARY, *_missing_flags(cleaning), *(f"{finite(v)} AS {k}" for k, v in RATIOS.items()))
         .selectExpr("*", *(f"{_flag(*test)} AS {name}" for name, test in FLAGS.items()))
         .selectExpr("*", *(f"{finite(product)} AS {name}" for name, product in INTERACTIONS.items()))
     )

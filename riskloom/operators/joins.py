@@ -50,17 +50,21 @@ class Lookup:
         """The rows, marked for a broadcast if they are small and for a sort-merge join if not."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
-    def joined_to(self, frame: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def joined_to(
+        self, frame: DataFrame, keys: Sequence[str], how: str = "left", sampled: DataFrame | None = None
+    ) -> DataFrame:
         """Add the lookup's columns to a frame in which any key may be very frequent.
 
         If a shuffle is needed, the frame's most frequent keys are salted: their lookup rows are copied
-        to every salt, and each task sends its share of their rows to a salt of its own.
+        to every salt, and each task sends its share of their rows to a salt of its own. ``sampled`` may
+        name a frame with the same keys that is cheaper to read.
         """
-        # Keys of different types hash differently, so the two sides would not agree on what is hot.
-        if self.is_small or any(frame.schema[key].dataType != self.rows.schema[key].dataType for key in keys):
+        if self.is_small:
             return frame.join(self.hinted, list(keys), how)
-        key_hash = F.xxhash64(*keys)
-        drawn = frame.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
+        # Keys of different types hash differently, so both sides hash them in the type that they share.
+        common = frame.select(*keys).union(self.rows.select(*keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+        drawn = (frame if sampled is None else sampled).select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
         is_hot = key_hash.isin([row.key for row in drawn.groupBy("key").count().sort(F.desc("count")).take(HOT_KEYS)])
         salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left = frame.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

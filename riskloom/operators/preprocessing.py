@@ -1,7 +1,7 @@
 """Fill values, scaling and category levels: learned from training rows, applied to any batch.
 
 Levels stay in a table and reach the rows through joins, since free text gives them no bound.
-The table is broadcast while it is small; beyond that, adaptive execution splits the common levels.
+The table is broadcast while it is small; beyond that, the common levels are salted.
 """
 
 from collections.abc import Sequence
@@ -50,20 +50,21 @@ class Preprocessor:
     numeric: dict[str, NumericFit]
     textual: dict[str, TextFit]
     levels: DataFrame
+    levels_are_small: bool
 
     def only(self, features: Sequence[str]) -> "Preprocessor":
         """The same values for fewer features."""
         numeric, textual = ({k: v for k, v in part.items() if k in features} for part in (self.numeric, self.textual))
-        return Preprocessor(numeric, textual, self.levels.where(one_of("feature", features)))
+        return replace(self, numeric=numeric, textual=textual, levels=self.levels.where(one_of("feature", features)))
 
     def with_levels(self, chosen: DataFrame, fill: str | None = None) -> "Preprocessor":
         """The same values with other levels (``feature``, ``level``, ``n``) and maybe another fill."""
-        [(found, levels)] = _fit_levels(chosen.select("feature", "level", "n"), self.textual, ["n"])
+        [(found, levels, are_small)] = _fit_levels(chosen.select("feature", "level", "n"), self.textual, ["n"])
         textual = {
             name: fit._replace(fill=fill or fit.fill, level_count=found[name].level_count)
             for name, fit in self.textual.items()
         }
-        return replace(self, textual=textual, levels=levels)
+        return replace(self, textual=textual, levels=levels, levels_are_small=are_small)
 
     def filled(self, feature: str) -> str:
         """A numeric feature with the median in place of null."""
@@ -78,11 +79,15 @@ class Preprocessor:
         """Add ``<feature>_<attribute>`` from the level of each text feature; null for unseen text."""
         # With feature and level in one key, all joins have the same right side and share its broadcast.
         terms = self.levels.selectExpr(TERM, attribute)
-        for feature, fit in self.textual.items():
-            term = F.concat(F.lit(f"{feature}="), F.coalesce(feature, F.lit(fit.fill)))
-            own = terms.toDF(f"{feature}_term", f"{feature}_{attribute}")
-            rows = rows.join(own, term == F.col(f"{feature}_term"), "left")
-        return rows.drop(*(f"{feature}_term" for feature in self.textual))
+        keys = {
+            f"{name}_term": F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(fit.fill)))
+            for name, fit in self.textual.items()
+        }
+        joined = keyed = rows.withColumns(keys)
+        for feature, key in zip(self.textual, keys):
+            own = Lookup(terms.toDF(key, f"{feature}_{attribute}"), self.levels_are_small, {})
+            joined = own.joined_to(joined, [key], sampled=keyed)
+        return joined.drop(*keys)
 
     @property
     def first_slots(self) -> dict[str, int]:
@@ -146,10 +151,12 @@ class Preprocessor:
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
         """Read what ``save`` wrote."""
         values = files.read_json(spark, f"{folder}/values.json")
+        levels = Lookup.of(spark.read.parquet(f"{folder}/levels"))
         return cls(
             {name: NumericFit(**fit) for name, fit in values["numeric"].items()},
             {name: TextFit(**fit) for name, fit in values["textual"].items()},
-            Lookup.of(spark.read.parquet(f"{folder}/levels")).hinted,
+            levels.rows,
+            levels.is_small,
         )
 
 
@@ -194,8 +201,8 @@ def _fit_numbers(values: Distribution, features: Sequence[str]) -> list[dict[str
     return [{f: fitted(*found[f][m]) if f in found else NumericFit() for f in features} for m in values.measures]
 
 
-def _fit_levels(tally: DataFrame, features: Sequence[str], counts: Sequence[str]) -> list[tuple[dict, DataFrame]]:
-    """For each count column of a (``feature``, ``level``) tally: its text fits and numbered levels."""
+def _fit_levels(tally: DataFrame, features: Sequence[str], counts: Sequence[str]) -> list[tuple]:
+    """For each count column of a (``feature``, ``level``) tally: text fits, numbered levels, and if they are small."""
     seen = {f"{count}_seen": f"IF(level IS NOT NULL AND {count} > 0, 1, 0)" for count in counts}
     # After a global sort these ids rise with the text, which lets a numeric running count number it.
     ordered = tally.orderBy("feature", "level").selectExpr(
@@ -203,7 +210,7 @@ def _fit_levels(tally: DataFrame, features: Sequence[str], counts: Sequence[str]
     )
     ordered, measured = materialize_measured(ordered, "count(*) AS size")
     running = Distribution(ordered, ("feature",), "text_order", tuple(seen), measured["size"]).cumulative()
-    numbered = Lookup.of(running.select("feature", "level", *counts, *(f"{name}_upto" for name in seen))).hinted
+    numbered = Lookup.of(running.select("feature", "level", *counts, *(f"{name}_upto" for name in seen)))
     summaries = (
         f"struct(sum(IF(level IS NULL, {c}, 0)), min(IF({c}_seen = 1, struct(-{c}, level), NULL)).level, "
         f"sum({c}_seen)) AS {c}"
@@ -213,9 +220,10 @@ def _fit_levels(tally: DataFrame, features: Sequence[str], counts: Sequence[str]
     return [
         (
             {f: TextFit(*found[f][c]) if f in found else TextFit() for f in features},
-            numbered.where(f"level IS NOT NULL AND {c} > 0").selectExpr(
+            numbered.rows.where(f"level IS NOT NULL AND {c} > 0").selectExpr(
                 "feature", "level", f"{c} AS n", f"int({c}_seen_upto - 1) AS level_no"
             ),
+            numbered.is_small,
         )
         for c in counts
     ]

@@ -15,7 +15,7 @@ from riskloom.models.credit_model import CreditModel
 from riskloom.models.experiment import Candidate, Experiment, Fit
 from riskloom.models.families import learner_for
 from riskloom.operators import decisions, metrics, portfolios, splitting
-from riskloom.operators.features import MODEL_FEATURES
+from riskloom.operators.features import model_features
 from riskloom.operators.validation import validate
 from riskloom.plans.scoring import run_scoring
 from riskloom.settings import Policy, Split, Training, from_mapping
@@ -35,19 +35,23 @@ class Trained(NamedTuple):
 
 
 def run_training(applicants: DataFrame, folder: str, settings: Training = Training()) -> Trained:
-    """Validate, split, fit, calibrate and evaluate a model, then freeze its artefacts in ``folder``."""
-    spark, features = applicants.sparkSession, settings.features or MODEL_FEATURES
+    """Validate, split, fit, calibrate and evaluate a model, then freeze its artefacts in ``folder``.
+
+    Rows without a label go to ``<folder>_quarantine``, so that the artefacts hold no applicant's record.
+    """
+    spark, features = applicants.sparkSession, settings.features or model_features(settings.cleaning)
     refuse_forbidden(features)
     learner = learner_for(settings.model_key, {"class_weight": "none"} | settings.parameters)
     require_method(settings.calibration_method)
     require_columns(applicants.columns, ["row_id", TARGET])
     files.require_unused(spark, folder)
 
-    store(applicants.where(fails(LABELLED)), f"{folder}/unlabelled_rows")
+    store(applicants.where(fails(LABELLED)), f"{folder.rstrip('/')}_quarantine/unlabelled-{run_stamp()}")
     validation = validate(applicants.where(LABELLED))
     validation.raise_on_failure()
 
-    model, scored = _fit(Experiment(applicants, settings.split), Candidate(learner, features), settings)
+    experiment = Experiment(applicants, settings.split, cleaning=settings.cleaning)
+    model, scored = _fit(experiment, Candidate(learner, features), settings)
     measured = _measure(scored, model.policy)
     baseline = {name: measured["locked_test"][name] for name in metrics.METRICS}
     measured["gaps_to_research"] = {
@@ -79,7 +83,8 @@ def _fit(experiment: Experiment, candidate: Candidate, settings: Training) -> Tr
     calibrated = materialize(raw.withColumn("pd", calibrator.applied_to("raw_pd")))
     quintiles = decisions.grade_cutoffs(metrics.score_distribution(calibrated.where(DEVELOPMENT), SIDE)).first()
     policy = replace(settings.policy, grade_cutoffs=tuple(quintiles.cutoffs))
-    return Trained(CreditModel(base, calibrator, policy, run_stamp()), with_policy_outputs(calibrated, policy))
+    model = CreditModel(base, calibrator, policy, run_stamp(), cleaning=settings.cleaning)
+    return Trained(model, with_policy_outputs(calibrated, policy))
 
 
 def _measure(scored: DataFrame, policy: Policy) -> dict:

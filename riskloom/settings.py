@@ -3,10 +3,29 @@
 from dataclasses import dataclass, field, fields, is_dataclass
 from itertools import pairwise
 
-from riskloom.columns import GRADES
+from riskloom.columns import GRADES, PRIMARY
 from riskloom.errors import InputError
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """What counts as a possible age and employment length. A model keeps the rules that it was trained with.
+
+    A missing employment length is always flagged; ``also_flag_missing`` names more primary columns to flag.
+    """
+
+    min_age: float = 20
+    max_age: float = 100
+    min_working_age: float = 14
+    also_flag_missing: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if not (0 <= self.min_age <= self.max_age and self.min_working_age >= 0):
+            raise InputError("age limits must be in order and not negative")
+        if unknown := sorted(set(self.also_flag_missing) - set(PRIMARY)):
+            raise InputError(f"only primary columns can be flagged, not {', '.join(unknown)}")
+
+
 @dataclass(frozen=True)
 class ScoreScale:
     """Maps the odds of repayment to points: ``base + factor * ln(odds)``, within the limits."""
@@ -102,7 +121,7 @@ class Training:
     """Everything that the training job needs besides its data.
 
     ``parameters`` override the defaults of the model family named by ``model_key``; classes are not
-    weighted unless they say so. ``features`` may narrow the 31 model features. The calibrator learns
+    weighted unless they say so. ``features`` may narrow the model features. The calibrator learns
     from the model's scores on its own training rows or, with ``calibrate_out_of_fold``, from
     cross-validated ones. The policy's grade cut-offs are replaced by the new model's quintiles.
     """
@@ -112,6 +131,7 @@ class Training:
     features: tuple[str, ...] | None = None
     calibration_method: str = "isotonic"
     calibrate_out_of_fold: bool = False
+    cleaning: Cleaning = Cleaning()
     split: Split = Split()
     policy: Policy = Policy()
     research_metrics: dict = field(
@@ -121,9 +141,15 @@ class Training:
 
 @dataclass(frozen=True)
 class Study:
-    """The model study. ``grid`` lists, per family, the values to try for any of its parameters."""
+    """The model study. ``grid`` lists, per family, the values to try for any of its parameters.
+
+    The leakage ablation uses the family ``leakage_model_key`` with ``leakage_parameters``.
+    """
 
     grid: dict = field(default_factory=lambda: {"logistic": {}, "boosted": {}, "native_category": {}})
+    leakage_model_key: str = "boosted"
+    leakage_parameters: dict = field(default_factory=lambda: {"trees": 300})
+    cleaning: Cleaning = Cleaning()
     split: Split = Split()
     scale: ScoreScale = ScoreScale()
     utility: Utility = Utility()

@@ -2,22 +2,27 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from riskloom.errors import ArtifactError, CheckFailed, InputError
 from riskloom.models import families
 from riskloom.models.credit_model import CreditModel
-from riskloom.models.families import Boosted, NativeCategory, TrainingSet
+from riskloom.models.families import Boosted, Logistic, NativeCategory, TrainingSet
 from riskloom.operators.features import engineer
+from riskloom.operators.preprocessing import fit_preprocessors
 from riskloom.plans.preparation import learn_preprocessing
 from riskloom.plans.research import logistic_coefficients
 from riskloom.plans.training import development_rows, run_training, score_with_saved_model
-from riskloom.settings import Training
-from tests.support import brute_force_metrics, column, logistic_optimum
+from riskloom.settings import Cleaning, Training
+from riskloom.sources.workspace import session_settings
+from tests.support import brute_force_metrics, column, history_of, logistic_optimum
 
 QUICK = Training(parameters={"trees": 10, "learning_rate": 0.3})
 
@@ -37,7 +42,8 @@ def test_the_champion_is_calibrated_and_holds_up_on_the_locked_rows(spark, histo
     result, folder = trained
     rows = result.scored.toPandas()
     development, locked = (rows[rows.split_name == name] for name in ("development", "locked_test"))
-    assert len(rows) == labelled.count() == history.count() - spark.read.parquet(f"{folder}/unlabelled_rows").count()
+    assert len(rows) == labelled.count() == history.count() - spark.read.parquet(f"{folder}_quarantine/*").count()
+    assert [path.name for path in folder.iterdir() if path.is_dir()] == ["base_model"]
     assert rows.sort_values("raw_pd").pd.is_monotonic_increasing
     assert development.pd.mean() == pytest.approx(development.loan_status.mean())
     assert result.model.policy.grade_cutoffs == pytest.approx(development.pd.quantile([0.2, 0.4, 0.6, 0.8]).tolist())
@@ -89,6 +95,7 @@ def test_a_linear_champion_is_saved_loaded_and_explained(spark, labelled, tmp_pa
     [
         ("feature_schema", '"version": "', '"version": "x', "disagree on version"),
         ("policy", '"isotonic"', '"platt"', "disagree on calibration_method"),
+        ("feature_schema", '"max_age": 100', '"max_age": 90', "does not match its version"),
         ("policy", '"frozen"', '"draft"', "not frozen"),
         ("policy", "0.71875", "0.1", "approve threshold"),
         ("metadata", "{", "[", "malformed JSON"),
@@ -115,7 +122,7 @@ def test_training_refusals(spark, history, trained, tmp_path):
         run_training(history.drop("city"), str(tmp_path), QUICK)
 
 
-@pytest.mark.parametrize("learner", [Boosted(trees=4), NativeCategory(trees=4, named_levels=3)], ids=lambda x: x.family)
+@pytest.mark.parametrize("learner", [Boosted(trees=4), NativeCategory(trees=4)], ids=lambda x: x.family)
 def test_exported_trees_predict_what_spark_ml_does(labelled, monkeypatch, learner):
     gappy = labelled.selectExpr(
         "* EXCEPT (person_home_ownership)", "IF(row_id % 5 = 0, NULL, person_home_ownership) AS person_home_ownership"
@@ -124,16 +131,94 @@ def test_exported_trees_predict_what_spark_ml_does(labelled, monkeypatch, learne
     exported, export = [], families.export_trees
     monkeypatch.setattr(families, "export_trees", lambda *arguments: exported.extend(arguments) or export(*arguments))
     ensemble = learner.fit(training)
-    fitted, preprocessor, one_hot = exported
-    design = TrainingSet(training.rows, preprocessor, 4000, 1000).design("none", scaled=False, one_hot=one_hot)
+    fitted, preprocessor, one_hot, cuts = exported
+    design = TrainingSet(training.rows, preprocessor, 4000, 1000).design("none", False, one_hot, cuts)
     expected = [row[0] for row in fitted.transform(design).select(vector_to_array("probability")[1]).collect()]
     assert "person_home_ownership" in ensemble.features
     assert column(ensemble.with_raw_pd(training.rows), "raw_pd") == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize("newton_terms", [families.MOST_NEWTON_TERMS, 0], ids=["newton", "quasi_newton"])
-def test_logistic_coefficients_are_the_optimum(spark, data_dir, labelled, monkeypatch, newton_terms):
-    monkeypatch.setattr(families, "MOST_NEWTON_TERMS", newton_terms)
+def training_set(rows, *features):
+    bads = rows.where("loan_status = 1").count()
+    return TrainingSet(rows, fit_preprocessors(rows, features, ["true"])[0], rows.count() - bads, bads)
+
+
+def test_thousands_of_levels_and_a_rare_null_each_keep_their_own_risk(spark):
+    # The first thousand levels have six rows each and repay; of the other thousand, with three rows, the odd default.
+    rows = spark.range(9002).selectExpr(
+        "id AS row_id",
+        "IF(id < 6000, id % 1000, 1000 + id % 1000) AS level",
+        "IF(id < 9000, concat('L', level), NULL) AS loan_intent",
+        "double(id % 7) AS person_age",
+        "int(id >= 9000 OR level >= 1000 AND level % 2 = 1) AS loan_status",
+    )
+    model = NativeCategory(trees=2).fit(training_set(rows, "loan_intent", "person_age"))
+    assert model.with_raw_pd(rows).where("round(raw_pd) != loan_status").isEmpty()
+    assert model.with_raw_pd(spark.sql("SELECT 'unseen' AS loan_intent, 1D AS person_age")).first().raw_pd < 0.5
+
+
+def test_leaving_out_levels_below_a_leafs_size_changes_no_tree(labelled, monkeypatch):
+    training = TrainingSet(engineer(labelled, ["row_id", "loan_status"]), learn_preprocessing(labelled), 4000, 1000)
+    learner = Boosted(trees=4, feature_share=1)
+    assert learner.choose_levels(training.preprocessor).vector_size < training.preprocessor.vector_size
+    lean = learner.fit(training)
+    monkeypatch.setattr(Boosted, "choose_levels", lambda self, prep: prep)
+    assert learner.fit(training).trees == lean.trees
+
+
+def test_neither_the_cores_nor_the_layout_change_the_trees(spark, monkeypatch):
+    rows = spark.range(32_000).selectExpr(
+        "id AS row_id",
+        "xxhash64(id) / 1e19 AS person_income",
+        "string(id % 3) AS loan_intent",
+        "int(person_income + xxhash64(id, 1) / 1e19 > 0.5) AS loan_status",
+    )
+
+    def raw_pd(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = Boosted(trees=3).fit(training_set(rows.repartition(cores), "person_income", "loan_intent"))
+        return column(model.with_raw_pd(rows), "raw_pd")
+
+    assert raw_pd(2) == pytest.approx(raw_pd(7), abs=1e-12)
+
+
+def test_an_infinite_input_is_refused(spark):
+    rows = spark.range(100).selectExpr("id AS row_id", "double(id) AS person_age", "'A' AS loan_intent", "int(id % 2) AS loan_status")
+    spoilt = rows.withColumn("person_age", F.expr("IF(row_id = 3, double('inf'), person_age)"))
+    with pytest.raises(CheckFailed, match="1 training rows hold a null or infinite input"):
+        NativeCategory(trees=1).fit(replace(training_set(rows, "person_age", "loan_intent"), rows=spoilt))
+
+
+def test_cleaning_rules_are_saved_with_the_model_and_used_in_scoring(spark, labelled, trained, tmp_path):
+    cleaning = Cleaning(max_age=60, also_flag_missing=("other_debt",))
+    run_training(labelled, str(tmp_path), Training("logistic", calibration_method="raw", cleaning=cleaning))
+    loaded = CreditModel.load(spark, str(tmp_path))
+    assert loaded.cleaning == cleaning and "other_debt_missing_flag" in loaded.base.features
+    at_limit, beyond, unknown = column(loaded.score(history_of(spark, *({"person_age": age} for age in (60.0, 61.0, None)))), "pd")
+    assert at_limit != beyond == unknown
+    assert loaded.identity["schema_version"] != trained[0].model.identity["schema_version"]
+
+
+def test_retraining_keeps_the_schema_version(frozen, trained):
+    ours, theirs = trained[0].model.describe(), frozen.describe()
+    assert ours["schema_version"] == theirs["schema_version"] and ours["model_version"] != theirs["model_version"]
+    assert ours["score_range"] == [300, 850] and ours["locked_test_metrics"]["roc_auc"] >= 0.8
+
+
+def test_a_logistic_fit_that_stops_early_is_an_error(labelled, monkeypatch):
+    training = TrainingSet(engineer(labelled, ["row_id", "loan_status"]), learn_preprocessing(labelled), 4000, 1000)
+    with pytest.raises(CheckFailed, match="short of its optimum at step 5"):
+        Logistic(max_iterations=5).fit(training)
+    monkeypatch.setattr(families, "LogisticRegression", lambda **options: LogisticRegression(**options | {"tol": 0.01}))
+    with pytest.raises(CheckFailed, match="short of its optimum"):
+        Logistic().fit(training)
+
+
+@pytest.mark.parametrize("intent", ["loan_intent", "concat('note ', row_id % 1200)"], ids=["plain", "free_text"])
+def test_logistic_coefficients_are_the_optimum(spark, labelled, tmp_path, intent):
+    labelled, data_dir = labelled.withColumn("loan_intent", F.expr(intent)), str(tmp_path)
+    labelled.write.parquet(f"{data_dir}/loan_applicants.parquet")
     rows = engineer(labelled, ["loan_status"]).toPandas()
     labels = rows.pop("loan_status").to_numpy()
     numbers, texts = rows.select_dtypes("number"), rows.select_dtypes("object")

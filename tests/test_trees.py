@@ -85,6 +85,15 @@ def test_odd_trees(applicants):
     assert_equals_brute_force(TREES[2:], applicants)
 
 
+def test_a_very_deep_tree_is_explained_without_a_table_of_all_answers(applicants):
+    nodes = []
+    for level in range(40):
+        test = ("loan_intent", None, "MEDICAL") if level == 30 else ("person_income", 1000.0 * level, None)
+        stop, onward = 2 * level + 1, 2 * level + 2
+        nodes += [Node(*test, stop, onward, onward, cover=41 - level), Node(cover=1, margin=level / 40)]
+    assert_equals_brute_force([[*nodes, Node(cover=1, margin=-1.0)]], applicants)
+
+
 def test_trees_of_the_frozen_model(frozen, applicants, feed):
     enumerable = [nodes for nodes in frozen.base.trees if 5 <= len(inputs_of(nodes)) <= 8][:6]
     assert enumerable
