@@ -16,7 +16,7 @@ from riskloom.functions.rules import LABELLED
 from riskloom.functions.sql import exprs, number, one_of, text
 from riskloom.functions.values import MISSING_TOKENS, REVIEW_TOKENS, WHITE_SPACE, normalized, or_missing_label
 from riskloom.operators.joins import attach
-from riskloom.operators.reshape import text_cells, top_per_group
+from riskloom.operators.reshape import text_cells, top_per_group, with_every_feature
 from riskloom.sources.workspace import materialize_measured
 
 TOP_VALUES = 5
@@ -38,6 +38,7 @@ class Categories:
     """
 
     counts: DataFrame
+    features: Sequence[str]
     rows: int
     labelled: int
     bads: int
@@ -59,7 +60,7 @@ class Categories:
         )
         totals = (f"coalesce(sum({c}), 0) DIV {len(features)} AS {c}" for c in ("n", "labelled", "bads"))
         counts, measured = materialize_measured(tally, *totals)
-        return cls(counts, measured["n"], measured["labelled"], measured["bads"])
+        return cls(counts, features, measured["n"], measured["labelled"], measured["bads"])
 
 
 def profile(categories: Categories) -> DataFrame:
@@ -78,14 +79,15 @@ def profile(categories: Categories) -> DataFrame:
             )
         )
     )
-    return totals.join(_leaders(categories, TOP_VALUES), "feature").selectExpr(
+    found = totals.join(_leaders(categories, TOP_VALUES), "feature")
+    return with_every_feature(found, categories.features, *totals.columns[1:]).selectExpr(
         "feature",
         "missing_count",
         "distinct_count",
-        "leaders.category AS top_values",
+        "coalesce(leaders.category, array()) AS top_values",
         "leaders[0].n AS top_count",
-        f"top_count / {categories.rows} AS top_rate",
-        f"top_rate >= {number(DOMINANT_SHARE)} AS dominant",
+        f"try_divide(top_count, {categories.rows}) AS top_rate",
+        f"(top_rate >= {number(DOMINANT_SHARE)}) IS TRUE AS dominant",
         "rare_categories",
         "normalized_distinct",
         "encoded_missing_count",
@@ -171,7 +173,7 @@ def _rate_spreads(categories: Categories) -> DataFrame:
         return f"IF(count_if(NOT small_group) >= 2, {function}(IF(small_group, NULL, {value})), NULL)"
 
     lowest, highest = over_reliable("min", "default_rate"), over_reliable("max", "default_rate")
-    return default_rates(categories).groupBy("feature").agg(
+    spreads = default_rates(categories).groupBy("feature").agg(
         *exprs(
             "count(*) AS group_count",
             "count_if(NOT small_group) AS reliable_groups",
@@ -181,6 +183,7 @@ def _rate_spreads(categories: Categories) -> DataFrame:
             f"{over_reliable('max', 'abs(default_rate_gap)')} AS max_abs_gap",
         )
     )
+    return with_every_feature(spreads, categories.features, "group_count", "reliable_groups")
 
 
 def rate_gap_ranking(categories: Categories) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,8 +42,9 @@ class NumericReference(NamedTuple):
 class Bucketing:
     """How values are named as buckets.
 
-    A text value is its own bucket, so text that is spelled like a reserved bucket joins it. A
-    ``text_prefix`` keeps the two apart where bucket names are not shown.
+    A text value is its own bucket, so text that is spelled like a reserved bucket joins it. With a
+    ``text_prefix``, text spelled like the missing bucket raises no missing rate, and joins that bucket
+    in the PSI only if the reference holds it too.
     """
 
     numeric: Mapping[str, NumericReference]
@@ -64,6 +66,7 @@ class Bucketing:
         bucket = first_match(
             [
                 ("bin_no >= 0", "format_string('bin_%02d', bin_no)"),
+                (f"label = {text(OTHER_BUCKET)}", "label"),
                 ("label != ''", f"{text(self.text_prefix)} || label"),
             ],
             text(MISSING_BUCKET),
@@ -113,7 +116,8 @@ class ReferenceProfile:
 
     def with_shares(self, counts: DataFrame) -> DataFrame:
         """Add the ``reference_share`` to counts per batch and bucket; null for an unknown bucket."""
-        return counts.join(self.lookup.hinted, ["feature", "bucket"], "left")
+        # Every batch has the common buckets, so their keys are hot. Finding them reads the counts once more.
+        return self.lookup.joined_to(counts if self.lookup.is_small else materialize(counts), ["feature", "bucket"])
 
     def table(self) -> DataFrame:
         """One row per feature and bucket, with edges, mean and median for numeric features."""
@@ -248,34 +252,48 @@ def psi_status(psi: str, settings: Monitoring) -> str:
 def stability(counts: DataFrame, profile: ReferenceProfile, keys: Sequence[str] = ()) -> DataFrame:
     """PSI, status and missing rates per batch and feature.
 
+    Without keys there is one batch, and every feature is listed: with null figures if that batch is empty.
+    """
+    return stability_of(occupied_buckets(counts, profile, keys), profile, keys)
+
+
+def stability_of(occupied: DataFrame, profile: ReferenceProfile, keys: Sequence[str]) -> DataFrame:
+    """``stability`` from the ``occupied_buckets``.
+
     Buckets that a batch leaves empty add to its PSI too. Rather than listing them for every batch,
     their part is the feature's total for an empty batch less that of the occupied buckets. It is summed
     in decimals, so the two cancel exactly.
     """
-    if_empty = f"sum(CAST({_psi_term('0D', 'reference_share', profile.settings)} AS decimal(24, 20)))"
+    term, prefix = partial(_psi_term, settings=profile.settings), profile.bucketing.text_prefix
+    if_empty = f"sum(CAST({term('0D', 'reference_share')} AS decimal(24, 20)))"
 
-    def missing(share):
-        return f"sum(IF(bucket = {text(MISSING_BUCKET)}, {share}, 0D))"
+    def gaps(side):
+        buckets = {"missing_rate": MISSING_BUCKET, "spelled": prefix + MISSING_BUCKET}
+        return (f"sum(IF(bucket = {text(v)}, {side}_share, 0D)) AS {side}_{k}" for k, v in buckets.items())
 
-    per_feature = profile.shares.groupBy("feature").agg(
-        *exprs(f"{if_empty} AS all_empty", f"{missing('reference_share')} AS reference_missing_rate")
-    )
-    per_batch = occupied_buckets(counts, profile, keys).groupBy(*keys, "feature").agg(
+    per_feature = profile.shares.groupBy("feature").agg(*exprs(f"{if_empty} AS all_empty", *gaps("reference")))
+    per_batch = occupied.groupBy(*keys, "feature").agg(
         *exprs(
             "max(current_rows) AS current_rows",
             "sum(psi_term) AS occupied_terms",
             f"{if_empty} AS occupied_if_empty",
-            f"{missing('current_share')} AS current_missing_rate",
+            *gaps("current"),
         )
     )
-    # One row per feature, so the broadcast is bounded by the schema.
-    return per_batch.join(F.broadcast(per_feature), "feature", "left").selectExpr(
+    psi = "occupied_terms + double(all_empty - occupied_if_empty)"
+    if prefix:
+        together = term("current_missing_rate + current_spelled", "reference_missing_rate + reference_spelled")
+        apart = (term(f"current_{part}", f"reference_{part}") for part in ("missing_rate", "spelled"))
+        psi += f" + ({together} - {' - '.join(apart)})"
+    # The right side has one row per feature, so the broadcast is bounded by the schema.
+    left, right = (per_batch, per_feature) if keys else (per_feature, per_batch)
+    return left.join(F.broadcast(right), "feature", "left").selectExpr(
         *keys,
         "feature",
         f"IF({one_of('feature', profile.bucketing.textual)}, 'categorical', 'numeric') AS feature_type",
         "current_rows",
-        "occupied_terms + double(all_empty - occupied_if_empty) AS psi",
-        f"{psi_status('psi', profile.settings)} AS status",
+        f"{psi} AS psi",
+        f"IF(psi IS NULL, NULL, {psi_status('psi', profile.settings)}) AS status",
         "reference_missing_rate",
         "current_missing_rate",
         "current_missing_rate - reference_missing_rate AS missing_rate_delta",

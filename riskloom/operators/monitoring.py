@@ -80,7 +80,7 @@ def analyze(
     keys = list(probabilities.keys)
     inputs = profile.bucketing.tally(batches.select(*keys, *PRIMARY), keys)
     tally = stacked([inputs, _output_tally(probabilities, profile, policy)])
-    counts = materialize(drift.bucket_counts(tally, profile, keys))
+    occupied = materialize(drift.occupied_buckets(drift.bucket_counts(tally, profile, keys), profile, keys))
 
     is_feature = one_of("feature", PRIMARY)
 
@@ -90,7 +90,7 @@ def analyze(
 
     detail = "feature, feature_type, psi, status, reference_missing_rate, current_missing_rate, missing_rate_delta"
     alert = f"feature, {_alert_type()} AS alert_type, status AS severity, psi"
-    summary = drift.stability(counts, profile, keys).groupBy(*keys).agg(
+    summary = drift.stability_of(occupied, profile, keys).groupBy(*keys).agg(
         *exprs(
             f"{profile.rows}L AS reference_rows",
             "max(current_rows) AS current_rows",
@@ -108,4 +108,4 @@ def analyze(
         ("performance", portfolios.performance(probabilities, baseline, profile.settings)),
     ):
         summary = summary.join(part.select(*keys, F.struct(*part.drop(*keys).columns).alias(name)), keys)
-    return MonitoringReport(summary, drift.occupied_buckets(counts, profile, keys))
+    return MonitoringReport(summary, occupied)

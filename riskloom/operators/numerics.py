@@ -11,7 +11,7 @@ from riskloom.functions.rules import LABELLED
 from riskloom.functions.sql import array, as_rows, banded, exprs, graded, named, number, one_of, text
 from riskloom.functions.values import missing_as_null
 from riskloom.operators.distribution import Distribution, median, quantile, sample_deviation, skewness
-from riskloom.operators.reshape import numeric_cells
+from riskloom.operators.reshape import numeric_cells, with_every_feature
 
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 SKEW_CLASSES = {"strong_skew": 2.0, "moderate_skew": 1.0}
@@ -43,7 +43,7 @@ def feature_values(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEAT
     return Distribution.of(numeric_cells(applicants, features, [TARGET]), ["feature"], "value", **counts)
 
 
-def profile(values: Distribution) -> DataFrame:
+def profile(values: Distribution, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Quantiles, moments, zeros, negatives and review flags of each feature."""
     summary = values.describe(
         "max(n_total) AS present_count",
@@ -59,7 +59,8 @@ def profile(values: Distribution) -> DataFrame:
         parts=100,
     )
     skew_class = graded("abs(skewness)", SKEW_CLASSES, "roughly_symmetric")
-    return summary.selectExpr(
+    counts = ("present_count", "missing_count", "zero_count", "negative_count")
+    return with_every_feature(summary, features, *counts).selectExpr(
         "*",
         f"IF(skewness IS NULL, 'unknown', {skew_class}) AS skew_class",
         f"coalesce(abs(try_divide(max_value, p99)) >= {EXTREME_TAIL_FACTOR}, false) AS extreme_tail",

@@ -102,8 +102,11 @@ def correlations(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
         ],
         "'monitor'",
     )
+    # A row of nulls counts for no pair, and has every pair listed even if there is no other row.
+    nulls = applicants.sparkSession.sql(f"SELECT {', '.join(['NULL'] * len(features))}")
     return (
         applicants.selectExpr(*(f"double({feature}) AS {feature}" for feature in features))
+        .union(nulls)
         .mapInArrow(_task_moments, schema)
         .selectExpr("*", *gaps)
         .groupBy("x", "y")

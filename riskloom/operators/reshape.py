@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, exprs, first_match, named, quoted, text
 from riskloom.functions.values import finite, non_empty
@@ -52,8 +53,8 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 
-    Spark applies a limit on a row number before the shuffle too, so a group of any size sends only
-    ``count`` rows per task.
+    Up to a ``count`` of 1,000, Spark applies the limit before the shuffle too, so a group of any size
+    sends only that many rows per task.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return frame.withColumns(named(place=place)).where(f"place <= {count}")
@@ -74,6 +75,13 @@ def with_position(frame: DataFrame, edges: str, passed: str, most_edges: int) ->
     return frame
 
 
+def with_every_feature(summary: DataFrame, features: Sequence[str], *counts: str) -> DataFrame:
+    """Complete a summary to one row per ``feature``. Those it lacks get 0 for the ``counts`` and else null."""
+    listed = summary.sparkSession.sql(f"SELECT explode({array(map(text, features))}) AS feature")
+    # The summary has no more rows than there are features.
+    return listed.join(F.broadcast(summary), "feature", "left").fillna(0, list(counts))
+
+
 def with_every_label(summary: DataFrame, keys: Sequence[str], label: str, labels: Sequence[str]) -> DataFrame:
     """Complete a summary to one row per group and label, numbered in ``label_order``.
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.operators import distribution
 from riskloom.operators.distribution import SLICE_ROWS_SETTING, Distribution
+from riskloom.operators.drift import profile_reference
 from riskloom.operators.joins import BROADCAST_BYTES_SETTING, attach
+from riskloom.operators.preprocessing import fit_preprocessors
 from riskloom.operators.reshape import with_position
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import session_settings
@@ -100,6 +102,28 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_
     assert max(size for _, size, _ in tasks) < 50_000
 
 
-def test_keys_of_different_types_still_match(spark, as_if_huge):
-    rows, lookup = spark.range(5000).selectExpr("int(id % 2) AS key"), spark.range(2).toDF("key")
-    assert attach(rows, lookup, ["key"], "inner").count() == 5000
+@pytest.fixture
+def fixed_shuffles(spark, as_if_huge):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def largest_task_share(frame):
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_keys_of_different_types_match_and_are_split(spark, fixed_shuffles):
+    rows, lookup = spark.range(0, 5000, numPartitions=16).selectExpr("int(id % 2) AS key"), spark.range(2).toDF("key")
+    joined = attach(rows, lookup, ["key"], "inner")
+    assert joined.count() == 5000 and largest_task_share(joined) < 0.25
+
+
+def test_a_dominant_level_is_split_when_levels_or_shares_are_attached(spark, fixed_shuffles):
+    rows = spark.range(0, 50_000, numPartitions=16).selectExpr("id", "IF(id % 100 < 84, 'N', string(id)) AS loan_intent")
+    coded = fit_preprocessors(rows, ["loan_intent", "id"], ["true"])[0].look_up(rows, "level_no")
+    assert coded.where("loan_intent_level_no IS NOT NULL").count() == 50_000 and largest_task_share(coded) < 0.25
+
+    counts = rows.selectExpr("id AS batch", "'loan_intent' AS feature", "loan_intent AS bucket")
+    shares = profile_reference(rows, ["loan_intent"]).with_shares(counts)
+    assert shares.where("reference_share = 0.84").count() == 42_000 and largest_task_share(shares) < 0.25
