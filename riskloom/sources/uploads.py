@@ -35,7 +35,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     read = numbered_lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{{{','.join(SUFFIXES)}}}"))
     lines = read.selectExpr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name", "*")
     listed = [(name,) for name in files.list_names(spark, folder) if name.endswith(SUFFIXES)]
-    empty = small_table(spark, listed, "file_name string").join(lines.select("file_name").distinct(), "file_name", "anti")
+    empty = small_table(spark, listed, "file_name string").subtract(lines.select("file_name").distinct())
     lines = lines.unionByName(empty.selectExpr("file_name", "file_name AS path", "1L AS line_no", "'' AS line"))
     upload_id = "shiftrightunsigned(xxhash64(max(file_name), bit_xor(xxhash64(line_no, line))), 1) AS upload_id"
     uploads = lines.groupBy("path").agg(*exprs(upload_id))

@@ -56,14 +56,17 @@ def start_calibration_gap(
     spark: SparkSession, feed: Landing, outcomes: Landing, model: CreditModel, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each portfolio's sums over its labelled applications."""
-    scored = model.score(feed.stream(spark, FEED_SCHEMA), ["message_id", "application_id", "portfolio_id", "submitted_at"])
+    kept = ["message_id", "application_id", "portfolio_id", "submitted_at"]
+    scored = model.score(feed.stream(spark, FEED_SCHEMA), kept)
     messages = scored.selectExpr(*_event(0, "submitted_at", "message_id"), "portfolio_id", "pd")
     reports = outcomes.stream(spark, OUTCOME_SCHEMA).selectExpr(*_event(1, "reported_at", "outcome_id"), "loan_status")
     events = stacked([messages, reports]).fillna(-1)
     # An application with very many rows is reduced before it is shuffled.
     reduced = events.mapInPandas(lambda batches: (pd.DataFrame(_latest(_records(b))) for b in batches), events.schema)
     entries = reduced.withColumn("entry", F.expr(f"application_id DIV {APPLICATIONS_PER_ENTRY}")).groupBy("entry")
-    changes = entries.applyInPandasWithState(_changes, CHANGE_SCHEMA, "events binary", "update", GroupStateTimeout.NoTimeout)
+    changes = entries.applyInPandasWithState(
+        _changes, CHANGE_SCHEMA, "events binary", "update", GroupStateTimeout.NoTimeout
+    )
     sums = _portfolio_sums(spark, folder)
 
     def exact_sum(value):
@@ -105,7 +108,7 @@ def _contributions(latest: np.ndarray, sign: int) -> pd.DataFrame:
     message, outcome = latest[:-1], latest[1:]
     counts = (message["application_id"] == outcome["application_id"]) & np.isin(outcome["loan_status"], (0, 1))
     message, status = message[counts], outcome["loan_status"][counts]
-    return pd.DataFrame({"portfolio_id": message["portfolio_id"], "pd": message["pd"], "loan_status": status, "sign": sign})
+    return pd.DataFrame({name: message[name] for name in ("portfolio_id", "pd")}).assign(loan_status=status, sign=sign)
 
 
 def _changes(_entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

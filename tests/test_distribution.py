@@ -120,7 +120,7 @@ def test_keys_of_different_types_match_and_are_split(spark, fixed_shuffles):
 
 
 def test_a_dominant_level_is_split_when_levels_or_shares_are_attached(spark, fixed_shuffles):
-    rows = spark.range(0, 50_000, numPartitions=16).selectExpr("id", "IF(id % 100 < 84, 'N', string(id)) AS loan_intent")
+    rows = spark.range(0, 50_000, 1, 16).selectExpr("id", "IF(id % 100 < 84, 'N', string(id)) AS loan_intent")
     coded = fit_preprocessors(rows, ["loan_intent", "id"], ["true"])[0].look_up(rows, "level_no")
     assert coded.where("loan_intent_level_no IS NOT NULL").count() == 50_000 and largest_task_share(coded) < 0.25
 

@@ -184,7 +184,9 @@ def test_neither_the_cores_nor_the_layout_change_the_trees(spark, monkeypatch):
 
 
 def test_an_infinite_input_is_refused(spark):
-    rows = spark.range(100).selectExpr("id AS row_id", "double(id) AS person_age", "'A' AS loan_intent", "int(id % 2) AS loan_status")
+    rows = spark.range(100).selectExpr(
+        "id AS row_id", "double(id) AS person_age", "'A' AS loan_intent", "int(id % 2) AS loan_status"
+    )
     spoilt = rows.withColumn("person_age", F.expr("IF(row_id = 3, double('inf'), person_age)"))
     with pytest.raises(CheckFailed, match="1 training rows hold a null or infinite input"):
         NativeCategory(trees=1).fit(replace(training_set(rows, "person_age", "loan_intent"), rows=spoilt))
@@ -195,7 +197,8 @@ def test_cleaning_rules_are_saved_with_the_model_and_used_in_scoring(spark, labe
     run_training(labelled, str(tmp_path), Training("logistic", calibration_method="raw", cleaning=cleaning))
     loaded = CreditModel.load(spark, str(tmp_path))
     assert loaded.cleaning == cleaning and "other_debt_missing_flag" in loaded.base.features
-    at_limit, beyond, unknown = column(loaded.score(history_of(spark, *({"person_age": age} for age in (60.0, 61.0, None)))), "pd")
+    applicants = history_of(spark, *({"person_age": age} for age in (60.0, 61.0, None)))
+    at_limit, beyond, unknown = column(loaded.score(applicants), "pd")
     assert at_limit != beyond == unknown
     assert loaded.identity["schema_version"] != trained[0].model.identity["schema_version"]
 
