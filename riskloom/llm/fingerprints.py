@@ -76,8 +76,8 @@ def extensions(
     least = np.zeros_like(most)
     while (least < most).any():
         tried = (least + most + 1) // 2
-        ours, theirs = (side.span_hashes(at - backward * tried, tried) for side, at in ((left, left_at), (right, right_at)))
-        agree = (ours == theirs).all(axis=0)
+        back = backward * tried
+        agree = (left.span_hashes(left_at - back, tried) == right.span_hashes(right_at - back, tried)).all(axis=0)
         least, most = np.where(agree, tried, least), np.where(agree, most, tried - 1)
     return least
 
@@ -123,13 +123,16 @@ def common_extension(left: Column | str, left_start: Column, right: Column | str
     return _on_slices(extended, "long", [left, right], left_start, right_start)
 
 
-def spans_equal(left: Column | str, left_start: Column, right: Column | str, right_start: Column, length: Column) -> Column:
+def spans_equal(
+    left: Column | str, left_start: Column, right: Column | str, right_start: Column, length: Column
+) -> Column:
     """Whether two spans hold the same text; null if one is null or not wholly inside its text."""
 
     def matched(left_texts, right_texts, left_at, right_at, lengths):
         ours, theirs = PrefixHashes(left_texts), PrefixHashes(right_texts)
         valid = _lies_in(ours, left_at, lengths) & _lies_in(theirs, right_at, lengths)
-        same = ours.span_hashes(valid * left_at, valid * lengths) == theirs.span_hashes(valid * right_at, valid * lengths)
+        lengths = valid * lengths
+        same = ours.span_hashes(valid * left_at, lengths) == theirs.span_hashes(valid * right_at, lengths)
         return pa.array(same.all(axis=0), mask=~valid)
 
     return _on_slices(matched, "boolean", [left, right], left_start, right_start, length)

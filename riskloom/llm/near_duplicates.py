@@ -158,7 +158,8 @@ def _deepest_neighbours(entries: DataFrame) -> DataFrame:
     )
     offers = adjacent.selectExpr("depth", "stack(2, a, b, b, a) AS (node, other)")
     ranked = offers.groupBy("node").agg(F.expr("sort_array(collect_list(struct(depth, other)), false) AS offers"))
-    chosen = ranked.selectExpr("node", f"explode(slice(array_distinct(offers.other), 1, {CANDIDATES_PER_NODE})) AS other")
+    deepest = f"slice(array_distinct(offers.other), 1, {CANDIDATES_PER_NODE})"
+    chosen = ranked.selectExpr("node", f"explode({deepest}) AS other")
     return chosen.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
 
 
@@ -232,5 +233,7 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         "most_common", F.expr("IF(is_crowded, coalesce(count, 0), n_shingles)")
     )
     percent = similarity.percent
-    flags = named(is_outsider="component != largest", is_hub=f"{100 + percent} * most_common >= {2 * percent} * n_shingles")
+    # A hub shares enough to be linked with a text that is at least as large as itself.
+    is_hub = f"{100 + percent} * most_common >= {2 * percent} * n_shingles"
+    flags = named(is_outsider="component != largest", is_hub=is_hub)
     return bounded.where(f"100 * most_common >= {percent} * n_shingles").withColumns(flags)

@@ -56,9 +56,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
             rows, *columns = map(pa.array, zip(*pieces))
             yield pa.record_batch([batch["doc_id"].take(rows), *columns], ["doc_id", "piece", "start", "length", "ids"])
 
-    return texts_of(docs).mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary").withColumn(
-        "piece", F.col("piece").cast("int")
-    )
+    pieces = texts_of(docs).mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary")
+    return pieces.withColumn("piece", F.col("piece").cast("int"))
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:

@@ -86,7 +86,8 @@ def fit_quality(
     valid = ratings.where(f"grade BETWEEN 0 AND {top_grade}").join(docs.select("doc_id").distinct(), "doc_id", "semi")
     graded = valid.groupBy("doc_id").agg(F.expr("int(min(grade)) AS grade"))
     drawn = graded.orderBy(F.expr(f"xxhash64({seed}, doc_id)")).limit(most_rated)
-    rated = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    rated = texts_of(docs).join(F.broadcast(drawn), "doc_id")
+    rated = rated.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 
     def featurised(batches):
         for batch in in_slices(batches, SLICE_BYTES, "text"):

@@ -103,4 +103,5 @@ def span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
     """Per document: the base spans' number by kind and their digest, and all spans as text."""
     base = "filter(spans, span -> span.is_base)"
     counts = (f"bigint(size(filter({base}, span -> span.kind = {text(kind)}))) AS n_{kind}" for kind in base_kinds)
-    return found.selectExpr("doc_id", *counts, f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    digest = f"sha2({listed(base)}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")

@@ -70,4 +70,5 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
         spans = as_spans(matches("whole_text", rule.pattern), text(rule.kind), priority, rule.is_base, rule.condition)
         found.append(f"IF(({name} & bit) != 0, {spans}, array())" if name in indexed else spans)
     scanned = work.withColumn("spans", F.expr(without_covered(f"concat({', '.join(found)})")))
-    return taken_back(scanned.withColumn("redacted", F.expr(redacted("whole_text", "spans"))), docs, "spans", "redacted")
+    scanned = scanned.withColumn("redacted", F.expr(redacted("whole_text", "spans")))
+    return taken_back(scanned, docs, "spans", "redacted")

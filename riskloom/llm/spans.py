@@ -23,7 +23,7 @@ def running(values: str, combine: str) -> str:
 
 
 def matches(column: str, pattern: str) -> str:
-    """A pattern's leftmost non-overlapping matches: ``start``, ``stop``, ``value``, and the text ``before`` and ``after``.
+    """The leftmost non-overlapping matches: ``start``, ``stop``, ``value``, and some text ``before`` and ``after``.
 
     Positions are the running lengths of matches and gaps, because indexing into UTF-8 would rescan the text
     for every match. The pattern must not match the empty string.
@@ -69,7 +69,8 @@ def redacted(column: str, spans: str) -> str:
     opening = f"concat({between('greatest(reach[n], 0)', 'span.start')}, '[', upper(span.kind), ']')"
     pieces = f"array_join(transform(ordered, (span, n) -> IF(span.start < reach[n], '', {opening})), '')"
     rebuilt = _with_reach(spans, f"concat({pieces}, {between('element_at(reach, -1)', f'length({column})')})")
-    return f"IF(size({spans}) = 0, {column}, {let('wide', f'encode({column}, {text("UTF-32")})', rebuilt)})"
+    rebuilt = let("wide", f"encode({column}, 'UTF-32')", rebuilt)
+    return f"IF(size({spans}) = 0, {column}, {rebuilt})"
 
 
 def listed(spans: str) -> str:

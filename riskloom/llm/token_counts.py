@@ -106,9 +106,10 @@ def _segments(sized: DataFrame, special_strings: list[str], length: int) -> Data
         for batch in batches:
             for row, text in enumerate(batch["text"]):
                 symbols = f" {as_symbols(text.as_py(), special_strings)} "
-                parts = [symbols[at : at + length].encode(errors="surrogatepass") for at in range(0, len(symbols), length)]
+                starts = range(0, len(symbols), length)
+                parts = pa.array([symbols[at : at + length].encode(errors="surrogatepass") for at in starts])
                 owner = batch.drop_columns("text").take([row] * len(parts))
-                yield owner.append_column("segment", pa.array(range(len(parts)))).append_column("symbols", pa.array(parts))
+                yield owner.append_column("segment", pa.array(starts)).append_column("symbols", parts)
 
     schema = "doc_id long, n_bytes long, digest string, segment long, symbols binary"
     segments = sized.withColumn("digest", F.sha2("text", 256)).mapInArrow(cut, schema)

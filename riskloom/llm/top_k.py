@@ -54,10 +54,10 @@ def search(queries: DataFrame, corpus: DataFrame, k: int = 10, block_components:
         placed = rows.selectExpr("*", f"{query_block} AS query_block", f"{corpus_block} AS corpus_block")
         return placed.repartition(tasks, "query_block", "corpus_block").groupBy("query_block", "corpus_block")
 
-    found = (
-        tiled(asked, f"pmod(xxhash64(row_no), {query_blocks})", f"explode(sequence(0L, {corpus_blocks - 1}L))")
-        .cogroup(tiled(stored, f"explode(sequence(0L, {query_blocks - 1}L))", f"pmod(xxhash64(row_no), {corpus_blocks})"))
-        .applyInArrow(lambda left, right: search_tile(left, right, k), "row_no long, query_id long, vec_id long, score long")
+    one, each = "pmod(xxhash64(row_no), {})".format, "explode(sequence(0L, {} - 1))".format
+    query_tiles = tiled(asked, one(query_blocks), each(corpus_blocks))
+    found = query_tiles.cogroup(tiled(stored, each(query_blocks), one(corpus_blocks))).applyInArrow(
+        lambda left, right: search_tile(left, right, k), "row_no long, query_id long, vec_id long, score long"
     )
     rank = "row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")

@@ -112,8 +112,10 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
     lowered = docs.selectExpr(f"{SHARD} AS shard", f"{BIT} AS bit", f"binary(lower({WHOLE_TEXT})) AS bytes")
     starts = f"sequence(1, greatest(length(bytes), 1), {WINDOW_BYTES})"
+    # Overlapping windows keep the rows small however long a text is.
+    windows = f"transform({starts}, at -> substring(bytes, at, {WINDOW_BYTES + 2}))"
     return (
-        lowered.selectExpr("shard", "bit", f"explode(transform({starts}, at -> substring(bytes, at, {WINDOW_BYTES + 2}))) AS part")
+        lowered.selectExpr("shard", "bit", f"explode({windows}) AS part")
         .withColumn("at", F.expr("explode(sequence(1, greatest(length(part) - 2, 1)))"))
         .where("length(part) > 2")
         .groupBy("shard", F.expr("string(substring(part, at, 3)) AS trigram"))

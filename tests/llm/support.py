@@ -51,6 +51,9 @@ def spans_of(row, only_base=False):
 def brute_force_spans(text, rules):
     """The matches of (kind, pattern, test) rules that pass their test, by start and then in the rules' order."""
     found = [
-        (kind, *match.span()) for kind, pattern, test in rules for match in re.finditer(pattern, text or "") if test(match)
+        (kind, *match.span())
+        for kind, pattern, test in rules
+        for match in re.finditer(pattern, text or "")
+        if test(match)
     ]
     return sorted(found, key=lambda span: span[1])

@@ -24,7 +24,8 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path, monkeypatch):
 
     graded, cleaned, unique, mixed = (table.collect() for table in stored)
     assert 0.7 * given.count() < len(graded) < 0.9 * given.count()
-    assert sum(len(row.text) for row in cleaned) == sum(row.n_chars for row in cleaned) < sum(row.n_chars for row in graded)
+    assert all(len(row.text) == row.n_chars for row in cleaned)
+    assert sum(row.n_chars for row in cleaned) < sum(row.n_chars for row in graded)
     assert len({row.text for row in unique}) == len(unique) < len(cleaned)
     assert set(mixed) < set(unique) and max(Counter(mixed).values()) == 2
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
@@ -33,7 +34,8 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path, monkeypatch):
 def test_odd_rows_and_extra_columns(spark, small_dir):
     given = queries.read_documents(spark, small_dir)
     clean = corpus_pipeline.filter_by_quality(spark, given, small_dir).where("n_chars > 1000").take(2)
-    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, clean[0].text, None, None, None), clean[1], clean[1]]
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, clean[0].text, None, None, None)]
+    rows += [clean[1]] * 2
     docs = with_clashing_columns(rows_of(spark, rows, given.schema))
     *between, packed = through_all_stages(spark, docs, small_dir).values()
     assert all(table.columns == docs.columns for table in between)

@@ -18,7 +18,8 @@ def brute_force(texts, width, percent):
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
     labels = {doc_id: doc_id for doc_id in sets}
     for (a, ours), (b, theirs) in combinations(sets.items(), 2):
-        if labels[a] != labels[b] and ours and (100 + percent) * len(ours & theirs) >= percent * (len(ours) + len(theirs)):
+        common = len(ours & theirs)
+        if common and 100 * common >= percent * (len(ours) + len(theirs) - common) and labels[a] != labels[b]:
             low, high = sorted([labels[a], labels[b]])
             labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
     return {doc_id: (len(sets[doc_id]), label, label == doc_id) for doc_id, label in labels.items()}

@@ -79,7 +79,8 @@ def test_other_kinds_of_tokenizer_are_encoded_by_the_library():
 
 
 def test_sequences_give_back_every_document(spark, path, ids_of, either_join):
-    texts = [None, "", "a<|endoftext|>b", " a" * 15, " a" * 16, " a" * 31, prose(3000), *(prose(n, n) for n in range(9))]
+    texts = [None, "", "a<|endoftext|>b", " a" * 15, " a" * 16, " a" * 31, prose(3000)]
+    texts += [prose(n, n) for n in range(9)]
     placed = packing.pack_documents(with_clashing_columns(docs_of(spark, *texts)), path, capacity=16)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(placed).collect()}
     restored = defaultdict(list)

@@ -42,7 +42,8 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
 def test_unseen_documents_get_their_grades(spark, model):
     docs = docs_of(spark, *(text_of(n % 3, 1000 + n) for n in range(60)))
     found = by_id(quality.grade_documents(docs, model))
-    assert [(round(found[n].expected_grade), found[n].kept) for n in range(60)] == [(0, False), (1, False), (2, True)] * 20
+    assert [round(found[n].expected_grade) for n in range(60)] == [0, 1, 2] * 20
+    assert [found[n].kept for n in range(60)] == [False, False, True] * 20
     assert quality.grade_documents(docs, model, min_grade=1).where("kept").count() == 40
 
 

@@ -23,7 +23,10 @@ PLAIN_RULES = (
     ("access", r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     ("hex", r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
 )
-FRAGMENTS = ("token", "PassWord", "api_KEY", "ſecret", "toKen", "=", " : ", '"', "AKIA", "ABCD1234", "0123abcdef01", "İ😀 ")
+FRAGMENTS = (
+    *("token", "PassWord", "api_KEY", "\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"),
+    *("=", " : ", '"', "AKIA", "ABCD1234", "0123abcdef01", "İ😀 "),
+)
 
 
 def satisfies(text, query):
@@ -53,13 +56,14 @@ def test_base_spans_equal_a_plain_search(spark, either_join):
     texts = ["é" * rng.choice([0, 509, 510, 511]) + "".join(rng.choices(FRAGMENTS, k=25)) for _ in range(600)]
     scanned = scan_secrets(docs_of(spark, *texts))
     found = by_id(scanned)
-    assert [spans_of(found[n], only_base=True) for n in range(600)] == [brute_force_spans(t, PLAIN_RULES) for t in texts]
+    for doc_id, text in enumerate(texts):
+        assert spans_of(found[doc_id], only_base=True) == brute_force_spans(text, PLAIN_RULES)
     assert_runs_no_python(scanned)
 
 
 def test_known_formats_are_added_and_redacted_from_a_stored_index(spark, tmp_path):
     cases = {
-        f"﻿😀 ghp_{'xY' * 18} ok": "﻿😀 [GITHUB_TOKEN] ok",
+        f"\ufeff😀 ghp_{'xY' * 18} ok": "\ufeff😀 [GITHUB_TOKEN] ok",
         f"token=ghp_{'xY' * 18}; {'ab' * 12}": "[ASSIGN]; [HEX]",
         "db://ann:made-up@host.example": "db[URL_PASSWORD]host.example",
         "the bearer of a secret token": "the bearer of a secret token",
@@ -72,8 +76,8 @@ def test_known_formats_are_added_and_redacted_from_a_stored_index(spark, tmp_pat
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "", None), (None, "secret=abcdef", None), (-70, "TOKEN:123456", None), (-70, "no", None)]
-    rows += [(3, "é passwd=qwertz " * 20_000, None)] * 2
+    rows = [(1, None, None), (2, "", None), (None, "secret=abcdef", None), (-70, "TOKEN:123456", None)]
+    rows += [(-70, "no", None)] + [(3, "é passwd=qwertz " * 20_000, None)] * 2
     found = scan_secrets(with_clashing_columns(rows_of(spark, rows))).orderBy("doc_id", "text").collect()
     assert [len(row.spans) for row in found] == [1, 1, 0, 0, 0, 20_000, 20_000]
     assert found[-1].redacted == "é [ASSIGN] " * 20_000 and found[0].shard == "mine"

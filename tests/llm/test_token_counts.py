@@ -12,8 +12,9 @@ from riskloom.llm.vocabularies import read_definition, tokenizer_path
 from tests.llm.support import by_id, docs_of, prose, rows_of, with_clashing_columns
 
 FRAGMENTS = (
-    *("'", "'s", "'RE", "'l", "l", "v", "e", "r", " ", "\n", "\x1c", "\x85", "​", "\0", "İ", "Σ", "ß", "é"),
-    *("̸", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "1", "٣", "!", "...", "😀", "漢", "a", "ha", "</w>"),
+    *("'", "'s", "'RE", "'l", "l", "v", "e", "r", " ", "\n", "\x1c", "\x85", "\u200b", "\0", "e\u0301", "\u0338"),
+    *("İ", "Σ", "ß", "1", "\u0663", "!", "...", "😀", "漢", "a", "ha"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
 )
 
 
@@ -32,7 +33,8 @@ def counted(path):
     machine, special = transducer.Transducer(read_definition(path)), transducer.check_supported(read_definition(path))
 
     def counts(texts, chunk=token_counts.CHUNK_SYMBOLS):
-        return token_counts.read_texts(machine, [transducer.as_symbols(text, special) + " " for text in texts], chunk)[0]
+        symbols = [transducer.as_symbols(text, special) + " " for text in texts]
+        return token_counts.read_texts(machine, symbols, chunk)[0]
 
     return counts
 
@@ -57,7 +59,7 @@ def test_tokens_glued_together_while_the_compiled_part_is_forgotten(counted, lib
 
 
 def test_characters_of_all_scripts(counted, library):
-    texts = [f"a{chr(code)}{chr(code)}́'" for code in (*range(0, 0xD800, 7), *range(0xE000, 0x20000, 11))]
+    texts = [f"a{chr(code)}{chr(code)}\u0301'" for code in (*range(0, 0xD800, 7), *range(0xE000, 0x20000, 11))]
     assert counted(texts).tolist() == expected(library, texts)
 
 

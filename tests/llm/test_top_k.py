@@ -14,14 +14,15 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(asked, corpus, k):
     found = []
     for query_id, query in asked:
-        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id)
+        others = [row for row in corpus if row[0] != query_id]
+        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in others)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(found)
 
 
 def searched(spark, asked, corpus, *options):
-    found = top_k.search(rows_of(spark, asked, VECTORS), with_clashing_columns(rows_of(spark, corpus, VECTORS)), *options)
-    return sorted(map(tuple, found.collect()))
+    sides = (with_clashing_columns(rows_of(spark, rows, VECTORS)) for rows in (asked, corpus))
+    return sorted(map(tuple, top_k.search(*sides, *options).collect()))
 
 
 def test_many_tiles_with_ties_and_a_hot_vector(spark):
@@ -49,7 +50,8 @@ def test_odd_vectors(spark):
 
 
 def test_empty_sides(spark):
-    assert searched(spark, [], [(1, [1])]) == searched(spark, [(1, [1])], []) == searched(spark, [(1, [1])], [(1, [1])]) == []
+    assert searched(spark, [], [(1, [1])]) == searched(spark, [(1, [1])], []) == []
+    assert searched(spark, [(1, [1])], [(1, [1])]) == []
 
 
 def test_quantizing_rounds_down_and_drops_what_is_not_finite(spark):
