@@ -11,57 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.functions.sql import exprs, number, quoted
+from riskloom.functions.sql import number, quoted
 from riskloom.llm.rows import ROW_KEY, WHOLE_TEXT, set_aside, taken_back
 from riskloom.operators.joins import attach
 from riskloom.sources.workspace import materialize
 
 # An estimate within this many standard errors of the threshold decides nothing.
 DOUBT_ERRORS = 8
+MIRROR_SIZE_DEVIATION = 0.1
 LINES = rf"split({WHOLE_TEXT}, '\n')"
 PADDING = r"' \t\r'"
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """One narrow row per line that is not blank: its document, ``site``, ``line_no`` and 128-bit ``line_hash``."""
-    keyed = docs.selectExpr(f"{ROW_KEY} AS row_key", "doc_id", f"xxhash64({quoted(site)}) AS site", f"{LINES} AS lines")
+    about = (f"{ROW_KEY} AS row_key", "octet_length(text) AS doc_bytes", f"xxhash64({quoted(site)}) AS site")
     return (
-        keyed.selectExpr("row_key", "doc_id", "site", "posexplode(lines) AS (line_no, line)")
+        docs.selectExpr(*about, f"{LINES} AS lines")
+        .selectExpr("row_key", "doc_bytes", "site", "posexplode(lines) AS (line_no, line)")
         .withColumn("line", F.expr(f"btrim(line, {PADDING})"))
         .where("line != ''")
         .selectExpr("* EXCEPT (line)", "unhex(md5(line)) AS line_hash")
     )
 
 
-def cross_site_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
-    """The ``hashed_lines`` on ``min_sites`` sites or more: ``line_hash``, ``sites``, ``is_exact``, ``first_doc``."""
+def cross_site_lines(lines: DataFrame, min_sites: int, spare_mirrors: bool = False, sketch_bits: int = 12) -> DataFrame:
+    """The ``hashed_lines`` on ``min_sites`` sites or more: ``line_hash``, ``sites``, and whether that ``is_exact``."""
     # The extra two cover small counts, where a sketch errs by whole sites rather than by a share.
     doubt = number(DOUBT_ERRORS * 1.04 / sqrt(2**sketch_bits) * min_sites + 2)
+    is_spared = f"stddev_pop(ln(doc_bytes)) < {MIRROR_SIZE_DEVIATION}" if spare_mirrors else "false"
     sketched = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"),
-        *exprs("count(*) AS occurrences", "min(doc_id) AS first_doc"),
+        F.expr(f"count(*) >= {min_sites} AND NOT {is_spared} AS is_eligible"),
     )
-    suspects = materialize(sketched.where(f"occurrences >= {min_sites} AND sites >= {min_sites} - {doubt}"))
+    suspects = materialize(sketched.where(f"is_eligible AND sites >= {min_sites} - {doubt}"))
     is_clear = F.expr(f"sites >= {min_sites} + {doubt}")
-    close = suspects.where(~is_clear).select("line_hash", "first_doc")
     recounted = (
-        attach(lines.select("line_hash", "site"), close, ["line_hash"], "inner")
-        .groupBy("line_hash", "first_doc")
+        attach(lines.select("line_hash", "site"), suspects.where(~is_clear).select("line_hash"), ["line_hash"], "inner")
+        .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("sites"))
         .where(f"sites >= {min_sites}")
     )
-    estimated = suspects.where(is_clear).selectExpr("line_hash", "sites", "false AS is_exact", "first_doc")
+    estimated = suspects.where(is_clear).selectExpr("line_hash", "sites", "false AS is_exact")
     return estimated.unionByName(recounted.withColumn("is_exact", F.lit(True)))
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str = "source", keep_first: bool = False, sketch_bits: int = 12
+    docs: DataFrame, min_sites: int = 5, site: str = "source", spare_mirrors: bool = False, sketch_bits: int = 12
 ) -> DataFrame:
     """Every row, its ``text`` without the lines found on ``min_sites`` sites or more, ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are compared without the spaces, tabs and carriage returns around them.
-    Blank lines stay. With ``keep_first``, a line stays in the document with the smallest id that has it, so a
-    widely mirrored article survives once.
+    Blank lines stay. Use ``spare_mirrors`` ahead of near-duplicate detection: a line whose documents all have
+    about the same size then counts as part of a mirrored article and stays. Otherwise the article's copies
+    would vanish, and its near copies would be left as unrelated scraps.
 
     A null text stays null and, like an empty one, has no lines. All null sites count as one site. Repeated
     rows add no site and are all returned. Other columns pass through, unless named like a result.
@@ -69,10 +72,8 @@ def remove_boilerplate(
     if min_sites < 2:
         raise InputError("boilerplate is shared by at least two sites")
     lines = materialize(hashed_lines(docs, site))
-    shared = cross_site_lines(lines, min_sites, sketch_bits).select("line_hash", "first_doc")
+    shared = cross_site_lines(lines, min_sites, spare_mirrors, sketch_bits).select("line_hash")
     doomed = attach(lines, shared, ["line_hash"], "inner")
-    if keep_first:
-        doomed = doomed.where("doc_id IS DISTINCT FROM first_doc")
     removals = doomed.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     work = attach(set_aside(docs, row_key=ROW_KEY, text="string(text)"), removals, ["row_key"])

@@ -26,10 +26,10 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     assert by_id(boilerplate.remove_boilerplate(docs, 600, sketch_bits=7))[0].text == "rare\nbelow"
 
 
-def test_a_mirrored_article_can_survive_once(spark):
-    docs = rows_of(spark, [(7 - n, "title\nbody", f"s{n}") for n in range(3)])
-    kept = by_id(boilerplate.remove_boilerplate(docs, 3, keep_first=True))
-    assert {doc_id: row.text for doc_id, row in kept.items()} == {5: "title\nbody", 6: "", 7: ""}
+def test_a_mirrored_article_can_be_spared_while_its_footer_goes(spark):
+    rows = [(n, f"title\nthe body\nby {n}\nfooter", f"s{n}") for n in range(3)] + [(3, "word " * 30 + "\nfooter", "s0")]
+    spared, stripped = (boilerplate.remove_boilerplate(rows_of(spark, rows), 3, spare_mirrors=s) for s in (True, False))
+    assert (by_id(spared)[1].text, by_id(stripped)[1].text) == ("title\nthe body\nby 1", "by 1")
 
 
 def test_odd_rows(spark):
