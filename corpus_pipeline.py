@@ -22,9 +22,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each cross-site line in its first document only. A document that had nothing else goes."""
+    """Remove cross-site lines, leaving mirrored articles to the next stage. A document with nothing else goes."""
     work = set_aside(docs, doc_id="doc_id", text="text", source="source")
-    cleaned = boilerplate.remove_boilerplate(work, keep_first=True).where(r"n_removed = 0 OR text RLIKE r'\S'")
+    cleaned = boilerplate.remove_boilerplate(work, spare_mirrors=True).where(r"n_removed = 0 OR text RLIKE r'\S'")
     return taken_back(cleaned.withColumn("n_chars", F.length("text").cast("long")), docs, "text", "n_chars")
 
 
