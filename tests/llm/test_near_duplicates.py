@@ -7,7 +7,9 @@ from itertools import combinations
 from riskloom.llm import near_duplicates, queries
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from riskloom.sql_definitions import definition_of
 from tests.llm.support import by_id, docs_of, prose, rows_of, with_clashing_columns
+from tests.support import assert_same_rows, run_sql
 
 
 def brute_force(texts, width, percent):
@@ -76,6 +78,6 @@ def test_components_of_a_long_chain_and_a_wide_star(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [2, 501, 2000]
 
 
-def test_the_query_on_the_supplied_documents(spark, data_dir):
-    texts = {row.doc_id: row.text for row in queries.read_documents(spark, data_dir).collect()}
-    assert as_tuples(queries.near_duplicate_components(spark, data_dir)) == brute_force(texts, 3, 85)
+def test_the_query_equals_its_sql(spark, data_dir):
+    expected = run_sql(data_dir, definition_of(queries.near_duplicate_components))
+    assert_same_rows(queries.near_duplicate_components(spark, data_dir).toArrow(), expected)
