@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import Lookup
-from riskloom.sources.workspace import materialize_measured
+from riskloom.sources.tables import small_table, store
+from riskloom.sources.workspace import scratch_folder
 
 LINKS_PER_TASK = 100_000
 
@@ -19,18 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     are found by an aggregate and attached by a salted join, so a node may have any number of links.
     """
     passes, remaining = [], links.where("a != b")
-    while True:
-        remaining, measured = materialize_measured(remaining, "count(*) AS links")
-        if not measured["links"]:
-            break
-        tasks = ceil(measured["links"] / LINKS_PER_TASK) + 1
-        choices = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        leader = F.expr(f"min_by(choice, xxhash64({len(passes)}, choice)) AS component")
-        passes.append(Lookup.of(choices.groupBy("node").agg(leader).coalesce(tasks)))
-        contracted = relabelled(relabelled(remaining, "a", passes[-1]), "b", passes[-1]).where("a != b")
-        remaining = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().coalesce(tasks)
-
-    found = passes[0].rows if passes else remaining.toDF("node", "component")
+    with scratch_folder(links.sparkSession, "components") as folder:
+        # A checkpoint would hand on the optimizer's size estimate, whose digits triple with each pass.
+        while size := (remaining := store(remaining, f"{folder}/{len(passes)}")).count():
+            tasks = ceil(size / LINKS_PER_TASK) + 1
+            choices = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
+            leader = F.expr(f"min_by(choice, xxhash64({len(passes)}, choice)) AS component")
+            passes.append(Lookup.of(choices.groupBy("node").agg(leader).coalesce(tasks)))
+            contracted = relabelled(relabelled(remaining, "a", passes[-1]), "b", passes[-1]).where("a != b")
+            remaining = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().coalesce(tasks)
+
+    found = passes[0].rows if passes else small_table(links.sparkSession, [], "node long, component long")
     for later in passes[1:]:
         found = relabelled(found, "component", later)
     return found
