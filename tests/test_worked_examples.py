@@ -94,7 +94,8 @@ def test_leaderboards(spark, tables):
     rows = scores(FIVE * 20) + scores(FIVE * 20, "twin") + scores(sharp * 20, "sharp") + scores([(0.5, 0)], "one_class")
     rows += scores(FIVE * 19, client="C2") + scores(FIVE * 20, client="nobody")
     rows += scores(FIVE * 19, "twin", "C2") + scores(FIVE * 20, "twin", None)
-    folder = tables(rows, loan_applicants=history_of(spark, {}, {"state": "Lower"}, {"client_id": "C1", "state": "Late"}))
+    history = history_of(spark, {}, {"state": "Lower"}, {"client_id": "C1", "state": "Late"})
+    folder = tables(rows, loan_applicants=history)
     overall = by_key(evaluation.model_leaderboard(spark, folder), "model_key")
     assert {key: row[-2:] for key, row in overall.items()} == {"sharp": (1.5, 1), "m": (1.75, 2), "twin": (1.75, 3)}
     assert overall["m"][1:6] == approx((295, *FIVE_METRICS))
