@@ -93,7 +93,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles", "signature")
-        .agg(F.min(itself).alias("first_row"))
+        .agg(F.min(itself).alias("first_row"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = materialize(_shared_regions(nodes, similarity))
@@ -104,9 +104,11 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = relabelled(entries.selectExpr("region", "node", "n_shingles", "node AS component"), "component", early)
     late = Lookup.of(connected_components(_remaining_links(members, sets, similarity)))
 
-    grouped = nodes.selectExpr("set_key", "first_row", "node AS component")
+    grouped = nodes.selectExpr("set_key", "first_row", "n_rows", "node AS component")
     grouped = relabelled(relabelled(grouped, "component", early), "component", late)
-    keepers = attach(grouped, grouped.groupBy("component").agg(F.min("first_row").alias("keeper")), ["component"])
+    groups = grouped.groupBy("component").agg(*exprs("min(first_row) AS keeper", "sum(n_rows) AS n_rows"))
+    # Most rows are alone and keep themselves; they stay out of both lookups.
+    keepers = attach(grouped, groups.where("n_rows > 1").drop("n_rows"), ["component"], "inner")
     found = attach(sketches.drop("signature"), keepers.select("set_key", "keeper"), ["set_key"])
     return found.withColumn("keeper", F.coalesce("keeper", itself))
 
