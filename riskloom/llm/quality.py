@@ -97,14 +97,20 @@ def fit_quality(
             values = as_lists(cells.values[order].astype(np.float32), lengths)
             yield batch.drop_columns("text").append_column("features", features).append_column("values", values)
 
-    schema = "doc_id long, grade int, features array<int>, values array<float>"
-    sample = rated.mapInArrow(featurised, schema).toArrow().sort_by("doc_id")
-    if not sample.num_rows:
-        return OrdinalModel(np.empty(0, np.uint32), np.empty(0), np.full(top_grade, -np.inf))
-    features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    rows = np.arange(sample.num_rows).repeat(pc.list_value_length(sample["features"]).to_numpy())
-    cells = SparseRows(sample.num_rows, rows, features.view(np.uint32), values)
-    return fit_ordinal(cells, sample["grade"].to_numpy(), top_grade, sparsity)
+    def fitted(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
+        rows = np.arange(sample.num_rows, dtype=np.int32).repeat(pc.list_value_length(sample["features"]).to_numpy())
+        cells = SparseRows(sample.num_rows, rows, features.view(np.uint32), values)
+        model = fit_ordinal(cells, sample["grade"].to_numpy(), top_grade, sparsity)
+        return pa.table([[model.features.astype(np.int64)], [model.weights], [model.thresholds]], model._fields)
+
+    sample = rated.mapInArrow(featurised, "doc_id long, grade int, features array<int>, values array<float>")
+    # The bounded sample is fitted by one task, so only the model travels to the submitting process.
+    schema = "features array<long>, weights array<double>, thresholds array<double>"
+    found = sample.groupBy().applyInArrow(fitted, schema).first()
+    features, weights, thresholds = found or ([], [], [-np.inf] * top_grade)
+    return OrdinalModel(np.uint32(features), np.float64(weights), np.float64(thresholds))
 
 
 def grade_documents(
