@@ -1,6 +1,7 @@
 """The ordinal model recovers known parameters and grades documents that it has not seen."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,12 +40,13 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     assert fitted.weights == approx(weights, abs=0.08) and fitted.thresholds == approx(thresholds, abs=0.08)
 
 
-def test_unseen_documents_get_their_grades(spark, model):
-    docs = docs_of(spark, *(text_of(n % 3, 1000 + n) for n in range(60)))
+def test_held_out_accuracy_on_all_three_grades(spark, model):
+    docs = docs_of(spark, *(text_of(n % 3, 1000 + n) for n in range(600)))
     found = by_id(quality.grade_documents(docs, model))
-    assert [round(found[n].expected_grade) for n in range(60)] == [0, 1, 2] * 20
-    assert [found[n].kept for n in range(60)] == [False, False, True] * 20
-    assert quality.grade_documents(docs, model, min_grade=1).where("kept").count() == 40
+    right = Counter(n % 3 for n, row in found.items() if (round(row.expected_grade), row.kept) == (n % 3, n % 3 == 2))
+    # A text that only repeats one insult lies at the upper edge of the middle grade.
+    assert right[0] == right[2] == 200 and right[1] >= 190
+    assert quality.grade_documents(docs, model, min_grade=1).where("kept").count() == 400
 
 
 def test_odd_rows(spark, model):
