@@ -16,6 +16,9 @@ def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int, *columns: str)
         firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // most_bytes, prepend=-1))
         for first, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, stop - first)
+        # Workers outlive their tasks, and would otherwise keep their peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

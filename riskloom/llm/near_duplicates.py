@@ -29,7 +29,7 @@ from riskloom.llm.shingles import adjacent_entries, as_column, shingle_sets, sig
 from riskloom.operators.joins import Lookup, attach
 from riskloom.sources.workspace import materialize
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 HASH_BYTES = 2
 MAX_DEPTH = 24
 CANDIDATES_PER_NODE = 3

@@ -20,7 +20,7 @@ from riskloom.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from riskloom.llm.rows import WHOLE_TEXT, set_aside, taken_back, texts_of
 from riskloom.sources import files
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 # A word's first letters carry what was learned about it over to its other forms.
 STEM_LETTERS = 4
 # Style has few features, each seen in many documents. Larger values mean less penalty than for single words.

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -45,13 +46,17 @@ def byte_alphabet() -> list[str]:
 
 def encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to the ids that ``tokenizers`` gives it, without added tokens, cuts or padding."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     ranked = _as_ranked_bytes(json.loads(definition))
 
+    @cache
+    def library():
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def by_definition(text):
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return np.array(library().encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def by_ranks(text):
         try:
