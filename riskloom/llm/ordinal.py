@@ -10,6 +10,7 @@ FEWEST_FEATURE_ROWS = 2
 RIDGE = 1e-3
 MOST_STEPS = 1000
 TOLERANCE = 1e-4
+CELLS_AT_ONCE = 2**18
 
 
 class SparseRows(NamedTuple):
@@ -30,10 +31,34 @@ class OrdinalModel(NamedTuple):
 
     def tails(self, cells: SparseRows) -> np.ndarray:
         """For each row, the probabilities of reaching at least grade 1, 2 and so on."""
-        at = np.searchsorted(self.features, cells.features)
-        known = np.append(self.features.astype(np.int64), -1)[at] == cells.features
-        scores = np.bincount(cells.rows[known], self.weights[at[known]] * cells.values[known], cells.count)
-        return sigmoid(scores[:, None] - self.thresholds)
+        return sigmoid(Design(cells, self.features).scores(self.weights)[:, None] - self.thresholds)
+
+
+class Design:
+    """The cells of some sorted features as a matrix, held in short stretches so that products need little memory."""
+
+    def __init__(self, cells: SparseRows, features: np.ndarray):
+        self.height, self.width, self.stretches = cells.count, len(features), []
+        padded = np.append(features.astype(np.int64), -1)
+        for start in range(0, len(cells.rows), CELLS_AT_ONCE):
+            some = slice(start, start + CELLS_AT_ONCE)
+            columns = np.searchsorted(features, cells.features[some]).astype(np.int32)
+            known = padded[columns] == cells.features[some]
+            self.stretches.append((cells.rows[some][known], columns[known], cells.values[some][known]))
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of values, weighted by column."""
+        total = np.zeros(self.height)
+        for rows, columns, values in self.stretches:
+            total += np.bincount(rows, weights.take(columns) * values, self.height)
+        return total
+
+    def column_sums(self, weights: np.ndarray, squared: bool = False) -> np.ndarray:
+        """Each column's sum of values or of their squares, weighted by row."""
+        total = np.zeros(self.width)
+        for rows, columns, values in self.stretches:
+            total += np.bincount(columns, weights.take(rows) * (values**2 if squared else values), self.width)
+        return total
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -46,15 +71,11 @@ def fit_ordinal(cells: SparseRows, grades: np.ndarray, top_grade: int, sparsity:
 
     Each grade gets one more row without features, so a grade that nobody gave still has a finite threshold.
     """
-    features, columns, seen = np.unique(cells.features, return_inverse=True, return_counts=True)
-    is_common = seen >= FEWEST_FEATURE_ROWS
-    used = is_common[columns]
-    features, columns = features[is_common], (is_common.cumsum() - 1)[columns[used]]
-    rows, values, width = cells.rows[used], cells.values[used], len(features)
-    grades = np.append(grades, np.arange(top_grade + 1))
+    features, seen = np.unique_counts(cells.features)
+    features, grades = features[seen >= FEWEST_FEATURE_ROWS], np.append(grades, np.arange(top_grade + 1))
+    design, width = Design(cells._replace(count=len(grades)), features), len(features)
     # The solver works on columns of similar length, which makes it converge many times sooner.
-    scale = np.sqrt(1 + np.bincount(columns, values**2, width)) ** -0.5
-    values = values * scale[columns]
+    scale = np.sqrt(1 + design.column_sums(np.ones(len(grades)), squared=True)) ** -0.5
 
     def thresholds_of(point):
         """The first threshold is free and the others add a positive gap each, which keeps them in order."""
@@ -62,7 +83,7 @@ def fit_ordinal(cells: SparseRows, grades: np.ndarray, top_grade: int, sparsity:
 
     def objective(point):
         weights, bounds = point[:width], np.concatenate([[-np.inf], thresholds_of(point), [np.inf]])
-        scores = np.bincount(rows, weights[columns] * values, len(grades))
+        scores = design.scores(weights * scale)
         above, below, gap = scores - bounds[grades], bounds[grades + 1] - scores, np.diff(bounds)[grades]
         # P(grade) = sigmoid(above) * sigmoid(below) * (1 - exp(-gap)), which stays accurate in the tails.
         inside = np.maximum(-np.expm1(-gap), 1e-300)
@@ -71,7 +92,7 @@ def fit_ordinal(cells: SparseRows, grades: np.ndarray, top_grade: int, sparsity:
         on_bounds = np.bincount(grades, up + widen)[1:] - np.bincount(grades, down + widen)[:-1]
         on_gaps = on_bounds[::-1].cumsum()[::-1] * np.append(1, sigmoid(point[width + 1 :]))
         ridge = RIDGE * weights * scale**2
-        on_weights = np.bincount(columns, (down - up)[rows] * values, width) + ridge
+        on_weights = design.column_sums(down - up) * scale + ridge
         return loss + ridge @ weights / 2, np.append(on_weights, on_gaps)
 
     point = minimise(objective, np.append(sparsity * scale, np.zeros(top_grade)))

@@ -40,6 +40,16 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     assert fitted.weights == approx(weights, abs=0.08) and fitted.thresholds == approx(thresholds, abs=0.08)
 
 
+def test_products_by_stretches_equal_those_of_the_whole_matrix(monkeypatch):
+    monkeypatch.setattr(ordinal, "CELLS_AT_ONCE", 7)
+    rng, used = np.random.default_rng(6), np.array([1, 2, 4])
+    matrix, by_row, by_column = rng.normal(size=(10, 6)), rng.normal(size=10), rng.normal(size=3)
+    design = ordinal.Design(ordinal.SparseRows(10, *np.indices(matrix.shape).reshape(2, -1), matrix.ravel()), used)
+    assert design.scores(by_column) == approx(matrix[:, used] @ by_column)
+    assert design.column_sums(by_row) == approx(by_row @ matrix[:, used])
+    assert design.column_sums(by_row, squared=True) == approx(by_row @ matrix[:, used] ** 2)
+
+
 def test_held_out_accuracy_on_all_three_grades(spark, model):
     docs = docs_of(spark, *(text_of(n % 3, 1000 + n) for n in range(600)))
     found = by_id(quality.grade_documents(docs, model))
