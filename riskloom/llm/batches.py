@@ -7,6 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 * 2**20
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on send small batches to Python, unless the session has a limit of its own. No result changes.
+
+    By default a batch holds 10,000 whole texts, and each task buffers it several times over outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(TEXT_BATCH_BYTES))
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int, *columns: str) -> Iterator[pa.RecordBatch]:

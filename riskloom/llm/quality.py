@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import named, number
-from riskloom.llm.batches import as_lists, hashes_of, in_slices, scrambled, words_of
+from riskloom.llm.batches import as_lists, hashes_of, in_slices, limit_text_batches, scrambled, words_of
 from riskloom.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from riskloom.llm.rows import WHOLE_TEXT, set_aside, taken_back, texts_of
 from riskloom.sources import files
@@ -83,6 +83,7 @@ def fit_quality(
     """
     if top_grade < 1:
         raise InputError("an ordinal model needs at least two grades")
+    limit_text_batches(docs.sparkSession)
     valid = ratings.where(f"grade BETWEEN 0 AND {top_grade}").join(docs.select("doc_id").distinct(), "doc_id", "semi")
     graded = valid.groupBy("doc_id").agg(F.expr("int(min(grade)) AS grade"))
     drawn = graded.orderBy(F.expr(f"xxhash64({seed}, doc_id)")).limit(most_rated)
@@ -125,6 +126,7 @@ def grade_documents(
     min_grade = len(model.thresholds) if min_grade is None else min_grade
     if not 1 <= min_grade <= len(model.thresholds):
         raise InputError(f"min_grade must be from 1 to {len(model.thresholds)}")
+    limit_text_batches(docs.sparkSession)
     # The model has no more weights than the bounded sample had features.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
