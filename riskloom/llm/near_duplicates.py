@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import as_rows, exprs, named
-from riskloom.llm.batches import in_slices
+from riskloom.llm.batches import in_slices, limit_text_batches
 from riskloom.llm.components import connected_components, relabelled
 from riskloom.llm.rows import ROW_KEY, WHOLE_TEXT, set_aside, taken_back
 from riskloom.llm.shingles import adjacent_entries, as_column, shingle_sets, signatures, spanning_links
@@ -87,6 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with the ``keeper`` of its component: the ``doc_id`` and ``row_key`` that come first in it."""
+    limit_text_batches(docs.sparkSession)
     keyed = docs.selectExpr(f"{ROW_KEY} AS row_key", "bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
     itself = F.expr("struct(isnull(doc_id) AS is_unnamed, doc_id, row_key)")
     sketches = materialize(_sketched(keyed, similarity))
