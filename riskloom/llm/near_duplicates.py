@@ -34,7 +34,9 @@ HASH_BYTES = 2
 MAX_DEPTH = 24
 CANDIDATES_PER_NODE = 3
 CROWDED_MEMBERS = 32
+# A tile's memory follows its shingles. Its time follows its probes times its shingles, so rows are bounded too.
 BLOCK_SHINGLES = 250_000
+BLOCK_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -189,9 +191,10 @@ def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     )
     contenders = _contenders(_in_divided_regions(members), sets, similarity)
     seats = materialize(contenders.selectExpr("*", as_rows(roles)).where("applies"))
+    room = f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_ROWS})"
     panels = seats.groupBy("region", "panel").agg(
-        F.expr(f"ceil(sum(IF(is_probe, n_shingles, 0)) / {BLOCK_SHINGLES}) AS probe_blocks"),
-        F.expr(f"ceil(sum(IF(is_probe, 0, n_shingles)) / {BLOCK_SHINGLES}) AS target_blocks"),
+        F.expr(f"ceil(sum(IF(is_probe, {room}, 0)) / {BLOCK_SHINGLES}) AS probe_blocks"),
+        F.expr(f"ceil(sum(IF(is_probe, 0, {room})) / {BLOCK_SHINGLES}) AS target_blocks"),
     )
     tiled = (
         attach(seats, panels.where("probe_blocks > 0 AND target_blocks > 0"), ["region", "panel"], "inner")

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from riskloom.llm import near_duplicates, queries
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -38,8 +40,9 @@ def as_tuples(found):
     return {doc_id: row[1:] for doc_id, row in by_id(found).items()}
 
 
-def test_crowds_chains_and_templates_around_the_threshold(spark, either_join, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+@pytest.mark.parametrize("bound", [("BLOCK_SHINGLES", 3000), ("BLOCK_ROWS", 20)])
+def test_crowds_chains_and_templates_around_the_threshold(spark, either_join, monkeypatch, bound):
+    monkeypatch.setattr(near_duplicates, *bound)
     scroll = prose(400, 1).split()
     texts = [edited(prose(150, 2), 2 + n % 5, n) for n in range(150)]
     texts += [" ".join(scroll[6 * n : 6 * n + 100]) for n in range(40)]
