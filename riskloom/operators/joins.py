@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from riskloom.functions.sql import quoted
 from riskloom.sources.workspace import materialize_measured
@@ -19,13 +19,16 @@ HOT_KEYS = 200
 
 def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
     """Roughly what a value takes in a row of a broadcast table."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType, depth) for f in kind)
     if isinstance(kind, ArrayType):
         item = _bytes_of(f"item{depth}", kind.elementType, depth + 1)
         return f"coalesce(aggregate({value}, 24L, (so_far, item{depth}) -> so_far + {item}), 8L)"
+    if isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_bytes_of(f"{side}({value})", ArrayType(item), depth) for side, item in sides.items())
     return "8L"
 
 

@@ -11,7 +11,7 @@ from riskloom.errors import InputError
 from riskloom.operators import distribution
 from riskloom.operators.distribution import SLICE_ROWS_SETTING, Distribution
 from riskloom.operators.drift import profile_reference
-from riskloom.operators.joins import BROADCAST_BYTES_SETTING, attach
+from riskloom.operators.joins import BROADCAST_BYTES_SETTING, Lookup, attach
 from riskloom.operators.preprocessing import fit_preprocessors
 from riskloom.operators.reshape import with_position
 from riskloom.sources.tables import small_table
@@ -119,6 +119,13 @@ def test_keys_of_different_types_match_and_are_split(spark, fixed_shuffles):
     assert joined.count() == 5000 and largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("value", ["binary(wide)", "map(1, wide)", "array(struct(map(wide, 1)))"])
+def test_a_lookup_is_measured_by_the_contents_of_any_type(spark, value):
+    rows = spark.range(1, 10).selectExpr("id", "repeat('x', 1000) AS wide")
+    held = rows.selectExpr("id", f"{value} AS held").unionByName(spark.range(1), allowMissingColumns=True)
+    assert 9000 < Lookup.of(held).measured["bytes"] < 11_000
+
+
 def test_a_dominant_level_is_split_when_levels_or_shares_are_attached(spark, fixed_shuffles):
     rows = spark.range(0, 50_000, 1, 16).selectExpr("id", "IF(id % 100 < 84, 'N', string(id)) AS loan_intent")
     coded = fit_preprocessors(rows, ["loan_intent", "id"], ["true"])[0].look_up(rows, "level_no")
