@@ -5,6 +5,7 @@ capacity whatever the corpus. Pieces then take the planned slots by their rank w
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
+from riskloom.functions.sql import quoted
 from riskloom.llm.batches import in_slices
-from riskloom.llm.rows import ranked_as_stored, set_aside, taken_back, texts_of
+from riskloom.llm.rows import STORED_SPLIT, ranked_as_stored, set_aside, taken_back, texts_of
 from riskloom.llm.vocabularies import encoder, once_per_worker, read_definition
 from riskloom.sources.tables import small_table
 
@@ -40,9 +42,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
     ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Every row
     counts, whether or not its id is null or repeated. Other columns are ignored.
     """
+    return _pieces_of(texts_of(docs), tokenizer_file, capacity, end_id)
+
+
+def _pieces_of(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+    """The pieces of each ``text``, beside the other columns of its row."""
     if capacity < 1:
         raise InputError("a sequence must hold at least one token")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer_file)})
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer_file)})
 
     def cut(batches):
         encode = once_per_worker(shared, encoder)
@@ -54,9 +61,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
                     start = max(0, stop - capacity)
                     pieces.append((row, piece, start, stop - start, ids[start:stop].tobytes()))
             rows, *columns = map(pa.array, zip(*pieces))
-            yield pa.record_batch([batch["doc_id"].take(rows), *columns], ["doc_id", "piece", "start", "length", "ids"])
+            own = batch.drop_columns("text").take(rows)
+            yield pa.record_batch([*own.columns, *columns], [*own.column_names, "piece", "start", "length", "ids"])
 
-    pieces = texts_of(docs).mapInArrow(cut, "doc_id long, piece long, start long, length long, ids binary")
+    carried = texts.drop("text").schema.toNullable().toDDL()
+    pieces = texts.mapInArrow(cut, f"{carried}, piece long, start long, length long, ids binary")
     return pieces.withColumn("piece", F.col("piece").cast("int"))
 
 
@@ -88,18 +97,40 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def spread_over_phases(plan: list[Slots], phases: int) -> list[Slots]:
+    """The same sequences, dealt in turn to ``phases`` stretches that use up each length's ranks one after another.
+
+    Every stretch then holds an even share of each kind of sequence. The plan grows ``phases``-fold at most.
+    """
+    if phases < 1:
+        raise InputError("packing needs at least one phase")
+    spread, placed, opened = [], Counter(), 0
+    for phase in range(phases):
+        earlier = opened
+        for length, _, n_slots, first_sequence, each, offset in plan:
+            first, stop = (len(range(phase, first_sequence + n, phases)) for n in (0, n_slots // each))
+            if count := (stop - first) * each:
+                spread.append(Slots(length, placed[length], count, earlier + first, each, offset))
+                placed[length] += count
+                opened = max(opened, earlier + stop)
+    return spread
+
+
+def place_pieces(pieces: DataFrame, capacity: int = 1024, phases: int = 1, order: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots in the
-    order of the input, and repeated rows each get one. No rows give no sequences.
+    order of the input, and repeated rows each get one. No rows give no sequences. See ``spread_over_phases``
+    for ``phases``, and ``ranked_as_stored`` for the column that ``order`` may name.
     """
-    ranked, counts = ranked_as_stored(set_aside(pieces, length="bigint(length)"), ["length"])
+    ordering = {"stretch": quoted(order)} if order else {}
+    work = set_aside(pieces, length="bigint(length)", **ordering)
+    ranked, counts = ranked_as_stored(work, ["length"], list(ordering))
     histogram = dict(counts.limit(capacity + 1).collect())
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise InputError(f"every piece needs a length from 1 to {capacity}")
     schema = ", ".join(f"{name} long" for name in Slots._fields)
-    plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema)
+    plan = small_table(pieces.sparkSession, spread_over_phases(plan_slots(histogram, capacity), phases), schema)
     slotted = ranked.join(F.broadcast(plan), "length").withColumn("slot", F.expr("rank - first_rank"))
     placed = slotted.where("slot >= 0 AND slot < n_slots").selectExpr(
         "*",
@@ -114,6 +145,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     return place_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 
 
+def pack_in_stored_order(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, phases: int = 16
+) -> DataFrame:
+    """Like ``pack_documents``, for one table that was written in training order: ``sequence_id`` follows that order.
+
+    It takes no more sequences. Of ``phases`` equal ranges of ids, each holds about the matching share of the
+    pieces of every length, so a curriculum survives at that resolution once each length has many pieces. A
+    frame that is not read from files counts in its own order.
+    """
+    pieces = _pieces_of(texts_of(docs).withColumn("split", F.expr(STORED_SPLIT)), tokenizer_file, capacity, end_id)
+    return place_pieces(pieces, capacity, phases, order="split").drop("split")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -11,6 +11,9 @@ from riskloom.sources.workspace import materialize
 WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 # Ids may be null or repeated, so a row is known by its id and its text together.
 ROW_KEY = f"unhex(md5(concat(coalesce(string(doc_id), ''), ':', {WHOLE_TEXT})))"
+# Spark reads a table's files by size, not in the order it wrote them. Their names and offsets restore that order.
+_FILE_NUMBER = r"bigint('0' || regexp_extract(input_file_name(), r'/part-(\d{1,18})-[^/]*c(\d{3,18})\.[^/]*$', %d))"
+STORED_SPLIT = f"array({_FILE_NUMBER % 1}, {_FILE_NUMBER % 2}, input_file_block_start())"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -34,19 +37,23 @@ def taken_back(work: DataFrame, original: DataFrame, *results: str) -> DataFrame
     return work.select(*own, *(name for name in results if name not in present))
 
 
-def ranked_as_stored(frame: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def ranked_as_stored(
+    frame: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``rank`` from 0 within ``by``, in the frame's order; and the ``n`` rows of each group.
 
     No group is brought together: each partition numbers its own rows, and is shifted by the counts of the
-    partitions before it. The numbers are stored, so a lost executor cannot change them.
+    partitions before it. The numbers are stored, so a lost executor cannot change them. Columns named in
+    ``order`` count before the frame's order; they hold no nulls and only a few values per partition.
     """
-    arrived = frame.withColumn("arrival", F.monotonically_increasing_id()).sortWithinPartitions(*by, "arrival")
+    keys = [*by, *order]
+    arrived = frame.withColumn("arrival", F.monotonically_increasing_id()).sortWithinPartitions(*keys, "arrival")
     stored = materialize(arrived.withColumns({"part": F.spark_partition_id(), "seat": F.monotonically_increasing_id()}))
-    counts = stored.groupBy(*by, "part").agg(F.count("*").alias("n"), F.min("seat").alias("first_seat"))
+    counts = stored.groupBy(*keys, "part").agg(F.count("*").alias("n"), F.min("seat").alias("first_seat"))
     counts = materialize(counts)
-    so_far = F.sum("n").over(Window.partitionBy(*by or [F.lit(0)]).orderBy("part"))
-    shifts = counts.select(*by, "part", (so_far - F.col("n") - F.col("first_seat")).alias("shift"))
-    ranked = attach(stored, shifts, [*by, "part"]).select(*frame.columns, F.expr("seat + shift AS rank"))
+    so_far = F.sum("n").over(Window.partitionBy(*by or [F.lit(0)]).orderBy(*order, "part"))
+    shifts = counts.select(*keys, "part", (so_far - F.col("n") - F.col("first_seat")).alias("shift"))
+    ranked = attach(stored, shifts, [*keys, "part"]).select(*frame.columns, F.expr("seat + shift AS rank"))
     return ranked, counts.groupBy(*by).agg(F.sum("n").alias("n"))
 
 

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 from riskloom.errors import InputError
 from riskloom.llm import packing, queries
 from riskloom.llm.vocabularies import encoder, read_definition, tokenizer_path
+from riskloom.sources.tables import store
+from riskloom.sources.workspace import session_settings
 from tests.llm.support import docs_of, prose, rows_of, with_clashing_columns
 
 
@@ -58,6 +60,32 @@ def test_the_plan_equals_best_fit_on_single_pieces(lengths):
     assert gapless_loads(places) == best_fit_loads(lengths, 24)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 24), max_size=150), st.integers(1, 9))
+def test_phases_keep_the_sequences_and_give_every_rank_one_slot(lengths, phases):
+    plan = packing.spread_over_phases(packing.plan_slots(Counter(lengths), 24), phases)
+    slots = [(s, *divmod(slot, s.per_sequence)) for s in plan for slot in range(s.n_slots)]
+    places = [(s.first_sequence + later, s.first_offset + seat * s.length, s.length) for s, later, seat in slots]
+    assert gapless_loads(places) == best_fit_loads(lengths, 24)
+    assert {sequence for sequence, *_ in places} == set(range(len(gapless_loads(places))))
+    ranks = sorted((s.length, s.first_rank + slot) for s in plan for slot in range(s.n_slots))
+    assert ranks == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+
+
+def test_sequences_follow_the_order_in_which_a_table_was_written(spark, path, tmp_path, either_join):
+    lengths = np.random.default_rng(2).integers(1, 17, 4000).tolist()
+    # Later rows are wider, so Spark reads their files first.
+    rows = [(n, " a" * (length - 1), prose(n // 100, n)) for n, length in enumerate(lengths)]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "300"}):
+        ordered = rows_of(spark, rows).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+        docs = store(ordered, f"{tmp_path}/ordered")
+    placed = packing.pack_in_stored_order(docs, path, capacity=16, phases=4).collect()
+    loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in placed)
+    assert loads == best_fit_loads(lengths, 16)
+    phases_off = Counter(abs(4 * row.sequence_id // len(loads) - row.doc_id // 1000) for row in placed)
+    assert phases_off[0] > 0.9 * len(lengths) and max(phases_off) <= 1
+
+
 def test_the_plan_stays_small_for_a_trillion_pieces():
     counts = np.random.default_rng(1).integers(1, 2 * 10**9, 1024).tolist()
     plan = packing.plan_slots(dict(enumerate(counts, 1)), 1024)
@@ -98,6 +126,7 @@ def test_repeated_rows_and_null_ids_each_get_a_slot(spark, path):
 
 def test_no_documents_give_no_pieces(spark, path):
     assert packing.pack_documents(docs_of(spark), path).count() == 0
+    assert packing.pack_in_stored_order(docs_of(spark), path).count() == 0
 
 
 def test_placing_keeps_other_columns_and_refuses_impossible_lengths(spark):
