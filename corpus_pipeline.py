@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece with its token ids and its place in a sequence of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_path(queries.PACKING_TOKENIZER))
+    """Every piece with its token ids and its place in a sequence of 1,024 tokens; sequences follow the curriculum."""
+    return packing.pack_in_stored_order(docs, tokenizer_path(queries.PACKING_TOKENIZER))
 
 
 STAGES = [
