@@ -63,9 +63,9 @@ def _upload_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 @command
-def validate(spark, source, output, fail_on_warning=False):
+def validate(spark, source, output, fail_on_warning=False, settings=None):
     """Check a raw history and write a JSON report; exits with 1 if a check fails."""
-    checked = quality.run_validation(spark, source, output)
+    checked = quality.run_validation(spark, source, output, _settings(spark, Training, settings).cleaning)
     print(json.dumps(checked.status_counts()))
     return checked.exit_code(fail_on_warning)
 

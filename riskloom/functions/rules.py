@@ -27,11 +27,15 @@ def impossible_employment(limits: Cleaning) -> str:
     return f"(person_emp_length < 0 OR person_emp_length > {working_years(limits)})"
 
 
+def employment_at_odds_with_age(limits: Cleaning) -> str:
+    """Audits blame the employment length only where the age itself can be trusted."""
+    return f"(NOT {impossible_age(limits)} AND {impossible_employment(limits)})"
+
+
 WORKING_YEARS = working_years(Cleaning())
 IMPOSSIBLE_AGE = impossible_age(Cleaning())
 IMPOSSIBLE_EMPLOYMENT = impossible_employment(Cleaning())
-# Audits blame the employment length only where the age itself can be trusted.
-EMPLOYMENT_AT_ODDS_WITH_AGE = f"(NOT {IMPOSSIBLE_AGE} AND {IMPOSSIBLE_EMPLOYMENT})"
+EMPLOYMENT_AT_ODDS_WITH_AGE = employment_at_odds_with_age(Cleaning())
 IMPOSSIBLE_UTILIZATION = "(credit_utilization_ratio < 0 OR credit_utilization_ratio > 1)"
 
 

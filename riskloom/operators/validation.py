@@ -13,19 +13,22 @@ from riskloom.functions.sql import array, quoted
 from riskloom.functions.values import missing_as_null, non_empty, stands_in
 from riskloom.operators.duplicates import duplicate_totals
 from riskloom.operators.reshape import side_by_side
+from riskloom.settings import Cleaning
 from riskloom.sources.tables import small_table
 
 MISSING_RATE_TOLERANCE = 0.005
 STATUSES = ("passed", "warning", "watchlist", "failed")
 
-# Row rules: the columns that each needs and the condition that marks a violation.
-ROW_RULES = {
-    "age": (["person_age"], rules.IMPOSSIBLE_AGE),
-    "employment": (["person_emp_length", "person_age"], rules.IMPOSSIBLE_EMPLOYMENT),
-    "employment_at_valid_age": (["person_emp_length", "person_age"], rules.EMPLOYMENT_AT_ODDS_WITH_AGE),
-    "utilization": (["credit_utilization_ratio"], rules.IMPOSSIBLE_UTILIZATION),
-    "target": ([TARGET], rules.fails(rules.LABELLED)),
-}
+
+def row_rules(limits: Cleaning = Cleaning()) -> dict[str, tuple[list[str], str]]:
+    """For each rule, the columns that it needs and the condition that marks a violation."""
+    return {
+        "age": (["person_age"], rules.impossible_age(limits)),
+        "employment": (["person_emp_length", "person_age"], rules.impossible_employment(limits)),
+        "employment_at_valid_age": (["person_emp_length", "person_age"], rules.employment_at_odds_with_age(limits)),
+        "utilization": (["credit_utilization_ratio"], rules.IMPOSSIBLE_UTILIZATION),
+        "target": ([TARGET], rules.fails(rules.LABELLED)),
+    }
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Defects:
         return count / self.rows if count is not None and self.rows else None
 
 
-def count_defects(applicants: DataFrame) -> Defects:
+def count_defects(applicants: DataFrame, limits: Cleaning = Cleaning()) -> Defects:
     """Count every defect in one job. Rules whose columns are absent are left out."""
     types = {name: kind for name, kind in applicants.dtypes if name != "row_id"}
     texts = [name for name, kind in types.items() if kind == "string"]
@@ -54,7 +57,7 @@ def count_defects(applicants: DataFrame) -> Defects:
         f"{array(f'count_if({stands_in(quoted(name))})' for name in texts)} AS stand_ins",
         *(
             f"count_if({broken}) AS {rule}"
-            for rule, (needed, broken) in ROW_RULES.items()
+            for rule, (needed, broken) in row_rules(limits).items()
             if set(needed) <= set(numbers)
         ),
     )
@@ -118,10 +121,10 @@ class ValidationReport:
         return small_table(spark, map(astuple, self.checks), schema)
 
 
-def validate(applicants: DataFrame) -> ValidationReport:
+def validate(applicants: DataFrame, limits: Cleaning = Cleaning()) -> ValidationReport:
     """Check a table of any shape: absent, extra and doubled columns are findings, not errors."""
     names = [name for name in applicants.columns if name != "row_id"]
-    defects = count_defects(_first_of_each_name(applicants))
+    defects = count_defects(_first_of_each_name(applicants), limits)
     checks = [*_column_checks(names), *_count_checks(defects), *_missing_rate_checks(defects)]
     return ValidationReport(defects.rows, checks)
 
@@ -168,7 +171,7 @@ def _count_checks(defects: Defects) -> Iterator[Check]:
         return Check(name, category, *verdict, columns, f"{count:,} {what}", count, defects.rate(count))
 
     def rule(key):
-        return ROW_RULES[key][0], defects.violations.get(key)
+        return row_rules()[key][0], defects.violations.get(key)
 
     def cells(counts):
         return [name for name, count in counts.items() if count], sum(counts.values())

@@ -6,14 +6,15 @@ from riskloom.columns import DATA_COLUMNS, require_columns
 from riskloom.errors import CheckFailed
 from riskloom.operators import audit, census, duplicates, governance, missingness
 from riskloom.operators.validation import ValidationReport, validate
+from riskloom.settings import Cleaning
 from riskloom.sources import files
 from riskloom.sources.tables import read_dataset, read_history, read_table, store, store_all, table_path
 from riskloom.sources.workspace import run_folder
 
 
-def run_validation(spark: SparkSession, path: str, report_path: str) -> ValidationReport:
+def run_validation(spark: SparkSession, path: str, report_path: str, limits: Cleaning = Cleaning()) -> ValidationReport:
     """Check a raw CSV or Parquet dataset and write the JSON report."""
-    report = validate(read_dataset(spark, path))
+    report = validate(read_dataset(spark, path), limits)
     files.write_json(spark, report_path, {"input": path, **report.document()})
     return report
 

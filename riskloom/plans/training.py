@@ -47,7 +47,7 @@ def run_training(applicants: DataFrame, folder: str, settings: Training = Traini
     files.require_unused(spark, folder)
 
     store(applicants.where(fails(LABELLED)), f"{folder.rstrip('/')}_quarantine/unlabelled-{run_stamp()}")
-    validation = validate(applicants.where(LABELLED))
+    validation = validate(applicants.where(LABELLED), settings.cleaning)
     validation.raise_on_failure()
 
     experiment = Experiment(applicants, settings.split, cleaning=settings.cleaning)

@@ -38,6 +38,15 @@ def test_bounds_are_allowed_and_missing_values_break_no_rule(spark):
     assert (checks["target_domain"].status, checks["duplicate_rows"].severity) == ("passed", "low")
 
 
+def test_validation_follows_the_cleaning_rules_of_a_settings_file(spark, tmp_path):
+    source = write_csv(tmp_path / "history.csv", {"person_age": 19.0, "person_emp_length": 2.0}, {"person_age": 95.0})
+    settings, report = tmp_path / "settings.toml", tmp_path / "report.json"
+    settings.write_text("[cleaning]\nmin_age = 18\nmin_working_age = 18\n")
+    main(["validate", "--input", source, "--output", str(report), "--settings", str(settings)])
+    found = {check["check_name"]: check["affected_rows"] for check in json.loads(report.read_text())["checks"]}
+    assert (found["person_age_range"], found["person_emp_length_vs_age"]) == (0, 1)
+
+
 def test_a_bad_label_closes_the_gate(spark):
     report = validate(history_of(spark, {}, {"loan_status": 2}, {"loan_status": None}))
     assert report.exit_code() == 1
