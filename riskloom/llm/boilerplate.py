@@ -5,44 +5,47 @@ licence. Each line's sites are counted in a HyperLogLog sketch, which merges map
 however widely the line has spread. Only lines whose estimate is too close to call are counted exactly.
 """
 
+from itertools import count
 from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.functions.sql import number, quoted
+from riskloom.functions.sql import exprs, number, quoted
+from riskloom.llm.mirrors import divided_groups, tasks_for
 from riskloom.llm.rows import ROW_KEY, WHOLE_TEXT, set_aside, taken_back
 from riskloom.operators.joins import attach
-from riskloom.sources.workspace import materialize
+from riskloom.sources.tables import store
+from riskloom.sources.workspace import materialize, scratch_folder
 
 # An estimate within this many standard errors of the threshold decides nothing.
 DOUBT_ERRORS = 8
-MIRROR_SIZE_DEVIATION = 0.1
+LINES_PER_TASK = 100_000
 LINES = rf"split({WHOLE_TEXT}, '\n')"
+KEPT_LINES = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n')"
 PADDING = r"' \t\r'"
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """One narrow row per line that is not blank: its document, ``site``, ``line_no`` and 128-bit ``line_hash``."""
-    about = (f"{ROW_KEY} AS row_key", "octet_length(text) AS doc_bytes", f"xxhash64({quoted(site)}) AS site")
+    about = (f"{ROW_KEY} AS row_key", f"xxhash64({quoted(site)}) AS site")
     return (
         docs.selectExpr(*about, f"{LINES} AS lines")
-        .selectExpr("row_key", "doc_bytes", "site", "posexplode(lines) AS (line_no, line)")
+        .selectExpr("row_key", "site", "posexplode(lines) AS (line_no, line)")
         .withColumn("line", F.expr(f"btrim(line, {PADDING})"))
         .where("line != ''")
         .selectExpr("* EXCEPT (line)", "unhex(md5(line)) AS line_hash")
     )
 
 
-def cross_site_lines(lines: DataFrame, min_sites: int, spare_mirrors: bool = False, sketch_bits: int = 12) -> DataFrame:
+def cross_site_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
     """The ``hashed_lines`` on ``min_sites`` sites or more: ``line_hash``, ``sites``, and whether that ``is_exact``."""
     # The extra two cover small counts, where a sketch errs by whole sites rather than by a share.
     doubt = number(DOUBT_ERRORS * 1.04 / sqrt(2**sketch_bits) * min_sites + 2)
-    is_spared = f"stddev_pop(ln(doc_bytes)) < {MIRROR_SIZE_DEVIATION}" if spare_mirrors else "false"
     sketched = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"),
-        F.expr(f"count(*) >= {min_sites} AND NOT {is_spared} AS is_eligible"),
+        F.expr(f"count(*) >= {min_sites} AS is_eligible"),
     )
     suspects = materialize(sketched.where(f"is_eligible AND sites >= {min_sites} - {doubt}"))
     is_clear = F.expr(f"sites >= {min_sites} + {doubt}")
@@ -56,15 +59,52 @@ def cross_site_lines(lines: DataFrame, min_sites: int, spare_mirrors: bool = Fal
     return estimated.unionByName(recounted.withColumn("is_exact", F.lit(True)))
 
 
+def _outside_mirrors(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Those of the ``shared`` lines whose documents are not all copies of one another.
+
+    Documents may be alike only through lines that they lose. So a spared line is judged again whenever one of
+    its documents has changed, and in the end its verdict holds for the texts as they are handed on.
+    """
+    texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
+    # A broadcast lookup by hash takes a whole memory page however small it is, so the passes look up by number.
+    numbered = shared = materialize(shared)
+    for key, name in (("line_hash", "group"), ("row_key", "row_no")):
+        numbers = shared.select(key).distinct().withColumn(name, F.monotonically_increasing_id())
+        numbered = attach(numbered, numbers, [key])
+    marked = numbered.selectExpr("row_key", "row_no", "line_no", "group", "true AS is_spared", "true AS is_open")
+    tasks = tasks_for(shared, LINES_PER_TASK)
+    per_row = exprs(
+        "collect_set(IF(is_open, group, NULL)) AS groups", "collect_set(IF(is_spared, NULL, line_no)) AS removed"
+    )
+    with scratch_folder(docs.sparkSession, "lines") as folder:
+        for step in count():
+            marked = store(marked.coalesce(tasks), f"{folder}/{step}")
+            if not marked.where("is_open").count():
+                return materialize(marked.where("NOT is_spared"))
+            rows = marked.groupBy("row_key").agg(*per_row).where("size(groups) > 0").coalesce(tasks)
+            carriers = attach(texts, rows, ["row_key"], "inner").withColumn("lines", F.expr(LINES))
+            divided = divided_groups(carriers.selectExpr(f"{KEPT_LINES} AS text", "groups"))
+            judged = attach(marked, divided.withColumn("is_divided", F.lit(True)), ["group"])
+            shortened = judged.where("is_divided").select("row_no").distinct().coalesce(tasks)
+            changed = attach(marked, shortened, ["row_no"], "inner").selectExpr("group", "true AS is_changed")
+            marked = (
+                attach(judged, changed.distinct().coalesce(tasks), ["group"])
+                .withColumn("is_spared", F.expr("is_spared AND is_divided IS NULL"))
+                .withColumn("is_open", F.expr("is_spared AND is_changed IS NOT NULL"))
+                .select(marked.columns)
+            )
+
+
 def remove_boilerplate(
     docs: DataFrame, min_sites: int = 5, site: str = "source", spare_mirrors: bool = False, sketch_bits: int = 12
 ) -> DataFrame:
     """Every row, its ``text`` without the lines found on ``min_sites`` sites or more, ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are compared without the spaces, tabs and carriage returns around them.
-    Blank lines stay. Use ``spare_mirrors`` ahead of near-duplicate detection: a line whose documents all have
-    about the same size then counts as part of a mirrored article and stays. Otherwise the article's copies
-    would vanish, and its near copies would be left as unrelated scraps.
+    Blank lines stay. Use ``spare_mirrors`` ahead of near-duplicate detection: a line then stays if its
+    documents are all copies of one another, so that a mirrored article does not vanish with all its copies.
+    Copies have equal texts or share 80% of their five-word shingles, directly or through other documents with
+    that line, both before and after cleaning. One document that is no copy makes the line go everywhere.
 
     A null text stays null and, like an empty one, has no lines. All null sites count as one site. Repeated
     rows add no site and are all returned. Other columns pass through, unless named like a result.
@@ -72,8 +112,10 @@ def remove_boilerplate(
     if min_sites < 2:
         raise InputError("boilerplate is shared by at least two sites")
     lines = materialize(hashed_lines(docs, site))
-    shared = cross_site_lines(lines, min_sites, spare_mirrors, sketch_bits).select("line_hash")
+    shared = cross_site_lines(lines, min_sites, sketch_bits).select("line_hash")
     doomed = attach(lines, shared, ["line_hash"], "inner")
+    if spare_mirrors:
+        doomed = _outside_mirrors(docs, doomed)
     removals = doomed.groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
 
     work = attach(set_aside(docs, row_key=ROW_KEY, text="string(text)"), removals, ["row_key"])
@@ -82,6 +124,5 @@ def remove_boilerplate(
         "bigint(IF(text != '', size(lines), 0)) AS n_lines",
         "bigint(coalesce(array_size(removed), 0)) AS n_removed",
     )
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n')"
-    cleaned = counted.withColumn("text", F.expr(f"IF(n_removed = 0, text, {kept})"))
+    cleaned = counted.withColumn("text", F.expr(f"IF(n_removed = 0, text, {KEPT_LINES})"))
     return taken_back(cleaned, docs, "text", "n_lines", "n_removed")

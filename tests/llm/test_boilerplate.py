@@ -1,11 +1,17 @@
 """Lines go exactly when enough distinct sites carry them."""
 
-from riskloom.llm import boilerplate, queries
+from riskloom.llm import boilerplate, near_duplicates, queries
 from riskloom.sql_definitions import definition_of
-from tests.llm.support import assert_runs_no_python, by_id, docs_of, rows_of, with_clashing_columns
+from tests.llm.support import assert_runs_no_python, by_id, docs_of, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows, run_sql
 
 
+def sparing_mirrors(spark, texts):
+    """The texts as they are left, each from a site of its own."""
+    docs = rows_of(spark, [(n, text, f"s{n}") for n, text in enumerate(texts)])
+    return [row.text for row in boilerplate.remove_boilerplate(docs, 3, spare_mirrors=True).orderBy("doc_id").collect()]
+
+
 def test_spread_counts_sites_and_not_occurrences(spark, either_join):
     rows = [(n, f"menu\nown {n}\n\n  footer\r\nmenu", site) for n, site in enumerate(["a", "b", None])]
     rows += [(10 + n, "slogan\nfooter", "ab"[n % 2]) for n in range(20)]
@@ -27,9 +33,35 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
 
 
 def test_a_mirrored_article_can_be_spared_while_its_footer_goes(spark):
-    rows = [(n, f"title\nthe body\nby {n}\nfooter", f"s{n}") for n in range(3)] + [(3, "word " * 30 + "\nfooter", "s0")]
+    body = prose(60)
+    rows = [(n, f"title\n{body}\nby {n}\nfooter", f"s{n}") for n in range(3)] + [(3, "word " * 30 + "\nfooter", "s0")]
     spared, stripped = (boilerplate.remove_boilerplate(rows_of(spark, rows), 3, spare_mirrors=s) for s in (True, False))
-    assert (by_id(spared)[1].text, by_id(stripped)[1].text) == ("title\nthe body\nby 1", "by 1")
+    assert (by_id(spared)[1].text, by_id(stripped)[1].text) == (f"title\n{body}\nby 1", "by 1")
+    assert set(by_id(near_duplicates.drop_near_duplicates(spared))) == {0, 3}
+
+
+def test_pages_of_equal_length_are_no_mirrors(spark, either_join):
+    unrelated = [prose(80, seed)[:300] for seed in range(3)]
+    endings = [prose(80, seed)[:150] for seed in range(3, 6)]
+    texts = [f"{own}\nnotice" for own in unrelated] + [f"{prose(60, 6)}\n{own}" for own in endings]
+    texts += [f"title\nthe body\nby {n}\nfooter" for n in range(3)] + ["a short\nmirror"] * 3
+    assert sparing_mirrors(spark, texts) == [*unrelated, *endings, "by 0", "by 1", "by 2", *texts[-3:]]
+
+
+def test_copies_are_linked_in_chains_from_the_threshold_on(spark):
+    def versions(stem, *shingles):
+        words = [f"{stem}{n}" for n in range(200)]
+        return [" ".join(words[:20]) + "\n" + " ".join(words[20 : size + 4]) for size in shingles]
+
+    chained, broken = versions("a", 64, 80, 100, 125), versions("b", 64, 80, 101, 125)
+    chained[3] = chained[3].replace("a30 ", "A30\t ")
+    assert sparing_mirrors(spark, chained + broken) == chained + [text.split("\n")[1] for text in broken]
+
+
+def test_pages_that_are_alike_only_through_boilerplate_are_no_mirrors(spark):
+    terms, own = prose(300), [prose(10, seed) for seed in range(1, 4)]
+    texts = [f"{terms}\nmenu\n{text}" for text in own] + [f"{terms}\n{prose(300, 4)}"]
+    assert sparing_mirrors(spark, texts) == [*own, prose(300, 4)]
 
 
 def test_odd_rows(spark):
