@@ -6,19 +6,22 @@ from functools import partial
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.columns import NUMERIC_FEATURES, TARGET
 from riskloom.concurrency import run_together
 from riskloom.errors import ArtifactError, InputError
-from riskloom.functions.csv_lines import fields_of
+from riskloom.functions.csv_lines import fields_of, unquoted
 from riskloom.functions.sql import exprs, first_match
 from riskloom.functions.values import parsed_decimal
 from riskloom.operators.joins import attach
 from riskloom.sources import files
 from riskloom.sources.workspace import materialize
 
+STRETCH_LINES = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the standard tables lies; it may be a file or a folder."""
@@ -77,9 +80,14 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     names = [name or "" for name in header]
     # Spark renames doubled columns, after which no file would match its own header.
     renamed = len({name.lower() for name in names if name}) < len(names)
-    # Only a file without quoted line breaks can be read in blocks.
-    has_line_breaks = _check_records(spark.read.text(path), len(names))
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=renamed, multiLine=has_line_breaks)
+    is_no_record = f"value != '' AND array_size({fields_of('value')}) IS DISTINCT FROM {len(names)}"
+    if spark.read.text(path).where(is_no_record).isEmpty():
+        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=renamed)
+    else:
+        # Spark's own reader would give a whole file with quoted line breaks to one task.
+        lines = _record_lines(spark, path)
+        _check_records(lines, len(names))
+        raw = _joined_records(lines, len(names))
 
     def typed(name, cell):
         if name in NUMERIC_FEATURES or name == "pd":
@@ -92,32 +100,87 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.toDF(*cells).selectExpr(*map(typed, names, cells)).toDF(*names)
 
 
-def _check_records(text_files: DataFrame, width: int) -> bool:
-    """Refuse CSV records with broken quoting or another number of fields; tell whether any spans several lines."""
-    if text_files.where(f"value != '' AND array_size({fields_of('value')}) IS DISTINCT FROM {width}").isEmpty():
-        return False
-    # A line with an odd number of quotes opens or closes a quoted line break. Supplying the quotes that lie
-    # on other lines lets each line be checked by itself, and a record's commas be added up. Such a file is
-    # either refused or read by a single task, so one window per file costs nothing more.
-    in_file = "OVER (PARTITION BY path ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+def _record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of CSV files with its ``ending``, and as ``record`` the number of its record's first line.
+
+    A line with an odd number of quotes opens or closes a quoted line break. Empty lines between records go.
+    """
+    # Left to itself, Spark splits at every kind of line end without telling which, but a quoted one is content.
+    separator = _line_separator(spark, path)
+    ended = F.regexp_extract_all(F.concat("value", F.lit(separator)), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+    text_files = spark.read.text(path, lineSep=separator).select("_metadata", F.explode(ended).alias("value"))
+    lines = numbered_lines(text_files).selectExpr(
+        "path",
+        "line_no",
+        f"line_no DIV {STRETCH_LINES} AS stretch",
+        r"btrim(line, '\r\n') AS line",
+        r"IF(endswith(line, '\r\n'), '\r\n', right(line, 1)) AS ending",
+        """regexp_count(line, '"') AS quotes""",
+    )
     lines = (
-        numbered_lines(text_files)
-        .where("line != ''")
-        .selectExpr("*", """regexp_count(line, '"') AS quotes""")
-        .selectExpr("*", f"int(sum(quotes) {in_file} % 2) AS ends_inside")
+        _running(lines, "sum", "quotes")
+        .selectExpr("* EXCEPT (before, within)", "int((before + within) % 2) AS ends_inside")
         .selectExpr("*", "(ends_inside + quotes) % 2 AS starts_inside")
-        .selectExpr("*", f"max(IF(starts_inside = 0, line_no, NULL)) {in_file} AS record")
-        .selectExpr("*", """concat(repeat('"', starts_inside), line, repeat('"', ends_inside)) AS closed""")
-        .selectExpr("path", "record", "ends_inside", f"array_size({fields_of('closed')}) - 1 AS commas")
+        .where("line != '' OR starts_inside = 1")
     )
+    started = _running(lines, "max", "IF(starts_inside = 0, line_no, 0)")
+    return materialize(started.selectExpr("* EXCEPT (before, within)", "greatest(before, within) AS record"))
+
+
+def _line_separator(spark: SparkSession, path: str) -> str:
+    """A line feed, unless the first line ends in a bare carriage return."""
+    first = spark.read.text(path).first().value
+    # Longer lines are skipped in this trial, or a file without line feeds would be loaded as one line.
+    reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", len(first.encode()) + 8)
+    trial = reader.text(path, lineSep="\n").first()
+    return "\n" if trial and trial.value.removesuffix("\r") == first else "\r"
+
+
+def _running(lines: DataFrame, total: str, value: str) -> DataFrame:
+    """A file's running ``total`` in two parts: ``before`` a line's stretch, and ``within`` it up to that line."""
+    earlier = "OVER (PARTITION BY path ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = "OVER (PARTITION BY path, stretch ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    stretches = lines.groupBy("path", "stretch").agg(*exprs(f"{total}({value}) AS own"))
+    shifts = stretches.selectExpr("path", "stretch", f"coalesce({total}(own) {earlier}, 0) AS before")
+    return attach(lines, shifts, ["path", "stretch"]).selectExpr("*", f"{total}({value}) {so_far} AS within")
+
+
+def _check_records(lines: DataFrame, width: int) -> None:
+    """Refuse CSV records with broken quoting or another number of fields."""
+    # Supplying the quotes that lie on other lines lets each line be checked by itself, and a record's commas
+    # be added up. So a quote that is never closed does not gather the rest of its file in one row.
+    closed = lines.selectExpr("*", """concat(repeat('"', starts_inside), line, repeat('"', ends_inside)) AS closed""")
+    counted = closed.selectExpr("path", "record", "ends_inside", f"array_size({fields_of('closed')}) - 1 AS commas")
     flaws = [
         ("count(commas) < count(*) OR min(ends_inside) = 1", "'broken quoting'"),
         (f"sum(commas) + 1 != {width}", f"concat(sum(commas) + 1, ' fields instead of {width}')"),
     ]
-    records = lines.groupBy("path", "record").agg(*exprs(f"{first_match(flaws)} AS flaw"))
+    records = counted.groupBy("path", "record").agg(*exprs(f"{first_match(flaws)} AS flaw"))
     if broken := records.where("flaw IS NOT NULL").orderBy("path", "record").first():
         raise InputError(f"line {broken.record} of {broken.path} has {broken.flaw}")
-    return True
+
+
+def _joined_records(lines: DataFrame, width: int) -> DataFrame:
+    """The cells of sound records in the files' order, without the headers, which must all name the same columns.
+
+    An empty cell is null. Within quotes, a file's own kind of line end becomes a line feed.
+    """
+    parts = F.expr("sort_array(collect_list(struct(line_no, line || ending AS text, ending))) AS parts")
+    gathered = lines.groupBy("path", "record").agg(parts)
+    whole = r"btrim(array_join(parts.text, ''), '\r\n') AS text"
+    records = materialize(gathered.selectExpr("path", "record", whole, "element_at(parts, -1).ending AS ending"))
+    headers = records.groupBy("path").agg(*exprs("min(record) AS header", "min_by(ending, record) AS line_end"))
+    cells = f"transform({fields_of('text')}, cell -> {unquoted('cell')}) AS cells"
+    parsed = (
+        attach(records, headers, ["path"])
+        .withColumn("text", F.expr(r"replace(text, line_end, '\n')"))
+        .selectExpr("path", "record", "record = header AS is_header", cells)
+    )
+    layouts = parsed.where("is_header").groupBy(F.lower(F.to_json("cells"))).agg(F.min("path").alias("path"))
+    if len(differing := layouts.orderBy("path").take(2)) > 1:
+        raise InputError(f"{differing[0].path} and {differing[1].path} have different headers")
+    ordered = parsed.where("NOT is_header").orderBy("path", "record")
+    return ordered.selectExpr(*(f"nullif(cells[{position}], '')" for position in range(width)))
 
 
 def numbered_lines(text_files: DataFrame) -> DataFrame:

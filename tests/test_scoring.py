@@ -13,6 +13,7 @@ from riskloom.plans import scoring
 from riskloom.sources import requests, uploads
 from riskloom.sources.tables import read_dataset, small_table
 from riskloom.sources.workspace import session_settings
+from riskloom.sources.workspace import session_settings
 from tests.support import APPLICATION, NAN, by_key, column, history_of, json_lines, plan_of
 
 HEADER = ",".join(PRIMARY)
@@ -162,6 +163,36 @@ def test_a_quoted_line_break_stays_inside_its_record(spark, frozen, tmp_path):
     assert column(scored, "loan_intent", "loan_intent") == ["EDUCATION", 'roof,\n\n"urgent"\nrepair']
 
 
+def test_a_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp_path):
+    notes = [f'roof {n},\n\n"urgent"' for n in range(9_000)]
+    notes[4_000] = "a long note\n" * 25_000
+    with (tmp_path / "feed.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("row_id", "note"), *enumerate(notes)])
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, small_tasks):
+        rows = read_dataset(spark, f"{tmp_path}/feed.csv").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [(row.row_id, row.note) for row in rows] == list(enumerate(notes))
+    tasks = [row.task for row in rows]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 2
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_only_a_files_own_line_end_changes_within_quotes(spark, tmp_path, line_end):
+    note = "a\nb\r\nc\rd"
+    (tmp_path / "feed.csv").write_text(line_end.join(["x,y,z", f'"{note}",,""', " e ,f,g"]), newline="")
+    rows = read_dataset(spark, f"{tmp_path}/feed.csv").collect()
+    assert rows == [(note.replace(line_end, "\n"), None, None), (" e ", "f", "g")]
+
+
+def test_files_with_quoted_line_breaks_must_agree_in_their_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text('\n"x",Y\n2,one\n')
+    assert read_dataset(spark, str(tmp_path)).collect() == [("1", "two\nlines"), ("2", "one")]
+    (tmp_path / "c.csv").write_text("y,x\none,3\n")
+    with pytest.raises(InputError, match="c.csv have different headers"):
+        read_dataset(spark, str(tmp_path))
+
+
 def test_scored_csv_keeps_the_values_whatever_the_layout(spark, frozen, tmp_path):
     names, intent = ("loan_status", *PRIMARY[::-1]), '" a, ""b"" "'
     plain, turned = csv_line(loan_intent=intent), csv_line(names, loan_intent=intent, loan_status=1)
