@@ -234,6 +234,20 @@ def test_logistic_coefficients_are_the_optimum(spark, labelled, tmp_path, intent
     assert found == pytest.approx(dict(zip(["intercept", *design.columns], optimum)), abs=0.001)
 
 
+def test_a_long_tail_of_rare_levels_costs_a_logistic_fit_few_steps(spark):
+    texts = ("loan_intent", "marital_status", "education_level", "employment_type")
+    tail = "string(IF(pmod(xxhash64(id, {0}), 50) > 0, pmod(hash(id, {0}), 3), 3 + int(exp(3.5 * rand({0}))))) AS {1}"
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        "id AS row_id",
+        "rand(9) AS person_age",
+        *(tail.format(seed, name) for seed, name in enumerate(texts, 20)),
+        "int(rand(5) < 0.1 + 0.3 * person_age + IF(loan_intent = '0', 0.3, 0)) AS loan_status",
+    )
+    levels = Logistic(max_iterations=40).fit(training_set(rows, "person_age", *texts)).preprocessor.levels.toPandas()
+    assert len(levels) > 120 and levels.coefficient.abs().max() > 0.5
+    np.testing.assert_allclose(levels.groupby("feature").coefficient.sum(), 0, atol=1e-9)
+
+
 def test_one_class_gives_no_coefficients(spark, history, tmp_path):
     history.where("loan_status = 0").write.parquet(f"{tmp_path}/loan_applicants.parquet")
     assert logistic_coefficients(spark, str(tmp_path)).isEmpty()
