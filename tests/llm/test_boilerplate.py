@@ -1,6 +1,10 @@
 """Lines go exactly when enough distinct sites carry them."""
 
-from riskloom.llm import boilerplate, near_duplicates, queries
+from itertools import pairwise
+
+import pytest
+
+from riskloom.llm import boilerplate, mirrors, near_duplicates, queries
 from riskloom.sql_definitions import definition_of
 from tests.llm.support import assert_runs_no_python, by_id, docs_of, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows, run_sql
@@ -64,6 +68,36 @@ def test_pages_that_are_alike_only_through_boilerplate_are_no_mirrors(spark):
     assert sparing_mirrors(spark, texts) == [*own, prose(300, 4)]
 
 
+@pytest.mark.parametrize("stray_words", [23, 40])
+def test_stray_texts_are_not_each_compared_with_a_whole_crowd(spark, monkeypatch, stray_words):
+    # Made-up copies of an article of 100 shingles. The strays add too many words of their own for any link.
+    article = " ".join(f"w{n}" for n in range(104))
+    crowd = [f"{article} a{n} b{n} c{n}" for n in range(600)]
+    strays = [" ".join([article, *(f"s{n}x{k}" for k in range(stray_words))]) for n in range(300)]
+    rows = [(text, [1, 2]) for text in [crowd[0], *crowd]] + [(text, [1]) for text in strays]
+    sizes, compare = [], mirrors._compared
+    monkeypatch.setattr(mirrors, "_compared", lambda pairs: sizes.append(pairs.count()) or compare(pairs))
+    rows.append((" ".join([article, *(f"m{k}" for k in range(20))]), [1, 2]))
+    divided = mirrors.divided_groups(rows_of(spark, rows, "text string, groups array<long>"))
+    assert [row.group for row in divided.collect()] == [1]
+    assert sum(sizes) < 10 * len(rows)
+
+
+def test_the_search_from_two_sides_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(mirrors, "FIRST_PAIRS", 1)
+    # Made-up windows of 90 shingles on one run of words; two are linked if they start at most ten words apart.
+    starts = [[0, 10, 20, 30], [0, 10, 21, 31], [0, 8, 19], [30, 20, 10, 40, 50], [30, 20, 10, 39, 50, 52]]
+    starts += [[0, *range(1, 36, 2)], [0, *range(1, 10), *range(20, 30)], [30, 21, 12, 3, 38, 49]]
+    rows = [
+        (" ".join(f"g{group}w{start + n}" for n in range(94)), [group])
+        for group, own in enumerate(starts)
+        for start in [own[0], *own]
+    ]
+    divided = mirrors.divided_groups(rows_of(spark, rows, "text string, groups array<long>"))
+    expected = {group for group, own in enumerate(starts) if any(b - a > 10 for a, b in pairwise(sorted(own)))}
+    assert {row.group for row in divided.collect()} == expected == {1, 2, 4, 6, 7}
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {n}\nmenu" for n in range(30_000))
     rows = [(1, None, "a"), (2, "", "a"), (None, "menu\nx", "a"), (3, "y\nmenu", "b"), (3, "menu\nz", "b")]
